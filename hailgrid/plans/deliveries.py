@@ -14,7 +14,7 @@ from hailgrid.session import checkpoint_dir, work_dir
 from hailgrid.sources.reports import (
     FILE_COLUMNS, dated_files, deliveries_by_day, scan_report_rows,
 )
-from hailgrid.sources.sinks import path_exists, write_partitions
+from hailgrid.sources.sinks import path_exists, read_parquet, write_partitions
 from hailgrid.sources.tables import REPORT_COLUMNS
 
 QUARANTINE_REASONS = ("no_file_date", "missing_coordinate", "coordinate_out_of_range",
@@ -140,7 +140,7 @@ def ingest_snapshots(report_files: DataFrame, hail_reports: DataFrame, archive_d
     winners = deliveries_by_day(report_files).select(
         "feed", "report_day", F.col("first_file_id").alias("file_id"))
     if path_exists(spark, manifest_dir):
-        done = spark.read.parquet(manifest_dir).select("feed", "report_day")
+        done = read_parquet(spark, manifest_dir).select("feed", "report_day")
         winners = winners.join(done, ["feed", "report_day"], "left_anti")
     # Materialise the new feed-days before the manifest they were derived from is rewritten.
     checkpoint_dir(spark)
@@ -159,7 +159,7 @@ def ingest_snapshots(report_files: DataFrame, hail_reports: DataFrame, archive_d
     undated = dated_files(report_files).where(F.col("report_day").isNull()) \
         .select("file_id", "feed", "file_name", "landed_at", F.lit("no_file_date").alias("reason"))
     if path_exists(spark, quarantine_dir):
-        seen = spark.read.parquet(quarantine_dir).select("file_id")
+        seen = read_parquet(spark, quarantine_dir).select("file_id")
         undated = undated.join(seen, "file_id", "left_anti")
     undated.write.mode("append").parquet(quarantine_dir)
     return {"rows": rows_dir, "manifest": manifest_dir, "quarantine": quarantine_dir}

@@ -22,7 +22,7 @@ from hailgrid.session import work_dir
 from hailgrid.sources.geojson import (
     point_geometry, polygon_geometry, read_feature_collections, write_feature_collections,
 )
-from hailgrid.sources.sinks import is_complete, path_exists, write_partitions, write_table
+from hailgrid.sources.sinks import is_complete, path_exists, read_parquet, write_partitions, write_table
 
 COMBINED = "combined"
 PER_STATE = "per_state"
@@ -47,7 +47,7 @@ def run_per_state(spark: SparkSession, tables_dir: str, out_dir: str, day: str =
     paths = {k: os.path.join(base, k) for k in ("scored_tracts", "covered_reports", "missing_profile",
                                                  "scored_tracts_geojson", "covered_reports_geojson")}
     scored.write.mode("overwrite").partitionBy("STATEFP").parquet(paths["scored_tracts"])
-    saved = spark.read.parquet(paths["scored_tracts"])
+    saved = read_parquet(spark, paths["scored_tracts"])
     states = t.regions.select(F.col("statefp"))
     write_feature_collections(saved, paths["scored_tracts_geojson"], polygon_geometry(),
                               [c for c in PER_STATE_COLUMNS if c != "STATEFP"], "scored_tracts",
@@ -55,7 +55,7 @@ def run_per_state(spark: SparkSession, tables_dir: str, out_dir: str, day: str =
                               partition_values=states.withColumnRenamed("statefp", "STATEFP"))
     covered = covered_reports_per_state(spark, tables_dir, day)
     covered.write.mode("overwrite").partitionBy("statefp").parquet(paths["covered_reports"])
-    write_feature_collections(spark.read.parquet(paths["covered_reports"]), paths["covered_reports_geojson"],
+    write_feature_collections(read_parquet(spark, paths["covered_reports"]), paths["covered_reports_geojson"],
                               point_geometry(), COVERED_COLUMNS, "covered_reports",
                               partition_col="statefp", partition_values=states)
     missing_value_profile(saved.drop("geometry"), "STATEFP", PER_STATE_COLUMNS) \
@@ -73,11 +73,11 @@ def run_combined(spark: SparkSession, tables_dir: str, out_dir: str, day: str =
     scored = score_day(ctx.index, t.tracts, t.regions, t.ownership, None, ctx.first_reports(day),
                        "combined", keep_geometry=True)
     scored.write.mode("overwrite").parquet(paths["scored_tracts"])
-    saved = spark.read.parquet(paths["scored_tracts"])
+    saved = read_parquet(spark, paths["scored_tracts"])
     write_feature_collections(saved, paths["scored_tracts_geojson"], polygon_geometry(),
                               SCORE_COLUMNS, "gdf_all_with_hail_risk")
     covered_reports_combined(spark, tables_dir, day).write.mode("overwrite").parquet(paths["covered_reports"])
-    write_feature_collections(spark.read.parquet(paths["covered_reports"]), paths["covered_reports_geojson"],
+    write_feature_collections(read_parquet(spark, paths["covered_reports"]), paths["covered_reports_geojson"],
                               point_geometry(), COVERED_COLUMNS, "hail_points")
     return paths
 
@@ -96,7 +96,7 @@ def load_or_compute_scores(spark: SparkSession, tables_dir: str, out_dir: str |
     reports_path = os.path.join(base, "covered_reports")
     if refresh or not (is_complete(spark, tracts_path) and is_complete(spark, reports_path)):
         run_combined(spark, tables_dir, target, day)
-    return spark.read.parquet(tracts_path).select(*SCORE_COLUMNS)
+    return read_parquet(spark, tracts_path).select(*SCORE_COLUMNS)
 
 
 def reload_scored_with_income(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -115,7 +115,7 @@ def reload_scored_with_income(spark: SparkSession, tables_dir: str, out_dir: str
     tracts_path = os.path.join(base, "scored_tracts")
     if not path_exists(spark, tracts_path):
         raise FileNotFoundError(f"no saved per-state outputs for {day} under {out_dir}")
-    saved = spark.read.parquet(tracts_path)
+    saved = read_parquet(spark, tracts_path)
     if states is not None:
         saved = saved.where(F.col("STATEFP").isin(list(states)))
     income = ctx.t.income.select(F.col("tract_geoid").alias("_key"), "per_capita_income", "median_income",
@@ -127,7 +127,7 @@ def reload_scored_with_income(spark: SparkSession, tables_dir: str, out_dir: str
 
 def reload_covered_reports(spark: SparkSession, out_dir: str, day: str = DEFAULT_DAY, states=None) -> DataFrame:
     """The saved per-state covered reports of the same day, unioned."""
-    df = spark.read.parquet(os.path.join(day_dir(out_dir, PER_STATE, day), "covered_reports"))
+    df = read_parquet(spark, os.path.join(day_dir(out_dir, PER_STATE, day), "covered_reports"))
     return df if states is None else df.where(F.col("statefp").isin(list(states)))
 
 
@@ -156,7 +156,7 @@ def write_centroid_layers(spark: SparkSession, tables_dir: str, out_dir: str | N
     target = out_dir or work_dir(spark, "centroids")
     rows_path = os.path.join(target, "centroids")
     tract_centroids(spark, tables_dir).write.mode("overwrite").parquet(rows_path)
-    saved = spark.read.parquet(rows_path)
+    saved = read_parquet(spark, rows_path)
     states = ctx.t.regions.select(F.col("statefp").alias("STATEFP"))
     write_feature_collections(saved, os.path.join(target, "centroids_geojson"),
                               point_geometry("centroid_lon", "centroid_lat"), ["GEOID", "STATEFP"],
@@ -194,7 +194,7 @@ def daily_tract_scores_saved(spark: SparkSession, tables_dir: str, out_dir: str
     """Write the daily combined scores and read them back."""
     target = out_dir or work_dir(spark, "daily-scores")
     path = write_daily_scores(spark, tables_dir, target)
-    return spark.read.parquet(path).select(
+    return read_parquet(spark, path).select(
         "report_day", "GEOID", "STATEFP", "households_with_vehicles", "land_area_km2",
         "car_ownership_density", "hail_reports", "hail_risk_score")
 
@@ -203,7 +203,7 @@ def backfill_per_state_saved(spark: SparkSession, tables_dir: str, out_dir: str
     """Backfill the per-state scores of every delivered day and read the saved rows back."""
     target = out_dir or work_dir(spark, "backfill")
     path = backfill_per_state(spark, tables_dir, target)
-    return spark.read.parquet(path).select(
+    return read_parquet(spark, path).select(
         "report_day", "GEOID", "STATEFP", "households_with_vehicles", "car_ownership_density",
         "per_capita_income", "median_income", "total_population", "population_density",
         "hail_reports", "hail_risk_score")
@@ -212,4 +212,4 @@ def backfill_per_state_saved(spark: SparkSession, tables_dir: str, out_dir: str
 def tract_dimension_saved(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the tract dimension keyed by GEOID and read it back."""
     target = out_dir or work_dir(spark, "tract-dimension")
-    return spark.read.parquet(write_tract_dimension(spark, tables_dir, target))
+    return read_parquet(spark, write_tract_dimension(spark, tables_dir, target))

@@ -50,3 +50,20 @@ def write_table(df: DataFrame, path: str, partition_cols=(), sort_cols=()) -> No
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(path)
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table with partition values kept as text (codes keep their leading zeros).
+
+    A ``report_day`` partition column is cast back to a date.
+    """
+    key = "spark.sql.sources.partitionColumnTypeInference.enabled"
+    previous = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        df = spark.read.parquet(path)
+    finally:
+        spark.conf.set(key, previous)
+    if "report_day" in df.columns and dict(df.dtypes)["report_day"] == "string":
+        df = df.withColumn("report_day", df["report_day"].cast("date"))
+    return df
