@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hailgrid.sources.sinks import read_text
 from hailgrid.sources.tables import GEOMETRY_TYPE
 
 CRS_NAMES = {4269: "urn:ogc:def:crs:EPSG::4269", 4326: "urn:ogc:def:crs:OGC:1.3:CRS84"}
@@ -111,7 +112,7 @@ def read_feature_collections(spark: SparkSession, path: str,
     folders written by :func:`write_feature_collections` come back as
     columns.
     """
-    raw = spark.read.text(path)
+    raw = read_text(spark, path)
     part_cols = [c for c in raw.columns if c != "value"]
     props_type = properties if properties is not None else T.MapType(T.StringType(), T.StringType())
     schema = T.StructType([

@@ -52,18 +52,27 @@ def write_table(df: DataFrame, path: str, partition_cols=(), sort_cols=()) -> No
     writer.parquet(path)
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table with partition values kept as text (codes keep their leading zeros).
-
-    A ``report_day`` partition column is cast back to a date.
-    """
+def _read_with_text_partitions(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     key = "spark.sql.sources.partitionColumnTypeInference.enabled"
     previous = spark.conf.get(key, "true")
     spark.conf.set(key, "false")
     try:
-        df = spark.read.parquet(path)
+        return spark.read.format(fmt).load(path)
     finally:
         spark.conf.set(key, previous)
+
+
+def read_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files with partition folder values kept as text."""
+    return _read_with_text_partitions(spark, path, "text")
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table with partition values kept as text (codes keep their leading zeros).
+
+    A ``report_day`` partition column is cast back to a date.
+    """
+    df = _read_with_text_partitions(spark, path, "parquet")
     if "report_day" in df.columns and dict(df.dtypes)["report_day"] == "string":
         df = df.withColumn("report_day", df["report_day"].cast("date"))
     return df

@@ -1,0 +1,40 @@
+"""Each job against its reference SQL, run by DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from hailgrid.plans import coverage, deliveries, maps, quality, scores, season
+from tests.conftest import assert_same_rows, duckdb_views, tables_dir
+
+JOBS = [
+    (scores, "score_tracts_combined"), (scores, "score_tracts_finite"), (scores, "rank_risky_tracts"),
+    (scores, "rank_risky_tracts_combined"), (scores, "top_risky_tracts_per_state"),
+    (scores, "county_exposure_summary"), (scores, "season_tract_scores"),
+    (season, "join_reports_to_tracts"), (season, "daily_tract_report_counts"),
+    (season, "households_exposed_by_day"), (season, "report_hour_profile"),
+    (season, "monthly_state_report_counts"), (season, "tract_hail_history"),
+    (season, "max_hail_size_by_tract_day"), (season, "state_label_mismatch"),
+    (season, "reports_outside_coverage"), (season, "reports_on_tract_borders"),
+    (season, "storm_day_ranking"), (season, "report_day_manifest"), (season, "dissolve_coverage_outline"),
+    (season, "late_report_impact"),
+    (deliveries, "scan_report_files"), (deliveries, "scan_raw_layout_reports"),
+    (deliveries, "quarantine_bad_reports"), (deliveries, "late_report_rows"),
+    (deliveries, "repeated_report_rows"), (deliveries, "feed_delivery_gaps"),
+    (coverage, "covered_reports_per_state"),
+    (quality, "validate_tract_boundaries"), (quality, "validate_ownership"), (quality, "validate_income"),
+    (quality, "attribute_coverage_by_state"),
+    (maps, "state_options"), (maps, "density_choropleth_classes"), (maps, "positive_risk_choropleth_classes"),
+    (maps, "all_risk_choropleth_classes"), (maps, "state_report_markers"),
+]
+
+ORDERED = {"rank_risky_tracts", "rank_risky_tracts_combined", "state_options"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
+def test_job_matches_reference_sql(spark, data_root, folder, module, name):
+    path = tables_dir(data_root, folder)
+    actual = getattr(module, name)(spark, path).toPandas()
+    expected = duckdb_views(path).execute(getattr(module, name.upper() + "_SQL")).df()
+    assert_same_rows(actual, expected[list(actual.columns)], ordered=name in ORDERED)
