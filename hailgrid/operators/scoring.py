@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from hailgrid.functions.columns import (
     fill_and_round, fill_count, hail_risk_score, is_finite,
 )
-from hailgrid.operators.spatial import SpatialIndex
+from hailgrid.operators.spatial import SpatialIndex, spread
 from hailgrid.operators.tracts import enrich_tracts, with_row_multiplicity
 
 VARIANTS = ("per_state", "combined", "finite")
@@ -46,7 +46,7 @@ def count_reports_within(index: SpatialIndex, reports: DataFrame, keys=("report_
     located once; repeated rows are all counted.
     """
     pre = reports.groupBy(*keys, "Lon", "Lat").agg(F.count(F.lit(1)).alias("_n"))
-    located = index.locate(pre)
+    located = index.locate(spread(pre))
     return located.groupBy(*keys, "GEOID", "STATEFP").agg(F.sum("_n").alias("reports"))
 
 

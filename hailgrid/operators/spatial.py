@@ -32,10 +32,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailgrid.functions.geometry import bbox, ring_edges_sql, tract_status_sql, vertex_count
+from hailgrid.session import checkpoint_dir
 
 # Rough in-memory bytes per indexed edge (six fields and array overhead).
 BYTES_PER_INDEXED_EDGE = 64
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
+# Classified positions broadcast back to report rows: about 64 bytes each, so 4M stay near 256 MB.
+DEFAULT_POSITION_BROADCAST_ROWS = 4_000_000
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over twice the cluster's cores before a CPU-heavy step.
+
+    Containment tests cost far more per row than moving the (already
+    reduced) positions, and a round-robin layout also splits hot storm cells.
+    """
+    n = max(8, 2 * df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(n)
 
 STATUS_FIELDS = ("g", "st", "b", "oa", "bs", "os")
 
@@ -119,9 +132,33 @@ class SpatialIndex:
         status = F.expr(point_status_sql("_tracts", lon, lat))
         return j.withColumn(name, status).drop("_pcx", "_pcy", "_icx", "_icy", "_tracts")
 
-    def locate(self, points: DataFrame, lon: str = "Lon", lat: str = "Lat") -> DataFrame:
-        """Inner join of points with the polygon strictly containing them: adds ``GEOID, STATEFP``."""
-        c = self.classify(points, lon, lat, "_loc")
+    def classify_rows(self, rows: DataFrame, lon: str = "Lon", lat: str = "Lat", name: str = "_loc",
+                      broadcast_limit_rows: int = DEFAULT_POSITION_BROADCAST_ROWS) -> DataFrame:
+        """:meth:`classify` for large row sets: each distinct position is classified once.
+
+        Distinct positions are spread evenly over the cluster, classified,
+        and checkpointed to the shared checkpoint folder.  When their count
+        is within ``broadcast_limit_rows`` they are broadcast back to the
+        rows, which then never move; otherwise rows and positions are
+        shuffled on the position.
+        """
+        spark = rows.sparkSession
+        checkpoint_dir(spark)
+        positions = rows.select(F.col(lon).alias("_plon"), F.col(lat).alias("_plat")) \
+            .where(F.col("_plon").isNotNull() & F.col("_plat").isNotNull()).distinct()
+        positions = spread(positions)
+        classified = self.classify(positions, "_plon", "_plat", name).checkpoint(eager=True)
+        n = classified.count()
+        side = F.broadcast(classified) if n <= broadcast_limit_rows else classified
+        cond = (F.col(lon) == F.col("_plon")) & (F.col(lat) == F.col("_plat"))
+        return rows.join(side, cond, "left").drop("_plon", "_plat")
+
+    def locate(self, points: DataFrame, lon: str = "Lon", lat: str = "Lat", rows: bool = False) -> DataFrame:
+        """Inner join of points with the polygon strictly containing them: adds ``GEOID, STATEFP``.
+
+        With ``rows`` the points are report rows and go through :meth:`classify_rows`.
+        """
+        c = self.classify_rows(points, lon, lat, "_loc") if rows else self.classify(points, lon, lat, "_loc")
         return c.where(F.col("_loc.g").isNotNull()) \
                 .withColumn("GEOID", F.col("_loc.g")).withColumn("STATEFP", F.col("_loc.st")) \
                 .drop("_loc")
@@ -162,10 +199,15 @@ def covering_states(status: str = "_loc") -> Column:
 
 
 def choose_cell_size(median_width: float | None) -> float:
-    """Power-of-two cell size near half the median polygon width."""
+    """Power-of-two cell size near a quarter of the median polygon width.
+
+    Smaller cells shorten the edge lists a point is tested against (cost
+    per point) at the price of filing each edge under more cells (index
+    size); a quarter width measured best on the test tables.
+    """
     if median_width is None or not (median_width > 0) or math.isinf(median_width):
         return 1.0
-    k = round(math.log2(median_width / 2.0))
+    k = round(math.log2(median_width / 4.0))
     return 2.0 ** max(-14, min(4, k))
 
 

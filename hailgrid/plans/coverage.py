@@ -22,7 +22,7 @@ COVERED_COLUMNS = ["feed", "file_id", *REPORT_COLUMNS]
 def covered_reports_combined(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """The day's reports inside the coverage of the combined variant's tracts, with their SRID."""
     ctx = HailContext(spark, tables_dir)
-    c = ctx.combined_coverage_index.classify(ctx.first_reports(day))
+    c = ctx.combined_coverage_index.classify_rows(ctx.first_reports(day))
     return c.where(covered_all()).select(*COVERED_COLUMNS, F.lit(4269).alias("srid"))
 
 
@@ -33,7 +33,7 @@ def covered_reports_per_state(spark: SparkSession, tables_dir: str, day: str = D
     outlines and belongs to neither.
     """
     ctx = HailContext(spark, tables_dir)
-    c = ctx.coverage_index.classify(ctx.first_reports(day))
+    c = ctx.coverage_index.classify_rows(ctx.first_reports(day))
     return c.select(F.explode(covering_states()).alias("statefp"), *COVERED_COLUMNS)
 
 

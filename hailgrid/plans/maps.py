@@ -94,7 +94,7 @@ def state_report_markers(spark: SparkSession, tables_dir: str, day: str = DEFAUL
                          state: str = "20") -> DataFrame:
     """Markers of the day's reports strictly inside one state's kept tracts."""
     ctx = HailContext(spark, tables_dir)
-    located = ctx.index.locate(ctx.first_reports(day)).where(F.col("STATEFP") == state)
+    located = ctx.index.locate(ctx.first_reports(day), rows=True).where(F.col("STATEFP") == state)
     return located.select("GEOID", F.col("Lat").alias("lat"), F.col("Lon").alias("lon"),
                           F.coalesce(F.col("Comments"), F.lit("No comment")).alias("popup"))
 
@@ -185,3 +185,11 @@ POSITIVE_RISK_CHOROPLETH_CLASSES_SQL = reference_sql(_class_sql(
 
 ALL_RISK_CHOROPLETH_CLASSES_SQL = reference_sql(_class_sql(
     "SELECT GEOID, hail_risk_score AS v FROM finite_scores", "v", YLORRD_6, True), DEFAULT_DAY, ("scores",))
+
+TRACT_LAYER_VALUES_SQL = reference_sql("""
+SELECT STATEFP, GEOID, 'Vehicle Ownership Density' AS layer, CAST(coalesce(car_ownership_density, 0) AS DOUBLE) AS value
+FROM per_state_scores
+UNION ALL SELECT STATEFP, GEOID, 'Population Density', CAST(coalesce(population_density, 0) AS DOUBLE) FROM per_state_scores
+UNION ALL SELECT STATEFP, GEOID, 'Median Income', CAST(coalesce(median_income, 0) AS DOUBLE) FROM per_state_scores
+UNION ALL SELECT STATEFP, GEOID, 'Per Capita Income', CAST(coalesce(per_capita_income, 0) AS DOUBLE) FROM per_state_scores""",
+                                       DEFAULT_DAY, ("per_state",))

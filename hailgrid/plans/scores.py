@@ -208,3 +208,22 @@ COUNTY_EXPOSURE_SUMMARY_SQL = reference_sql(
 SEASON_TRACT_SCORES_SQL = reference_sql(
     "SELECT GEOID, STATEFP, households_with_vehicles, car_ownership_density, hail_reports, hail_risk_score "
     "FROM finite_scores ORDER BY hail_risk_score DESC, GEOID", None, ("scores",))
+
+SCORE_TRACTS_PER_STATE_SQL = reference_sql(
+    "SELECT GEOID, STATEFP, ALAND, households_with_vehicles, land_area_km2, car_ownership_density, "
+    "per_capita_income, median_income, total_population, population_density, hail_reports, hail_risk_score "
+    "FROM per_state_scores", DEFAULT_DAY, ("per_state",))
+
+ENRICH_TRACTS_SQL = reference_sql("""
+SELECT e.GEOID, e.STATEFP, e.COUNTYFP, e.ALAND, e.households_with_vehicles, e.land_area_km2,
+       CASE WHEN e.land_area_km2 = 0 AND e.households_with_vehicles > 0 THEN CAST('inf' AS DOUBLE)
+            WHEN e.land_area_km2 = 0 AND e.households_with_vehicles < 0 THEN CAST('-inf' AS DOUBLE)
+            WHEN e.land_area_km2 = 0 THEN NULL
+            ELSE e.households_with_vehicles / e.land_area_km2 END AS car_ownership_density,
+       i.per_capita_income, i.median_income, i.total_population,
+       CASE WHEN i.total_population IS NULL THEN NULL
+            WHEN e.land_area_km2 = 0 AND i.total_population > 0 THEN CAST('inf' AS DOUBLE)
+            WHEN e.land_area_km2 = 0 AND i.total_population < 0 THEN CAST('-inf' AS DOUBLE)
+            WHEN e.land_area_km2 = 0 THEN NULL
+            ELSE i.total_population / e.land_area_km2 END AS population_density
+FROM enriched e LEFT JOIN income i ON i.tract_geoid = e.GEOID""", DEFAULT_DAY, ("scores",))

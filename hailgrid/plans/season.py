@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions.columns import report_hour
 from hailgrid.operators.scoring import count_reports_within
-from hailgrid.operators.spatial import covered_all, tract_edges
+from hailgrid.operators.spatial import covered_all, spread, tract_edges
 from hailgrid.plans.context import HailContext
 from hailgrid.plans.sql_fragments import reference_sql
 from hailgrid.sources.reports import (
@@ -27,7 +27,7 @@ ROW_COLUMNS = ["report_day", "file_id", *REPORT_COLUMNS]
 def join_reports_to_tracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every located first-delivery report row paired with the kept tract strictly containing it."""
     ctx = HailContext(spark, tables_dir)
-    return ctx.index.locate(ctx.first_reports()).select(*ROW_COLUMNS, "GEOID", "STATEFP")
+    return ctx.index.locate(ctx.first_reports(), rows=True).select(*ROW_COLUMNS, "GEOID", "STATEFP")
 
 
 def daily_tract_report_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def households_exposed_by_day(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def _classified_reports(ctx: HailContext, reports: DataFrame | None = None) -> DataFrame:
     """Located first-delivery rows with their coverage status (``_loc``) against all kept tracts."""
-    return ctx.coverage_index.classify(ctx.first_reports() if reports is None else reports)
+    return ctx.coverage_index.classify_rows(ctx.first_reports() if reports is None else reports)
 
 
 def storm_day_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def tract_hail_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = HailContext(spark, tables_dir)
     pre = ctx.first_reports().groupBy("report_day", "Lon", "Lat").agg(
         F.count(F.lit(1)).alias("_n"), F.max(_positive_size()).alias("_max"))
-    located = ctx.index.locate(pre)
+    located = ctx.index.locate(spread(pre))
     return located.groupBy("GEOID", "STATEFP").agg(
         F.count_distinct("report_day").alias("hail_days"),
         F.sum("_n").cast("long").alias("reports"),
@@ -126,7 +126,7 @@ def max_hail_size_by_tract_day(spark: SparkSession, tables_dir: str) -> DataFram
     pre = ctx.first_reports().groupBy("report_day", "Lon", "Lat").agg(
         F.count(F.lit(1)).alias("_n"), F.max(_positive_size()).alias("_max"),
         F.count(_positive_size()).alias("_sized"))
-    located = ctx.index.locate(pre)
+    located = ctx.index.locate(spread(pre))
     return located.groupBy("report_day", "GEOID").agg(
         F.sum("_n").cast("long").alias("reports"),
         F.max("_max").cast("int").alias("max_size"),
@@ -151,7 +151,7 @@ def late_report_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def state_label_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report rows inside a kept tract whose State label differs from the tract's state."""
     ctx = HailContext(spark, tables_dir)
-    located = ctx.index.locate(ctx.first_reports())
+    located = ctx.index.locate(ctx.first_reports(), rows=True)
     abbr = ctx.t.regions.select(F.col("statefp").alias("STATEFP"), F.col("abbr").alias("tract_abbr"))
     j = located.join(abbr, "STATEFP", "left")
     label = F.upper(F.trim(F.col("State")))

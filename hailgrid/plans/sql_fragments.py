@@ -134,14 +134,40 @@ finite_scores AS (
   SELECT * FROM combined_scores WHERE ALAND <> 0)"""
 
 
+PER_STATE_CTE = r"""
+per_state_rows AS (
+  SELECT e.*, i.per_capita_income, i.median_income, i.total_population,
+         count(*) OVER (PARTITION BY e.GEOID) AS nrows
+  FROM enriched e LEFT JOIN income i ON i.tract_geoid = e.GEOID),
+per_state_dens AS (
+  SELECT *,
+    CASE WHEN land_area_km2 = 0 AND households_with_vehicles > 0 THEN CAST('inf' AS DOUBLE)
+         WHEN land_area_km2 = 0 THEN 0.0
+         ELSE round_even(households_with_vehicles / land_area_km2 * 100, 0) / 100 END AS car_ownership_density,
+    CASE WHEN total_population IS NULL THEN 0.0
+         WHEN land_area_km2 = 0 AND total_population > 0 THEN CAST('inf' AS DOUBLE)
+         WHEN land_area_km2 = 0 THEN 0.0
+         ELSE round_even(total_population / land_area_km2 * 100, 0) / 100 END AS population_density
+  FROM per_state_rows),
+per_state_scores AS (
+  SELECT d.GEOID, d.STATEFP, d.ALAND, d.households_with_vehicles, d.land_area_km2, d.car_ownership_density,
+         d.per_capita_income, d.median_income, d.total_population, d.population_density,
+         CAST(coalesce(n.n, 0) * d.nrows AS BIGINT) AS hail_reports,
+         CASE WHEN isnan(coalesce(n.n, 0) * d.nrows * d.car_ownership_density) THEN NULL
+              ELSE coalesce(n.n, 0) * d.nrows * d.car_ownership_density END AS hail_risk_score
+  FROM per_state_dens d LEFT JOIN counts n ON n.GEOID = d.GEOID)"""
+
+
 def reference_sql(body: str, day: str | None = None, parts=("within",)) -> str:
     """Full DuckDB query: shared ``WITH`` clauses, optionally limited to one day, then ``body``."""
     day_filter = f"AND d.report_day = DATE '{day}'" if day else ""
     ctes = [FILES_CTE, REPORTS_CTE.format(day_filter=day_filter), KEPT_CTE]
-    if "within" in parts or "outline" in parts or "scores" in parts:
+    if {"within", "outline", "scores", "per_state"} & set(parts):
         ctes.append(WITHIN_CTE)
     if "outline" in parts:
         ctes.append(OUTLINE_CTE)
-    if "scores" in parts:
+    if "scores" in parts or "per_state" in parts:
         ctes.append(OWNERSHIP_CTE)
+    if "per_state" in parts:
+        ctes.append(PER_STATE_CTE)
     return "WITH " + ",".join(ctes) + "\n" + body
