@@ -120,3 +120,32 @@ def report_hour(c) -> Column:
 def make_point(lon="Lon", lat="Lat") -> Column:
     """A point as ``struct<x, y>`` (x = longitude, y = latitude)."""
     return F.struct(_col(lon).cast("double").alias("x"), _col(lat).cast("double").alias("y"))
+
+
+# Coordinate systems the tract and report data come in: NAD83 and WGS84 geographic degrees.
+GEOGRAPHIC_SRIDS = (4269, 4326)
+
+
+def align_srid(srid_col, target: int) -> Column:
+    """Relabel a geographic SRID to ``target``; NAD83 and WGS84 degrees are treated as equal.
+
+    Any other pair fails the query instead of silently mixing systems.
+    """
+    c = _col(srid_col)
+    if target not in GEOGRAPHIC_SRIDS:
+        raise ValueError(f"unsupported target SRID {target}")
+    return F.when(c.isin(*GEOGRAPHIC_SRIDS), F.lit(target)).otherwise(
+        F.raise_error(F.concat(F.lit("cannot align SRID "), c.cast("string"), F.lit(f" to {target}"))))
+
+
+def null_infinities(df):
+    """Replace +/-infinity (and not-a-number) with null in every floating-point column."""
+    cols = []
+    for name, dtype in df.dtypes:
+        if dtype in ("double", "float"):
+            x = F.col(name)
+            cols.append(F.when(F.isnan(x) | (F.abs(x) == F.lit(POS_INF)), F.lit(None).cast(dtype))
+                        .otherwise(x).alias(name))
+        else:
+            cols.append(F.col(name))
+    return df.select(*cols)

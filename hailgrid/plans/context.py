@@ -6,6 +6,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hailgrid.session import checkpoint_dir
+from hailgrid.sources.sinks import input_fingerprint
+
 from hailgrid.operators.scoring import variant_rows
 from hailgrid.operators.spatial import SpatialIndex, build_index
 from hailgrid.operators.tracts import kept_tracts
@@ -15,6 +18,29 @@ from hailgrid.sources.tables import Tables
 # The report day the single-day jobs use when none is given.
 DEFAULT_DAY = "2026-06-14"
 
+# Built indexes of this process, keyed by application, folder, kind and input fingerprint.
+_INDEXES: dict = {}
+
+
+def _reusable_index(spark: SparkSession, tables_dir: str, kind: str, inputs, build) -> SpatialIndex:
+    """Build an index once per version of its input tables and reuse it across jobs.
+
+    The index cells are checkpointed to the shared checkpoint folder, so a
+    reused index never recomputes its lineage and survives lost executors.
+    The key holds the size and modification time of every input file, so a
+    changed table gives a new index.
+    """
+    paths = [f"{tables_dir.rstrip('/')}/{name}.parquet" for name in inputs]
+    key = (spark.sparkContext.applicationId, tables_dir, kind, input_fingerprint(spark, paths))
+    index = _INDEXES.get(key)
+    if index is None:
+        checkpoint_dir(spark)
+        built = build()
+        index = SpatialIndex(cells=built.cells.checkpoint(eager=True), cell_size=built.cell_size,
+                             broadcast=built.broadcast)
+        _INDEXES[key] = index
+    return index
+
 
 class HailContext:
     """Inputs read from one folder of Parquet tables, with lazily built indexes."""
@@ -32,20 +58,26 @@ class HailContext:
     @cached_property
     def index(self) -> SpatialIndex:
         """Grid index of all kept tracts (strict containment only)."""
-        return build_index(self.kept.select("GEOID", "STATEFP", "geometry"))
+        return _reusable_index(self.spark, self.tables_dir, "within", ("tracts", "regions"),
+                               lambda: build_index(self.kept.select("GEOID", "STATEFP", "geometry")))
 
     @cached_property
     def coverage_index(self) -> SpatialIndex:
         """Grid index of all kept tracts with outline flags (overall and per state)."""
-        return build_index(self.kept.select("GEOID", "STATEFP", "geometry"), with_outline=True)
+        return _reusable_index(
+            self.spark, self.tables_dir, "coverage", ("tracts", "regions"),
+            lambda: build_index(self.kept.select("GEOID", "STATEFP", "geometry"), with_outline=True))
 
     @cached_property
     def combined_coverage_index(self) -> SpatialIndex:
         """Index of the tracts kept by the combined variant (undefined densities dropped)."""
-        rows = variant_rows(self.t.tracts, self.t.regions, self.t.ownership, None, "combined")
-        keep = rows.select("GEOID").distinct()
-        tracts = self.kept.join(keep, "GEOID", "left_semi").select("GEOID", "STATEFP", "geometry")
-        return build_index(tracts, with_outline=True)
+        def build():
+            rows = variant_rows(self.t.tracts, self.t.regions, self.t.ownership, None, "combined")
+            keep = rows.select("GEOID").distinct()
+            tracts = self.kept.join(keep, "GEOID", "left_semi").select("GEOID", "STATEFP", "geometry")
+            return build_index(tracts, with_outline=True)
+        return _reusable_index(self.spark, self.tables_dir, "combined-coverage",
+                               ("tracts", "regions", "ownership"), build)
 
     def first_reports(self, day=None) -> DataFrame:
         """Located first-delivery report rows (one day, or every dated day)."""

@@ -20,6 +20,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def input_fingerprint(spark: SparkSession, paths) -> tuple:
+    """Total size, file count and latest modification time of each path (file or folder)."""
+    out = []
+    for path in paths:
+        fs, hpath = _fs_path(spark, path)
+        if not fs.exists(hpath):
+            out.append((path, None))
+            continue
+        files = fs.listFiles(hpath, True)
+        size, count, latest = 0, 0, 0
+        while files.hasNext():
+            st = files.next()
+            size += st.getLen()
+            count += 1
+            latest = max(latest, st.getModificationTime())
+        out.append((path, size, count, latest))
+    return tuple(out)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """A Spark output folder is complete when its ``_SUCCESS`` marker exists."""
     return path_exists(spark, os.path.join(path, "_SUCCESS"))
