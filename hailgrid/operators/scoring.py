@@ -38,8 +38,7 @@ PER_STATE_COLUMNS = ["GEOID", "STATEFP", "ALAND", "households_with_vehicles", "l
                      "total_population", "population_density", "hail_reports", "hail_risk_score"]
 
 
-def count_reports_within(index: SpatialIndex, reports: DataFrame, keys=("report_day",),
-                         extra_aggs=None) -> DataFrame:
+def count_reports_within(index: SpatialIndex, reports: DataFrame, keys=("report_day",)) -> DataFrame:
     """Report rows strictly inside each tract, per ``keys``: columns ``*keys, GEOID, STATEFP, reports``.
 
     Positions are pre-aggregated per key so each distinct position is

@@ -50,9 +50,6 @@ def spread(df: DataFrame) -> DataFrame:
     n = max(8, 2 * df.sparkSession.sparkContext.defaultParallelism)
     return df.repartition(n)
 
-STATUS_FIELDS = ("g", "st", "b", "oa", "bs", "os")
-
-
 def tract_edges(tracts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per polygon edge: ``GEOID, STATEFP, x1, y1, x2, y2`` (null geometry gives none).
 

@@ -11,9 +11,7 @@ from hailgrid.functions.columns import valid_time
 from hailgrid.plans.context import HailContext
 from hailgrid.plans.sql_fragments import reference_sql
 from hailgrid.session import checkpoint_dir, work_dir
-from hailgrid.sources.reports import (
-    FILE_COLUMNS, dated_files, deliveries_by_day, scan_report_rows,
-)
+from hailgrid.sources.reports import dated_files, deliveries_by_day, scan_report_rows
 from hailgrid.sources.sinks import path_exists, read_parquet, write_partitions
 from hailgrid.sources.tables import REPORT_COLUMNS
 

@@ -310,3 +310,74 @@ SELECT coalesce(f.report_day, l.report_day) AS report_day, coalesce(f.GEOID, l.G
        coalesce(f.n, 0) AS first_reports, coalesce(l.n, 0) AS latest_reports
 FROM first_counts f FULL JOIN latest_counts l ON f.report_day = l.report_day AND f.GEOID = l.GEOID
 WHERE coalesce(f.n, 0) <> coalesce(l.n, 0)""")
+
+
+def feed_coverage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed over the season: located first-delivery reports, how many the tract coverage holds,
+    how many fall strictly inside a tract, and the covered share.
+
+    Each feed reports one slice of the map, so a low share points at a feed
+    whose reports mostly fall outside the loaded states.
+    """
+    ctx = HailContext(spark, tables_dir)
+    c = _classified_reports(ctx)
+    per_feed = c.groupBy("feed").agg(
+        F.count(F.lit(1)).alias("located"),
+        F.count(F.when(covered_all(), 1)).alias("covered"),
+        F.count(F.col("_loc.g")).alias("within_tract"))
+    return per_feed.withColumn("covered_share", F.col("covered") / F.col("located"))
+
+
+# Hail size classes in hundredths of an inch: lower bound and label, smallest first.
+SIZE_CLASSES = [(0, "under_1in"), (100, "1in_to_1.75in"), (175, "1.75in_to_2.75in"), (275, "2.75in_plus")]
+
+
+def size_class(c="Size"):
+    """Label of a positive hail size; ``unknown`` for a missing or non-positive size."""
+    size = F.col(c)
+    label = F.lit(None).cast("string")
+    for bound, name in SIZE_CLASSES:
+        label = F.when(size >= bound, F.lit(name)).otherwise(label)
+    return F.when(size.isNull() | (size <= 0), F.lit("unknown")).otherwise(label)
+
+
+def hail_size_class_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report day, state and hail size class: reports strictly inside kept tracts, tracts hit
+    and the vehicle-owning households of those tracts (each tract once per class)."""
+    ctx = HailContext(spark, tables_dir)
+    from hailgrid.operators.tracts import ownership_households
+    r = ctx.first_reports().withColumn("size_class", size_class())
+    counts = count_reports_within(ctx.index, r, keys=("report_day", "size_class"))
+    hh = ownership_households(ctx.t.ownership).groupBy("tract_geoid") \
+        .agg(F.sum("households_with_vehicles").alias("hh"))
+    j = counts.join(hh, counts["GEOID"] == hh["tract_geoid"], "left")
+    return j.groupBy("report_day", "STATEFP", "size_class").agg(
+        F.sum("reports").cast("long").alias("reports"),
+        F.count(F.lit(1)).alias("tracts_hit"),
+        F.sum(F.coalesce("hh", F.lit(0))).cast("long").alias("households_exposed"))
+
+
+FEED_COVERAGE_SUMMARY_SQL = reference_sql("""
+SELECT r.feed, count(*) AS located, count(c.Lon) AS covered, count(w.GEOID) AS within_tract,
+       count(c.Lon) / count(*) AS covered_share
+FROM reports r
+LEFT JOIN covered_points c ON c.Lon = r.Lon AND c.Lat = r.Lat
+LEFT JOIN within w ON w.Lon = r.Lon AND w.Lat = r.Lat
+GROUP BY r.feed""", parts=("outline",))
+
+HAIL_SIZE_CLASS_EXPOSURE_SQL = reference_sql("""
+SELECT l.report_day, l.STATEFP, l.size_class, sum(l.n) AS reports, count(*) AS tracts_hit,
+       CAST(sum(coalesce(h.hh, 0)) AS BIGINT) AS households_exposed
+FROM (
+  SELECT report_day, STATEFP, GEOID,
+         CASE WHEN Size IS NULL OR Size <= 0 THEN 'unknown' WHEN Size >= 275 THEN '2.75in_plus'
+              WHEN Size >= 175 THEN '1.75in_to_2.75in' WHEN Size >= 100 THEN '1in_to_1.75in'
+              ELSE 'under_1in' END AS size_class,
+         count(*) AS n
+  FROM located GROUP BY ALL) l
+LEFT JOIN (SELECT tract_geoid, sum(coalesce(households_with_1_vehicle, 0) + coalesce(households_with_2_vehicles, 0)
+   + coalesce(households_with_3_vehicles, 0) + coalesce(households_with_4_vehicles, 0)
+   + coalesce(households_with_5_vehicles, 0) + coalesce(households_with_6_vehicles, 0)
+   + coalesce(households_with_7_vehicles, 0) + coalesce(households_with_8_or_more_vehicles, 0)) AS hh
+   FROM ownership GROUP BY 1) h ON h.tract_geoid = l.GEOID
+GROUP BY ALL""")

@@ -88,20 +88,6 @@ def write_feature_collections(df: DataFrame, path: str, geometry: Column, proper
     writer.text(path)
 
 
-COLLECTION_SCHEMA = T.StructType([
-    T.StructField("type", T.StringType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("crs", T.StructType([T.StructField("type", T.StringType()),
-                                       T.StructField("properties", T.MapType(T.StringType(), T.StringType()))])),
-    T.StructField("features", T.ArrayType(T.StructType([
-        T.StructField("type", T.StringType()),
-        T.StructField("properties", T.MapType(T.StringType(), T.StringType())),
-        T.StructField("geometry", T.StructType([T.StructField("type", T.StringType()),
-                                                T.StructField("coordinates", T.StringType())])),
-    ]))),
-])
-
-
 def read_feature_collections(spark: SparkSession, path: str,
                              properties: T.StructType | None = None) -> DataFrame:
     """Rows of ``collection_name``, ``properties`` and ``geometry_type`` plus decoded geometry.

@@ -29,7 +29,6 @@ from hailgrid.sources.tables import TRACTS
 # Ship the decoder to Python workers by value, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SET_EXTENSIONS = ("shp", "dbf", "prj", "cpg")
 LONG_FIELDS = {"ALAND", "AWATER"}
 
 

@@ -19,7 +19,7 @@ JOBS = [
     (season, "max_hail_size_by_tract_day"), (season, "state_label_mismatch"),
     (season, "reports_outside_coverage"), (season, "reports_on_tract_borders"),
     (season, "storm_day_ranking"), (season, "report_day_manifest"), (season, "dissolve_coverage_outline"),
-    (season, "late_report_impact"),
+    (season, "late_report_impact"), (season, "feed_coverage_summary"), (season, "hail_size_class_exposure"),
     (deliveries, "scan_report_files"), (deliveries, "scan_raw_layout_reports"),
     (deliveries, "quarantine_bad_reports"), (deliveries, "late_report_rows"),
     (deliveries, "repeated_report_rows"), (deliveries, "feed_delivery_gaps"),
