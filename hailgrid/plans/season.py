@@ -65,13 +65,19 @@ def _classified_reports(ctx: HailContext, reports: DataFrame | None = None) -> D
     return ctx.coverage_index.classify_rows(ctx.first_reports() if reports is None else reports)
 
 
+def _classified_counts(ctx: HailContext, keys) -> DataFrame:
+    """Located first-delivery report counts per ``keys`` and position, with coverage status ``_loc``."""
+    pre = ctx.first_reports().groupBy(*keys, "Lon", "Lat").agg(F.count(F.lit(1)).alias("_n"))
+    return ctx.coverage_index.classify(spread(pre))
+
+
 def storm_day_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report days ranked by covered reports: located, covered and tracts hit per day."""
     ctx = HailContext(spark, tables_dir)
-    c = _classified_reports(ctx)
+    c = _classified_counts(ctx, ["report_day"])
     per_day = c.groupBy("report_day").agg(
-        F.count(F.lit(1)).alias("located"),
-        F.count(F.when(covered_all(), 1)).alias("covered"),
+        F.sum("_n").alias("located"),
+        F.sum(F.when(covered_all(), F.col("_n")).otherwise(F.lit(0))).alias("covered"),
         F.count_distinct(F.col("_loc.g")).alias("tracts_hit"))
     days = report_days(ctx.t.report_files)
     return days.join(per_day, "report_day", "left").select(
@@ -320,11 +326,12 @@ def feed_coverage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     whose reports mostly fall outside the loaded states.
     """
     ctx = HailContext(spark, tables_dir)
-    c = _classified_reports(ctx)
+    c = _classified_counts(ctx, ["feed"])
     per_feed = c.groupBy("feed").agg(
-        F.count(F.lit(1)).alias("located"),
-        F.count(F.when(covered_all(), 1)).alias("covered"),
-        F.count(F.col("_loc.g")).alias("within_tract"))
+        F.sum("_n").cast("long").alias("located"),
+        F.sum(F.when(covered_all(), F.col("_n")).otherwise(F.lit(0))).cast("long").alias("covered"),
+        F.sum(F.when(F.col("_loc.g").isNotNull(), F.col("_n")).otherwise(F.lit(0))).cast("long")
+        .alias("within_tract"))
     return per_feed.withColumn("covered_share", F.col("covered") / F.col("located"))
 
 
