@@ -45,8 +45,8 @@ REPORT_POINTS = [(-97.5, 38.5), (-97.5, 38.5), (-97.25, 38.75), (-97.0, 38.5), (
                  (-97.5, None)]
 
 
-@pytest.fixture(scope="module")
-def golden(spark):
+def build_golden(spark) -> dict:
+    """The golden tables as DataFrames: regions, tracts, ownership, income, files, reports."""
     regions = spark.createDataFrame([("19", "IA", "Iowa", None), ("20", "KS", "Kansas", None),
                                      ("29", "MO", "Missouri", -92.3), ("31", "NE", "Nebraska", None)], REGIONS)
     tract_rows, own_rows = [], []
@@ -70,6 +70,11 @@ def golden(spark):
                 reports=reports)
 
 
+@pytest.fixture(scope="module")
+def golden(spark):
+    return build_golden(spark)
+
+
 def _scores(golden, variant):
     g = golden
     kept = kept_tracts(g["tracts"], g["regions"])
