@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.operators.spatial import covered_all, covering_states
 from hailgrid.plans.context import DEFAULT_DAY, HailContext
-from hailgrid.plans.sql_fragments import reference_sql
+from hailgrid.plans.sql_fragments import check_sql
 from hailgrid.sources.tables import REPORT_COLUMNS
 
 COVERED_COLUMNS = ["feed", "file_id", *REPORT_COLUMNS]
@@ -37,9 +37,9 @@ def covered_reports_per_state(spark: SparkSession, tables_dir: str, day: str = D
     return c.select(F.explode(covering_states()).alias("statefp"), *COVERED_COLUMNS)
 
 
-# Reference SQL of the jobs above, used by the test suite (DuckDB dialect).
+# Check SQL of the jobs above, used by the test suite (DuckDB dialect).
 _EIGHT = "Time, Size, Location, County, State, Lat, Lon, Comments"
 
-COVERED_REPORTS_PER_STATE_SQL = reference_sql(f"""
+COVERED_REPORTS_PER_STATE_SQL = check_sql(f"""
 SELECT c.STATEFP AS statefp, r.feed, r.file_id, {_EIGHT.replace('Lat, Lon', 'r.Lat, r.Lon')}
 FROM reports r JOIN covered_state_points c ON c.Lon = r.Lon AND c.Lat = r.Lat""", DEFAULT_DAY, ("outline",))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions.columns import valid_time
 from hailgrid.plans.context import HailContext
-from hailgrid.plans.sql_fragments import reference_sql
+from hailgrid.plans.sql_fragments import check_sql
 from hailgrid.session import checkpoint_dir, work_dir
 from hailgrid.sources.reports import dated_files, deliveries_by_day, scan_report_rows
 from hailgrid.sources.sinks import path_exists, read_parquet, write_partitions
@@ -180,19 +180,19 @@ def ingest_report_snapshots(spark: SparkSession, tables_dir: str, archive_dir: s
     return read_archive(spark, target)
 
 
-# Reference SQL of the jobs above, used by the test suite (DuckDB dialect).
+# Check SQL of the jobs above, used by the test suite (DuckDB dialect).
 _EIGHT = "Time, Size, Location, County, State, Lat, Lon, Comments"
 
-SCAN_REPORT_FILES_SQL = reference_sql(f"""
+SCAN_REPORT_FILES_SQL = check_sql(f"""
 SELECT f.feed, f.file_id, f.file_name, f.landed_at, f.layout, f.report_day, {_EIGHT}
 FROM hail_reports r JOIN files f USING (file_id)""", parts=())
 
-SCAN_RAW_LAYOUT_REPORTS_SQL = reference_sql(f"""
+SCAN_RAW_LAYOUT_REPORTS_SQL = check_sql(f"""
 SELECT f.feed, f.file_id, f.report_day, {_EIGHT}
 FROM hail_reports r JOIN files f USING (file_id)
 WHERE f.layout = 'raw' AND regexp_full_match(Time, '[0-9]+')""", parts=())
 
-QUARANTINE_BAD_REPORTS_SQL = reference_sql(f"""
+QUARANTINE_BAD_REPORTS_SQL = check_sql(f"""
 SELECT * FROM (
   SELECT r.file_id, {_EIGHT}, list_filter([
     CASE WHEN f.report_day IS NULL THEN 'no_file_date' END,
@@ -206,7 +206,7 @@ SELECT * FROM (
   FROM hail_reports r JOIN files f USING (file_id))
 WHERE len(reasons) > 0""", parts=())
 
-LATE_REPORT_ROWS_SQL = reference_sql(f"""
+LATE_REPORT_ROWS_SQL = check_sql(f"""
 SELECT feed, report_day, {_EIGHT}, a - b AS extra FROM (
   SELECT d.feed, d.report_day, {_EIGHT},
          count(*) FILTER (WHERE r.file_id = d.latest_file_id) AS a,
@@ -215,17 +215,17 @@ SELECT feed, report_day, {_EIGHT}, a - b AS extra FROM (
   WHERE d.deliveries >= 2
   GROUP BY ALL) WHERE a > b""", parts=())
 
-REPEATED_REPORT_ROWS_SQL = reference_sql(f"""
+REPEATED_REPORT_ROWS_SQL = check_sql(f"""
 SELECT file_id, {_EIGHT}, count(*) AS occurrences FROM hail_reports GROUP BY ALL HAVING count(*) > 1""",
                                          parts=())
 
-FEED_DELIVERY_GAPS_SQL = reference_sql("""
+FEED_DELIVERY_GAPS_SQL = check_sql("""
 SELECT s.feed, CAST(g.d AS DATE) AS missing_day
 FROM (SELECT feed, min(report_day) AS d0, max(report_day) AS d1 FROM files WHERE report_day IS NOT NULL GROUP BY feed) s,
      LATERAL (SELECT unnest(generate_series(s.d0, s.d1, INTERVAL 1 DAY)) AS d) g
 WHERE NOT EXISTS (SELECT 1 FROM files f WHERE f.feed = s.feed AND f.report_day = CAST(g.d AS DATE))""",
                                        parts=())
 
-INGEST_REPORT_SNAPSHOTS_SQL = reference_sql(f"""
+INGEST_REPORT_SNAPSHOTS_SQL = check_sql(f"""
 SELECT d.feed, d.report_day, r.file_id, {_EIGHT}
 FROM hail_reports r JOIN day_files d ON r.file_id = d.first_file_id""", parts=())

@@ -23,7 +23,7 @@ from hailgrid.plans.coverage import covered_reports_combined
 from hailgrid.plans.scores import (
     score_tracts_combined, score_tracts_finite, score_tracts_per_state,
 )
-from hailgrid.plans.sql_fragments import reference_sql
+from hailgrid.plans.sql_fragments import check_sql
 
 CLASS_COLUMNS = ["GEOID", "value", "class", "lower", "upper", "color"]
 WEB_MERCATOR_MAX_LAT = 85.0511287798
@@ -144,12 +144,12 @@ def tract_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.lit(4269).alias("srid"))
 
 
-# Reference SQL of the jobs above, used by the test suite (DuckDB dialect).
-STATE_OPTIONS_SQL = reference_sql("""
+# Check SQL of the jobs above, used by the test suite (DuckDB dialect).
+STATE_OPTIONS_SQL = check_sql("""
 SELECT DISTINCT c.STATEFP AS statefp, g.state_name FROM combined_scores c JOIN regions g ON g.statefp = c.STATEFP
 ORDER BY statefp""", DEFAULT_DAY, ("scores",))
 
-STATE_REPORT_MARKERS_SQL = reference_sql("""
+STATE_REPORT_MARKERS_SQL = check_sql("""
 SELECT GEOID, Lat AS lat, Lon AS lon, coalesce(Comments, 'No comment') AS popup FROM located
 WHERE STATEFP = '20'""", DEFAULT_DAY)
 
@@ -175,18 +175,18 @@ SELECT GEOID, value, class, edges[class] AS lower, edges[class + 1] AS upper,
        CASE WHEN value IS NULL THEN {null_color} ELSE [{pal}][class] END AS color FROM c"""
 
 
-DENSITY_CHOROPLETH_CLASSES_SQL = reference_sql(_class_sql(
+DENSITY_CHOROPLETH_CLASSES_SQL = check_sql(_class_sql(
     "SELECT GEOID, car_ownership_density AS v FROM combined_scores WHERE STATEFP = '20'",
     "v", BUGN_6, False), DEFAULT_DAY, ("scores",))
 
-POSITIVE_RISK_CHOROPLETH_CLASSES_SQL = reference_sql(_class_sql(
+POSITIVE_RISK_CHOROPLETH_CLASSES_SQL = check_sql(_class_sql(
     "SELECT GEOID, hail_risk_score AS v FROM combined_scores WHERE STATEFP = '20' AND hail_risk_score > 0",
     "v", YLORRD_6, False), DEFAULT_DAY, ("scores",))
 
-ALL_RISK_CHOROPLETH_CLASSES_SQL = reference_sql(_class_sql(
+ALL_RISK_CHOROPLETH_CLASSES_SQL = check_sql(_class_sql(
     "SELECT GEOID, hail_risk_score AS v FROM finite_scores", "v", YLORRD_6, True), DEFAULT_DAY, ("scores",))
 
-TRACT_LAYER_VALUES_SQL = reference_sql("""
+TRACT_LAYER_VALUES_SQL = check_sql("""
 SELECT STATEFP, GEOID, 'Vehicle Ownership Density' AS layer, CAST(coalesce(car_ownership_density, 0) AS DOUBLE) AS value
 FROM per_state_scores
 UNION ALL SELECT STATEFP, GEOID, 'Population Density', CAST(coalesce(population_density, 0) AS DOUBLE) FROM per_state_scores

@@ -10,7 +10,7 @@ from hailgrid.operators.scoring import (
     score_day, variant_rows,
 )
 from hailgrid.plans.context import DEFAULT_DAY, HailContext
-from hailgrid.plans.sql_fragments import reference_sql
+from hailgrid.plans.sql_fragments import check_sql
 from hailgrid.sources.reports import report_days
 
 
@@ -176,45 +176,45 @@ __all__ = [
 ]
 
 
-# Reference SQL of the jobs above, used by the test suite (DuckDB dialect).
-SCORE_TRACTS_COMBINED_SQL = reference_sql(
+# Check SQL of the jobs above, used by the test suite (DuckDB dialect).
+SCORE_TRACTS_COMBINED_SQL = check_sql(
     "SELECT GEOID, STATEFP, ALAND, households_with_vehicles, land_area_km2, car_ownership_density, "
     "hail_reports, hail_risk_score FROM combined_scores", DEFAULT_DAY, ("scores",))
 
-SCORE_TRACTS_FINITE_SQL = reference_sql(
+SCORE_TRACTS_FINITE_SQL = check_sql(
     "SELECT GEOID, STATEFP, ALAND, households_with_vehicles, land_area_km2, car_ownership_density, "
     "hail_reports, hail_risk_score FROM finite_scores", DEFAULT_DAY, ("scores",))
 
-RANK_RISKY_TRACTS_SQL = reference_sql(
+RANK_RISKY_TRACTS_SQL = check_sql(
     "SELECT GEOID, hail_reports, car_ownership_density, hail_risk_score FROM finite_scores "
     "WHERE hail_risk_score > 0 ORDER BY hail_risk_score DESC, GEOID", DEFAULT_DAY, ("scores",))
 
-RANK_RISKY_TRACTS_COMBINED_SQL = reference_sql(
+RANK_RISKY_TRACTS_COMBINED_SQL = check_sql(
     "SELECT GEOID, hail_reports, car_ownership_density, hail_risk_score FROM combined_scores "
     "WHERE hail_risk_score > 0 ORDER BY hail_risk_score DESC, GEOID", DEFAULT_DAY, ("scores",))
 
-TOP_RISKY_TRACTS_PER_STATE_SQL = reference_sql(
+TOP_RISKY_TRACTS_PER_STATE_SQL = check_sql(
     "SELECT STATEFP, CAST(rank AS INTEGER) AS rank, GEOID, hail_reports, car_ownership_density, hail_risk_score "
     "FROM (SELECT *, row_number() OVER (PARTITION BY STATEFP ORDER BY hail_risk_score DESC, GEOID) AS rank "
     "FROM finite_scores WHERE hail_risk_score > 0) WHERE rank <= 10", DEFAULT_DAY, ("scores",))
 
-COUNTY_EXPOSURE_SUMMARY_SQL = reference_sql(
+COUNTY_EXPOSURE_SUMMARY_SQL = check_sql(
     "SELECT STATEFP, substr(GEOID, 3, 3) AS COUNTYFP, count(*) AS tract_rows, "
     "count(DISTINCT CASE WHEN hail_reports > 0 THEN GEOID END) AS tracts_hit, "
     "CAST(sum(hail_reports) AS BIGINT) AS reports, "
     "CAST(sum(CASE WHEN hail_reports > 0 THEN households_with_vehicles ELSE 0 END) AS BIGINT) AS households_exposed, "
     "sum(hail_risk_score) AS risk_total FROM finite_scores GROUP BY 1, 2", DEFAULT_DAY, ("scores",))
 
-SEASON_TRACT_SCORES_SQL = reference_sql(
+SEASON_TRACT_SCORES_SQL = check_sql(
     "SELECT GEOID, STATEFP, households_with_vehicles, car_ownership_density, hail_reports, hail_risk_score "
     "FROM finite_scores ORDER BY hail_risk_score DESC, GEOID", None, ("scores",))
 
-SCORE_TRACTS_PER_STATE_SQL = reference_sql(
+SCORE_TRACTS_PER_STATE_SQL = check_sql(
     "SELECT GEOID, STATEFP, ALAND, households_with_vehicles, land_area_km2, car_ownership_density, "
     "per_capita_income, median_income, total_population, population_density, hail_reports, hail_risk_score "
     "FROM per_state_scores", DEFAULT_DAY, ("per_state",))
 
-ENRICH_TRACTS_SQL = reference_sql("""
+ENRICH_TRACTS_SQL = check_sql("""
 SELECT e.GEOID, e.STATEFP, e.COUNTYFP, e.ALAND, e.households_with_vehicles, e.land_area_km2,
        CASE WHEN e.land_area_km2 = 0 AND e.households_with_vehicles > 0 THEN CAST('inf' AS DOUBLE)
             WHEN e.land_area_km2 = 0 AND e.households_with_vehicles < 0 THEN CAST('-inf' AS DOUBLE)

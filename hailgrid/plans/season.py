@@ -15,7 +15,7 @@ from hailgrid.functions.columns import report_hour
 from hailgrid.operators.scoring import count_reports_within
 from hailgrid.operators.spatial import covered_all, spread, tract_edges
 from hailgrid.plans.context import HailContext
-from hailgrid.plans.sql_fragments import reference_sql
+from hailgrid.plans.sql_fragments import check_sql
 from hailgrid.sources.reports import (
     deliveries_by_day, first_delivery_reports, latest_delivery_reports, report_days,
 )
@@ -207,15 +207,15 @@ def dissolve_coverage_outline(spark: SparkSession, tables_dir: str) -> DataFrame
                           "x1", "y1", "x2", "y2")
 
 
-# Reference SQL of the jobs above, used by the test suite (DuckDB dialect).
+# Check SQL of the jobs above, used by the test suite (DuckDB dialect).
 ROW_SELECT = "report_day, file_id, Time, Size, Location, County, State, Lat, Lon, Comments"
 
-JOIN_REPORTS_TO_TRACTS_SQL = reference_sql(f"SELECT {ROW_SELECT}, GEOID, STATEFP FROM located")
+JOIN_REPORTS_TO_TRACTS_SQL = check_sql(f"SELECT {ROW_SELECT}, GEOID, STATEFP FROM located")
 
-DAILY_TRACT_REPORT_COUNTS_SQL = reference_sql(
+DAILY_TRACT_REPORT_COUNTS_SQL = check_sql(
     "SELECT report_day, GEOID, STATEFP, count(*) AS reports FROM located GROUP BY ALL")
 
-HOUSEHOLDS_EXPOSED_BY_DAY_SQL = reference_sql("""
+HOUSEHOLDS_EXPOSED_BY_DAY_SQL = check_sql("""
 SELECT l.report_day, l.STATEFP, count(DISTINCT l.GEOID) AS tracts_hit, sum(l.n) AS reports,
        CAST(sum(coalesce(h.hh, 0)) AS BIGINT) AS households_exposed,
        CAST(sum(coalesce(p.pop, 0)) AS BIGINT) AS population_exposed
@@ -228,7 +228,7 @@ LEFT JOIN (SELECT tract_geoid, sum(coalesce(households_with_1_vehicle, 0) + coal
 LEFT JOIN (SELECT tract_geoid, max(total_population) AS pop FROM income GROUP BY 1) p ON p.tract_geoid = l.GEOID
 GROUP BY ALL""")
 
-REPORT_HOUR_PROFILE_SQL = reference_sql("""
+REPORT_HOUR_PROFILE_SQL = check_sql("""
 SELECT STATEFP, CAST(substr(lpad(Time, 4, '0'), 1, 2) AS INTEGER) AS hour, count(*) AS reports
 FROM located
 WHERE regexp_full_match(Time, '[0-9]{1,4}')
@@ -236,37 +236,37 @@ WHERE regexp_full_match(Time, '[0-9]{1,4}')
   AND CAST(substr(lpad(Time, 4, '0'), 3, 2) AS INTEGER) <= 59
 GROUP BY ALL""")
 
-MONTHLY_STATE_REPORT_COUNTS_SQL = reference_sql("""
+MONTHLY_STATE_REPORT_COUNTS_SQL = check_sql("""
 SELECT CAST(date_trunc('month', report_day) AS DATE) AS month, STATEFP, count(*) AS reports,
        count(DISTINCT report_day) AS hail_days, count(DISTINCT GEOID) AS tracts_hit
 FROM located GROUP BY ALL""")
 
-TRACT_HAIL_HISTORY_SQL = reference_sql("""
+TRACT_HAIL_HISTORY_SQL = check_sql("""
 SELECT GEOID, STATEFP, count(DISTINCT report_day) AS hail_days, count(*) AS reports,
        min(report_day) AS first_day, max(report_day) AS last_day,
        CAST(max(CASE WHEN Size > 0 THEN Size END) AS INTEGER) AS max_size
 FROM located GROUP BY ALL""")
 
-MAX_HAIL_SIZE_BY_TRACT_DAY_SQL = reference_sql("""
+MAX_HAIL_SIZE_BY_TRACT_DAY_SQL = check_sql("""
 SELECT report_day, GEOID, count(*) AS reports, CAST(max(CASE WHEN Size > 0 THEN Size END) AS INTEGER) AS max_size,
        count(CASE WHEN Size > 0 THEN 1 END) AS sized_reports
 FROM located GROUP BY ALL""")
 
-STATE_LABEL_MISMATCH_SQL = reference_sql(f"""
+STATE_LABEL_MISMATCH_SQL = check_sql(f"""
 SELECT {ROW_SELECT}, GEOID, g.abbr AS tract_abbr FROM located l JOIN regions g ON g.statefp = l.STATEFP
 WHERE upper(trim(l.State)) IS DISTINCT FROM g.abbr""")
 
-REPORTS_OUTSIDE_COVERAGE_SQL = reference_sql(f"""
+REPORTS_OUTSIDE_COVERAGE_SQL = check_sql(f"""
 SELECT {ROW_SELECT} FROM reports r
 WHERE NOT EXISTS (SELECT 1 FROM covered_points c WHERE c.Lon = r.Lon AND c.Lat = r.Lat)""",
                                              parts=("outline",))
 
-REPORTS_ON_TRACT_BORDERS_SQL = reference_sql(f"""
+REPORTS_ON_TRACT_BORDERS_SQL = check_sql(f"""
 SELECT {ROW_SELECT} FROM reports r
 WHERE EXISTS (SELECT 1 FROM covered_points c WHERE c.Lon = r.Lon AND c.Lat = r.Lat)
   AND NOT EXISTS (SELECT 1 FROM within w WHERE w.Lon = r.Lon AND w.Lat = r.Lat)""", parts=("outline",))
 
-STORM_DAY_RANKING_SQL = reference_sql("""
+STORM_DAY_RANKING_SQL = check_sql("""
 SELECT d.report_day, coalesce(x.located, 0) AS located, coalesce(x.covered, 0) AS covered,
        coalesce(x.tracts_hit, 0) AS tracts_hit
 FROM (SELECT DISTINCT report_day FROM files WHERE report_day IS NOT NULL) d
@@ -280,18 +280,18 @@ LEFT JOIN (
   GROUP BY 1) x ON x.report_day = d.report_day
 ORDER BY covered DESC, d.report_day""", parts=("outline",))
 
-REPORT_DAY_MANIFEST_SQL = reference_sql("""
+REPORT_DAY_MANIFEST_SQL = check_sql("""
 SELECT d.feed, d.report_day, d.first_file_id, d.first_landed_at, d.deliveries,
        coalesce(n.n, 0) AS first_rows, coalesce(n.n, 0) = 0 AS header_only
 FROM day_files d LEFT JOIN (SELECT file_id, count(*) AS n FROM hail_reports GROUP BY 1) n
 ON n.file_id = d.first_file_id""", parts=())
 
-DISSOLVE_COVERAGE_OUTLINE_SQL = reference_sql("""
+DISSOLVE_COVERAGE_OUTLINE_SQL = check_sql("""
 SELECT 'all' AS scope, ex1 AS x1, ey1 AS y1, ex2 AS x2, ey2 AS y2 FROM outline_all
 UNION ALL
 SELECT STATEFP AS scope, ex1, ey1, ex2, ey2 FROM outline_state""", parts=("outline",))
 
-LATE_REPORT_IMPACT_SQL = reference_sql("""
+LATE_REPORT_IMPACT_SQL = check_sql("""
 , latest_reports AS (
   SELECT d.report_day, r.* FROM hail_reports r JOIN day_files d ON r.file_id = d.latest_file_id
   WHERE r.Lat IS NOT NULL AND r.Lon IS NOT NULL),
@@ -364,7 +364,7 @@ def hail_size_class_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.coalesce("hh", F.lit(0))).cast("long").alias("households_exposed"))
 
 
-FEED_COVERAGE_SUMMARY_SQL = reference_sql("""
+FEED_COVERAGE_SUMMARY_SQL = check_sql("""
 SELECT r.feed, count(*) AS located, count(c.Lon) AS covered, count(w.GEOID) AS within_tract,
        count(c.Lon) / count(*) AS covered_share
 FROM reports r
@@ -372,7 +372,7 @@ LEFT JOIN covered_points c ON c.Lon = r.Lon AND c.Lat = r.Lat
 LEFT JOIN within w ON w.Lon = r.Lon AND w.Lat = r.Lat
 GROUP BY r.feed""", parts=("outline",))
 
-HAIL_SIZE_CLASS_EXPOSURE_SQL = reference_sql("""
+HAIL_SIZE_CLASS_EXPOSURE_SQL = check_sql("""
 SELECT l.report_day, l.STATEFP, l.size_class, sum(l.n) AS reports, count(*) AS tracts_hit,
        CAST(sum(coalesce(h.hh, 0)) AS BIGINT) AS households_exposed
 FROM (

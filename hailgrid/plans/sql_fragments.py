@@ -1,9 +1,9 @@
-"""Reference SQL (DuckDB dialect) shared by the jobs' own checks.
+"""Check SQL (DuckDB dialect) shared by the jobs' own tests.
 
 The fragments restate the jobs' definitions in plain SQL over views named
 after the input tables, with a brute-force containment test (every
 candidate polygon edge against every point), independent of the grid index.
-``reference_sql(body, day)`` assembles the common ``WITH`` clauses; each
+``check_sql(body, day)`` assembles the common ``WITH`` clauses; each
 job module holds the final ``SELECT`` of its own checks.
 """
 
@@ -158,7 +158,7 @@ per_state_scores AS (
   FROM per_state_dens d LEFT JOIN counts n ON n.GEOID = d.GEOID)"""
 
 
-def reference_sql(body: str, day: str | None = None, parts=("within",)) -> str:
+def check_sql(body: str, day: str | None = None, parts=("within",)) -> str:
     """Full DuckDB query: shared ``WITH`` clauses, optionally limited to one day, then ``body``."""
     day_filter = f"AND d.report_day = DATE '{day}'" if day else ""
     ctes = [FILES_CTE, REPORTS_CTE.format(day_filter=day_filter), KEPT_CTE]

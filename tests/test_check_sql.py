@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same Parquet tables."""
+"""Each job against its check SQL, run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ ORDERED = {"rank_risky_tracts", "rank_risky_tracts_combined", "state_options"}
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
-def test_job_matches_reference_sql(spark, data_root, folder, module, name):
+def test_job_matches_check_sql(spark, data_root, folder, module, name):
     path = tables_dir(data_root, folder)
     actual = getattr(module, name)(spark, path).toPandas()
     expected = duckdb_views(path).execute(getattr(module, name.upper() + "_SQL")).df()

@@ -42,6 +42,7 @@ def test_feature_collections_round_trip_with_empty_partition(spark):
 
 
 def test_snapshot_ingest_is_idempotent_and_first_delivery_wins(spark):
+    # Deliveries made up for the test: a day delivered twice, a header-only day, an undated file.
     files = spark.createDataFrame([
         (1, "KAAA", "2026-06-14.csv", dt.datetime(2026, 6, 15, 13), "filtered", None, "h"),
         (2, "KAAA", "2026-06-14.csv", dt.datetime(2026, 6, 20, 9), "filtered", None, "h"),
@@ -91,9 +92,13 @@ def test_reload_keeps_saved_scores_and_takes_current_income(spark, data_root):
     outputs.run_per_state(spark, path, out)
     reloaded = outputs.reload_scored_with_income(spark, path, out, states=["20", "29"])
     saved = spark.read.parquet(os.path.join(outputs.day_dir(out, outputs.PER_STATE, "2026-06-14"), "scored_tracts"))
-    income = read_table(spark, path, "income")
-    unique_keys = income.groupBy("tract_geoid").count().where("count > 1").count() == 0
-    kept = saved.where(F.col("STATEFP").cast("string").isin("20", "29")).count()
-    if unique_keys:
-        assert reloaded.count() == kept
-    assert set(reloaded.select("STATEFP").distinct().toPandas()["STATEFP"]) <= {"20", "29"}
+    saved = saved.where(F.col("STATEFP").cast("string").isin("20", "29")).toPandas()
+    matches = read_table(spark, path, "income").groupBy("tract_geoid").count().toPandas() \
+        .set_index("tract_geoid")["count"].to_dict()
+    # Each saved row appears once per matching income row, or once when there is none.
+    assert reloaded.count() == sum(max(1, matches.get(g, 0)) for g in saved["GEOID"])
+    got = reloaded.toPandas()
+    assert set(got["STATEFP"]) <= {"20", "29"}
+    by_key = saved.drop_duplicates("GEOID").set_index("GEOID")["hail_risk_score"].to_dict()
+    assert all((by_key[g] == v) or (by_key[g] != by_key[g] and v != v)
+               for g, v in zip(got["GEOID"], got["hail_risk_score"]))
