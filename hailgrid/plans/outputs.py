@@ -175,7 +175,8 @@ def write_tract_dimension(spark: SparkSession, tables_dir: str, out_dir: str) ->
 def write_daily_scores(spark: SparkSession, tables_dir: str, out_dir: str, variant: str = COMBINED) -> str:
     """Save every day's scores partitioned by ``report_day``, replacing only the days recomputed."""
     path = os.path.join(out_dir, f"daily_{variant}_scores")
-    write_partitions(score_every_day(spark, tables_dir, variant), path, ["report_day"])
+    # A day holds one row per tract row, a bounded amount: one writer per day keeps files few.
+    write_partitions(score_every_day(spark, tables_dir, variant).repartition("report_day"), path, ["report_day"])
     return path
 
 
@@ -186,7 +187,8 @@ def backfill_per_state(spark: SparkSession, tables_dir: str, out_dir: str) -> st
     within a day.
     """
     path = os.path.join(out_dir, "per_state_scores")
-    write_partitions(score_every_day(spark, tables_dir, PER_STATE), path, ["report_day", "STATEFP"])
+    scores = score_every_day(spark, tables_dir, PER_STATE).repartition("report_day", "STATEFP")
+    write_partitions(scores, path, ["report_day", "STATEFP"])
     return path
 
 
