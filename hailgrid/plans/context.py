@@ -57,9 +57,13 @@ class HailContext:
 
     @cached_property
     def index(self) -> SpatialIndex:
-        """Grid index of all kept tracts (strict containment only)."""
-        return _reusable_index(self.spark, self.tables_dir, "within", ("tracts", "regions"),
-                               lambda: build_index(self.kept.select("GEOID", "STATEFP", "geometry")))
+        """Grid index of all kept tracts for strict containment.
+
+        It is the coverage index: its outline flags cost one shuffle of the
+        edges at build time and nothing for points off the boundary, and one
+        index then serves both kinds of job.
+        """
+        return self.coverage_index
 
     @cached_property
     def coverage_index(self) -> SpatialIndex:
