@@ -227,3 +227,24 @@ SELECT e.GEOID, e.STATEFP, e.COUNTYFP, e.ALAND, e.households_with_vehicles, e.la
             WHEN e.land_area_km2 = 0 THEN NULL
             ELSE i.total_population / e.land_area_km2 END AS population_density
 FROM enriched e LEFT JOIN income i ON i.tract_geoid = e.GEOID""", DEFAULT_DAY, ("scores",))
+
+DAILY_TRACT_SCORES_SQL = check_sql("""
+, days AS (SELECT DISTINCT report_day FROM files WHERE report_day IS NOT NULL),
+day_counts AS (SELECT report_day, GEOID, count(*) AS n FROM located GROUP BY ALL)
+SELECT d.report_day, c.GEOID, c.STATEFP, c.households_with_vehicles, c.land_area_km2, c.car_ownership_density,
+       CAST(coalesce(n.n, 0) * c.nrows AS BIGINT) AS hail_reports,
+       CASE WHEN isnan(coalesce(n.n, 0) * c.nrows * c.car_ownership_density) THEN NULL
+            ELSE coalesce(n.n, 0) * c.nrows * c.car_ownership_density END AS hail_risk_score
+FROM days d CROSS JOIN combined c
+LEFT JOIN day_counts n ON n.report_day = d.report_day AND n.GEOID = c.GEOID""", None, ("scores",))
+
+BACKFILL_PER_STATE_SCORES_SQL = check_sql("""
+, days AS (SELECT DISTINCT report_day FROM files WHERE report_day IS NOT NULL),
+day_counts AS (SELECT report_day, GEOID, count(*) AS n FROM located GROUP BY ALL)
+SELECT d.report_day, p.GEOID, p.STATEFP, p.households_with_vehicles, p.car_ownership_density,
+       p.per_capita_income, p.median_income, p.total_population, p.population_density,
+       CAST(coalesce(n.n, 0) * p.nrows AS BIGINT) AS hail_reports,
+       CASE WHEN isnan(coalesce(n.n, 0) * p.nrows * p.car_ownership_density) THEN NULL
+            ELSE coalesce(n.n, 0) * p.nrows * p.car_ownership_density END AS hail_risk_score
+FROM days d CROSS JOIN per_state_dens p
+LEFT JOIN day_counts n ON n.report_day = d.report_day AND n.GEOID = p.GEOID""", None, ("per_state",))

@@ -12,7 +12,7 @@ JOBS = [
     (scores, "rank_risky_tracts_combined"), (scores, "top_risky_tracts_per_state"),
     (scores, "county_exposure_summary"), (scores, "season_tract_scores"),
     (scores, "score_tracts_per_state"), (scores, "enrich_tracts"), (quality, "profile_missing_values"),
-    (maps, "tract_layer_values"),
+    (maps, "tract_layer_values"), (scores, "daily_tract_scores"), (scores, "backfill_per_state_scores"),
     (season, "join_reports_to_tracts"), (season, "daily_tract_report_counts"),
     (season, "households_exposed_by_day"), (season, "report_hour_profile"),
     (season, "monthly_state_report_counts"), (season, "tract_hail_history"),
