@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.operators.spatial import covered_all, covering_states
 from hailgrid.plans.context import DEFAULT_DAY, HailContext
-from hailgrid.plans.sql_fragments import check_sql
+from hailgrid.plans.sql_fragments import check_sql, combined_coverage_ctes
 from hailgrid.sources.tables import REPORT_COLUMNS
 
 COVERED_COLUMNS = ["feed", "file_id", *REPORT_COLUMNS]
@@ -43,3 +43,13 @@ _EIGHT = "Time, Size, Location, County, State, Lat, Lon, Comments"
 COVERED_REPORTS_PER_STATE_SQL = check_sql(f"""
 SELECT c.STATEFP AS statefp, r.feed, r.file_id, {_EIGHT.replace('Lat, Lon', 'r.Lat, r.Lon')}
 FROM reports r JOIN covered_state_points c ON c.Lon = r.Lon AND c.Lat = r.Lat""", DEFAULT_DAY, ("outline",))
+
+COVERED_REPORTS_COMBINED_SQL = check_sql(f"""
+, {combined_coverage_ctes()}
+SELECT r.feed, r.file_id, {_EIGHT.replace('Lat, Lon', 'r.Lat, r.Lon')}, 4269 AS srid
+FROM reports r JOIN c_covered_points c ON c.Lon = r.Lon AND c.Lat = r.Lat""", DEFAULT_DAY, ("outline", "scores"))
+
+STREAM_COVERED_REPORTS_SQL = check_sql(f"""
+, {combined_coverage_ctes()}
+SELECT r.report_day, r.feed, r.file_id, {_EIGHT.replace('Lat, Lon', 'r.Lat, r.Lon')}
+FROM reports r JOIN c_covered_points c ON c.Lon = r.Lon AND c.Lat = r.Lat""", None, ("outline", "scores"))

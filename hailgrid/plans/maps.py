@@ -23,7 +23,7 @@ from hailgrid.plans.coverage import covered_reports_combined
 from hailgrid.plans.scores import (
     score_tracts_combined, score_tracts_finite, score_tracts_per_state,
 )
-from hailgrid.plans.sql_fragments import check_sql
+from hailgrid.plans.sql_fragments import check_sql, combined_coverage_ctes
 
 CLASS_COLUMNS = ["GEOID", "value", "class", "lower", "upper", "color"]
 WEB_MERCATOR_MAX_LAT = 85.0511287798
@@ -193,3 +193,8 @@ UNION ALL SELECT STATEFP, GEOID, 'Population Density', CAST(coalesce(population_
 UNION ALL SELECT STATEFP, GEOID, 'Median Income', CAST(coalesce(median_income, 0) AS DOUBLE) FROM per_state_scores
 UNION ALL SELECT STATEFP, GEOID, 'Per Capita Income', CAST(coalesce(per_capita_income, 0) AS DOUBLE) FROM per_state_scores""",
                                        DEFAULT_DAY, ("per_state",))
+
+BUILD_REPORT_MARKERS_SQL = check_sql(f"""
+, {combined_coverage_ctes()}
+SELECT r.Lat AS lat, r.Lon AS lon, coalesce(r.Comments, 'No comment') AS popup
+FROM reports r JOIN c_covered_points c ON c.Lon = r.Lon AND c.Lat = r.Lat""", DEFAULT_DAY, ("outline", "scores"))

@@ -171,3 +171,29 @@ def check_sql(body: str, day: str | None = None, parts=("within",)) -> str:
     if "per_state" in parts:
         ctes.append(PER_STATE_CTE)
     return "WITH " + ",".join(ctes) + "\n" + body
+
+
+_RENAMED = ("rings", "closed", "edge_idx", "edges", "boxes", "candidates", "probe", "status", "within",
+            "located", "norm_edges", "outline_all", "outline_state", "on_outline_all", "on_outline_state",
+            "covered_points", "covered_state_points")
+
+
+def combined_coverage_ctes() -> str:
+    """``WITH`` clauses for coverage by the combined variant's tracts (prefixed ``c_``).
+
+    The combined variant keeps a tract when some row has a defined density:
+    land area above zero, or a non-zero household count.  The containment
+    and outline clauses are the shared ones, renamed onto that tract set.
+    """
+    import re
+    within = WITHIN_CTE.replace("points AS (SELECT DISTINCT Lon, Lat FROM reports),", "", 1)
+    text = "rings AS" + ",".join([KEPT_CTE.split("rings AS", 1)[1], within, OUTLINE_CTE])
+    for name in sorted(_RENAMED, key=len, reverse=True):
+        text = re.sub(rf"\b{name}\b", f"c_{name}", text)
+    text = text.replace("FROM kept WHERE geometry IS NOT NULL", "FROM c_kept WHERE geometry IS NOT NULL")
+    head = """
+c_kept AS (
+  SELECT k.* FROM kept k
+  WHERE k.ALAND <> 0 OR EXISTS (SELECT 1 FROM own o WHERE o.tract_geoid = k.GEOID AND o.hh <> 0)),
+"""
+    return head + text

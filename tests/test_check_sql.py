@@ -23,7 +23,8 @@ JOBS = [
     (deliveries, "scan_report_files"), (deliveries, "scan_raw_layout_reports"),
     (deliveries, "quarantine_bad_reports"), (deliveries, "late_report_rows"),
     (deliveries, "repeated_report_rows"), (deliveries, "feed_delivery_gaps"),
-    (coverage, "covered_reports_per_state"),
+    (coverage, "covered_reports_per_state"), (coverage, "covered_reports_combined"),
+    (maps, "build_report_markers"),
     (quality, "validate_tract_boundaries"), (quality, "validate_ownership"), (quality, "validate_income"),
     (quality, "attribute_coverage_by_state"),
     (maps, "state_options"), (maps, "density_choropleth_classes"), (maps, "positive_risk_choropleth_classes"),
