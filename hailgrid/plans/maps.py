@@ -198,3 +198,26 @@ BUILD_REPORT_MARKERS_SQL = check_sql(f"""
 , {combined_coverage_ctes()}
 SELECT r.Lat AS lat, r.Lon AS lon, coalesce(r.Comments, 'No comment') AS popup
 FROM reports r JOIN c_covered_points c ON c.Lon = r.Lon AND c.Lat = r.Lat""", DEFAULT_DAY, ("outline", "scores"))
+
+BUILD_TRACT_LAYER_SQL = check_sql("""
+SELECT GEOID,
+       CASE WHEN x < 100
+            THEN [255, CAST(greatest(0, least(255, 255 - trunc(least(greatest(2 * x, -1e9), 1e9)))) AS INTEGER), 0, 100]
+            ELSE [255, 0, 0, 150] END AS fill_color,
+       'Vehicle Ownership Density: ' || CASE WHEN x = CAST('inf' AS DOUBLE) THEN 'inf' ELSE format('{:,.2f}', x) END
+         AS tooltip_text
+FROM (SELECT GEOID, coalesce(car_ownership_density, 0) AS x FROM per_state_scores WHERE STATEFP = '29')""",
+                                  DEFAULT_DAY, ("per_state",))
+
+CLUSTER_REPORT_MARKERS_SQL = check_sql(f"""
+, {combined_coverage_ctes()},
+cov AS (SELECT r.Lon, r.Lat FROM reports r JOIN c_covered_points c ON c.Lon = r.Lon AND c.Lat = r.Lat),
+pix AS (
+  SELECT Lon, Lat, (Lon + 180) / 360 * 256 * 64 AS px,
+         (1 - ln(tan(radians(greatest(-85.0511287798, least(85.0511287798, Lat))))
+                 + 1 / cos(radians(greatest(-85.0511287798, least(85.0511287798, Lat))))) / pi()) / 2 * 256 * 64
+           AS py
+  FROM cov)
+SELECT CAST(6 AS INTEGER) AS zoom, CAST(floor(px / 80) AS BIGINT) AS cell_x, CAST(floor(py / 80) AS BIGINT) AS cell_y,
+       count(*) AS reports, avg(Lon) AS mean_lon, avg(Lat) AS mean_lat
+FROM pix GROUP BY 1, 2, 3""", DEFAULT_DAY, ("outline", "scores"))

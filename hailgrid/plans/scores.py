@@ -248,3 +248,30 @@ SELECT d.report_day, p.GEOID, p.STATEFP, p.households_with_vehicles, p.car_owner
             ELSE coalesce(n.n, 0) * p.nrows * p.car_ownership_density END AS hail_risk_score
 FROM days d CROSS JOIN per_state_dens p
 LEFT JOIN day_counts n ON n.report_day = d.report_day AND n.GEOID = p.GEOID""", None, ("per_state",))
+
+SCORE_VARIANT_DIFFERENCES_SQL = check_sql("""
+, v AS (
+  SELECT GEOID, 'p' AS variant, count(*) AS n, max(hail_risk_score) AS s FROM per_state_scores GROUP BY 1
+  UNION ALL SELECT GEOID, 'c', count(*), max(hail_risk_score) FROM combined_scores GROUP BY 1
+  UNION ALL SELECT GEOID, 'f', count(*), max(hail_risk_score) FROM finite_scores GROUP BY 1),
+w AS (
+  SELECT GEOID,
+         coalesce(max(n) FILTER (WHERE variant = 'p'), 0) AS per_state_rows,
+         coalesce(max(n) FILTER (WHERE variant = 'c'), 0) AS combined_rows,
+         coalesce(max(n) FILTER (WHERE variant = 'f'), 0) AS finite_rows,
+         max(s) FILTER (WHERE variant = 'p') AS per_state_score,
+         max(s) FILTER (WHERE variant = 'c') AS combined_score,
+         max(s) FILTER (WHERE variant = 'f') AS finite_score
+  FROM v GROUP BY GEOID)
+SELECT * FROM w
+WHERE NOT (per_state_rows = combined_rows AND combined_rows = finite_rows
+  AND ((per_state_score IS NULL AND combined_score IS NULL)
+       OR (per_state_score IS NOT NULL AND combined_score IS NOT NULL
+           AND (per_state_score = combined_score
+                OR abs(per_state_score - combined_score)
+                   <= 1e-9 * greatest(abs(per_state_score), abs(combined_score)))))
+  AND ((combined_score IS NULL AND finite_score IS NULL)
+       OR (combined_score IS NOT NULL AND finite_score IS NOT NULL
+           AND (combined_score = finite_score
+                OR abs(combined_score - finite_score) <= 1e-9 * greatest(abs(combined_score), abs(finite_score))))))""",
+                                          DEFAULT_DAY, ("per_state",))

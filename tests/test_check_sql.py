@@ -24,7 +24,8 @@ JOBS = [
     (deliveries, "quarantine_bad_reports"), (deliveries, "late_report_rows"),
     (deliveries, "repeated_report_rows"), (deliveries, "feed_delivery_gaps"),
     (coverage, "covered_reports_per_state"), (coverage, "covered_reports_combined"),
-    (maps, "build_report_markers"),
+    (maps, "build_report_markers"), (maps, "build_tract_layer"), (maps, "cluster_report_markers"),
+    (scores, "score_variant_differences"),
     (quality, "validate_tract_boundaries"), (quality, "validate_ownership"), (quality, "validate_income"),
     (quality, "attribute_coverage_by_state"),
     (maps, "state_options"), (maps, "density_choropleth_classes"), (maps, "positive_risk_choropleth_classes"),
