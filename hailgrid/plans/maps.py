@@ -221,3 +221,10 @@ pix AS (
 SELECT CAST(6 AS INTEGER) AS zoom, CAST(floor(px / 80) AS BIGINT) AS cell_x, CAST(floor(py / 80) AS BIGINT) AS cell_y,
        count(*) AS reports, avg(Lon) AS mean_lon, avg(Lat) AS mean_lat
 FROM pix GROUP BY 1, 2, 3""", DEFAULT_DAY, ("outline", "scores"))
+
+STATE_MAP_CENTER_SQL = check_sql("""
+SELECT c.STATEFP, avg(t.cx) AS center_lon, avg(t.cy) AS center_lat
+FROM combined c JOIN centroids t ON t.GEOID = c.GEOID GROUP BY c.STATEFP""", DEFAULT_DAY, ("scores", "centroids"))
+
+WRITE_CENTROID_LAYERS_SQL = check_sql("""
+SELECT STATEFP, GEOID, cx AS centroid_lon, cy AS centroid_lat, 4269 AS srid FROM centroids""", None, ("centroids",))

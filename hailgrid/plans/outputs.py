@@ -18,6 +18,7 @@ from hailgrid.plans.coverage import COVERED_COLUMNS, covered_reports_combined, c
 from hailgrid.plans.maps import tract_centroids
 from hailgrid.plans.quality import missing_value_profile
 from hailgrid.plans.scores import score_every_day
+from hailgrid.plans.sql_fragments import check_sql
 from hailgrid.session import work_dir
 from hailgrid.sources.geojson import (
     point_geometry, polygon_geometry, read_feature_collections, write_feature_collections,
@@ -215,3 +216,10 @@ def tract_dimension_saved(spark: SparkSession, tables_dir: str, out_dir: str | N
     """Save the tract dimension keyed by GEOID and read it back."""
     target = out_dir or work_dir(spark, "tract-dimension")
     return read_parquet(spark, write_tract_dimension(spark, tables_dir, target))
+
+
+# Check SQL of the jobs above, used by the test suite (DuckDB dialect).
+RELOAD_SCORED_WITH_INCOME_SQL = check_sql("""
+SELECT p.GEOID, p.STATEFP, p.car_ownership_density, p.population_density, p.hail_reports, p.hail_risk_score,
+       i.per_capita_income, i.median_income, i.total_population
+FROM per_state_scores p LEFT JOIN income i ON i.tract_geoid = p.GEOID""", DEFAULT_DAY, ("per_state",))

@@ -170,6 +170,8 @@ def check_sql(body: str, day: str | None = None, parts=("within",)) -> str:
         ctes.append(OWNERSHIP_CTE)
     if "per_state" in parts:
         ctes.append(PER_STATE_CTE)
+    if "centroids" in parts:
+        ctes.append(CENTROID_CTE)
     return "WITH " + ",".join(ctes) + "\n" + body
 
 
@@ -197,3 +199,29 @@ c_kept AS (
   WHERE k.ALAND <> 0 OR EXISTS (SELECT 1 FROM own o WHERE o.tract_geoid = k.GEOID AND o.hh <> 0)),
 """
     return head + text
+
+
+CENTROID_CTE = r"""
+cparts AS (SELECT GEOID, STATEFP, geometry, generate_subscripts(geometry, 1) AS pi FROM kept WHERE geometry IS NOT NULL),
+crings AS (SELECT GEOID, STATEFP, geometry, pi, generate_subscripts(geometry[pi], 1) AS ri FROM cparts),
+cring AS (
+  SELECT GEOID, STATEFP, geometry[1][1][1][1] AS ox, geometry[1][1][1][2] AS oy, pi, ri,
+         CASE WHEN r[1] <> r[len(r)] THEN list_append(r, r[1]) ELSE r END AS r
+  FROM (SELECT *, geometry[pi][ri] AS r FROM crings) WHERE len(r) > 0),
+cseg AS (
+  SELECT GEOID, STATEFP, ox, oy, pi, ri, r[i][1] - ox AS x1, r[i][2] - oy AS y1, r[i + 1][1] - ox AS x2,
+         r[i + 1][2] - oy AS y2
+  FROM (SELECT *, unnest(generate_series(1, len(r) - 1)) AS i FROM cring)),
+csum AS (
+  SELECT GEOID, STATEFP, ox, oy, pi, ri, sum(x1 * y2 - x2 * y1) AS a2,
+         sum((x1 + x2) * (x1 * y2 - x2 * y1)) AS mx, sum((y1 + y2) * (x1 * y2 - x2 * y1)) AS my
+  FROM cseg GROUP BY ALL),
+cnorm AS (
+  SELECT GEOID, STATEFP, ox, oy,
+         CASE WHEN ri = 1 THEN abs(a2) ELSE -abs(a2) END / 2 AS a,
+         CASE WHEN (ri = 1) = (a2 >= 0) THEN mx ELSE -mx END / 6 AS mx,
+         CASE WHEN (ri = 1) = (a2 >= 0) THEN my ELSE -my END / 6 AS my
+  FROM csum),
+centroids AS (
+  SELECT GEOID, STATEFP, ox + sum(mx) / sum(a) AS cx, oy + sum(my) / sum(a) AS cy
+  FROM cnorm GROUP BY GEOID, STATEFP, ox, oy HAVING sum(a) <> 0)"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from hailgrid.plans import coverage, deliveries, maps, quality, scores, season
+from hailgrid.plans import coverage, deliveries, maps, outputs, quality, scores, season
 from tests.conftest import assert_same_rows, duckdb_views, tables_dir
 
 JOBS = [
@@ -25,7 +25,7 @@ JOBS = [
     (deliveries, "repeated_report_rows"), (deliveries, "feed_delivery_gaps"),
     (coverage, "covered_reports_per_state"), (coverage, "covered_reports_combined"),
     (maps, "build_report_markers"), (maps, "build_tract_layer"), (maps, "cluster_report_markers"),
-    (scores, "score_variant_differences"),
+    (scores, "score_variant_differences"), (maps, "state_map_center"),
     (quality, "validate_tract_boundaries"), (quality, "validate_ownership"), (quality, "validate_income"),
     (quality, "attribute_coverage_by_state"),
     (maps, "state_options"), (maps, "density_choropleth_classes"), (maps, "positive_risk_choropleth_classes"),
@@ -42,3 +42,20 @@ def test_job_matches_check_sql(spark, data_root, folder, module, name):
     actual = getattr(module, name)(spark, path).toPandas()
     expected = duckdb_views(path).execute(getattr(module, name.upper() + "_SQL")).df()
     assert_same_rows(actual, expected[list(actual.columns)], ordered=name in ORDERED)
+
+
+SAVING_JOBS = [
+    (outputs.write_centroid_layers, maps.WRITE_CENTROID_LAYERS_SQL),
+    (outputs.load_or_compute_scores, scores.SCORE_TRACTS_COMBINED_SQL),
+    (outputs.reload_scored_with_income, outputs.RELOAD_SCORED_WITH_INCOME_SQL),
+    (outputs.tract_dimension_saved, scores.ENRICH_TRACTS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", SAVING_JOBS, ids=[j.__name__ for j, _ in SAVING_JOBS])
+def test_saving_job_returns_what_its_check_sql_states(spark, data_root, folder, job, sql):
+    path = tables_dir(data_root, folder)
+    actual = job(spark, path).toPandas()
+    expected = duckdb_views(path).execute(sql).df()
+    assert_same_rows(actual, expected[list(actual.columns)])
