@@ -98,11 +98,12 @@ def orient_sign(ax, ay, bx, by, px, py) -> Column:
 def tract_status_sql(edges: str, px: str, py: str) -> str:
     """Crossings and boundary flags of point ``(px, py)`` against one polygon's edges.
 
-    Returns ``struct<c:int, on:boolean, oa:boolean, os:boolean>``: ``c`` is
-    the number of edges crossed by the ray to +x (parity decides inside for
-    any ring direction, holes and parts included), ``on`` whether the point
-    lies on an edge, ``oa`` / ``os`` whether it lies on an edge flagged as
-    outline of the whole coverage / of its state.  Only edges that straddle
+    Returns ``struct<c:int, on:boolean, oa:boolean, os:boolean, oc:boolean>``:
+    ``c`` is the number of edges crossed by the ray to +x (parity decides
+    inside for any ring direction, holes and parts included), ``on`` whether
+    the point lies on an edge, ``oa`` / ``os`` / ``oc`` whether it lies on an
+    edge flagged as outline of the whole coverage / of its state / of the
+    index's tract subset.  Only edges that straddle
     the point's latitude or whose box holds the point need an orientation.
     """
     straddle = f"((te.y1 > {py}) != (te.y2 > {py}))"
@@ -114,10 +115,11 @@ def tract_status_sql(edges: str, px: str, py: str) -> str:
         f"'c', tz.c + CASE WHEN {straddle} AND tg != 0 AND ((tg > 0) = (te.y2 > te.y1)) THEN 1 ELSE 0 END, "
         f"'on', tz.on OR ({inbox} AND tg = 0), "
         f"'oa', tz.oa OR ({inbox} AND tg = 0 AND te.oa), "
-        f"'os', tz.os OR ({inbox} AND tg = 0 AND te.os)))"
+        f"'os', tz.os OR ({inbox} AND tg = 0 AND te.os), "
+        f"'oc', tz.oc OR ({inbox} AND tg = 0 AND te.oc)))"
     )
     return (
-        f"aggregate({edges}, named_struct('c', 0, 'on', false, 'oa', false, 'os', false), "
+        f"aggregate({edges}, named_struct('c', 0, 'on', false, 'oa', false, 'os', false, 'oc', false), "
         f"(ts, te) -> CASE WHEN {straddle} OR {inbox} THEN {step} ELSE ts END)"
     )
 

@@ -75,16 +75,19 @@ def normalized_edges(edges: DataFrame) -> DataFrame:
 
 
 def flag_outline_edges(edges: DataFrame) -> DataFrame:
-    """Add ``oa`` / ``os``: the edge occurs once among all polygons / among its state's polygons.
+    """Add ``oa`` / ``os`` / ``oc``: the edge occurs once among all polygons / among its
+    state's polygons / among the polygons of the subset (column ``in_subset``).
 
     Neighbouring polygons share identical vertices along common borders, so
-    an edge seen once is on the outline of the union.  Both windows share the
+    an edge seen once is on the outline of the union.  All windows share the
     partitioning on the edge key, so this costs one shuffle of the edges.
     """
     n = normalized_edges(edges)
     key = ["x1", "y1", "x2", "y2"]
+    in_subset = F.col("in_subset")
     return n.withColumn("oa", F.count(F.lit(1)).over(Window.partitionBy(*key)) == 1) \
-            .withColumn("os", F.count(F.lit(1)).over(Window.partitionBy(*key, "STATEFP")) == 1)
+            .withColumn("os", F.count(F.lit(1)).over(Window.partitionBy(*key, "STATEFP")) == 1) \
+            .withColumn("oc", in_subset & (F.sum(in_subset.cast("int")).over(Window.partitionBy(*key)) == 1))
 
 
 def outline_edges(tracts: DataFrame, scope_by_state: bool) -> DataFrame:
@@ -116,7 +119,10 @@ class SpatialIndex:
         containing the point (null if none); ``b`` -- the point is on some
         polygon's boundary; ``oa`` -- on an edge of the overall outline;
         ``bs`` / ``os`` -- states on whose polygon boundary / state outline
-        the point lies.  Every input row is kept exactly once.
+        the point lies; ``gc`` / ``bc`` / ``occ`` -- the same for the subset
+        of polygons the index was built with (strictly inside one, on the
+        boundary of one, on the subset's outline).  Every input row is kept
+        exactly once.
         """
         s = self.cell_size
         finite = (F.col(lon).isNotNull() & F.col(lat).isNotNull()
@@ -164,7 +170,8 @@ class SpatialIndex:
 def point_status_sql(tracts: str, px: str, py: str) -> str:
     """SQL folding a point over the polygons of its cell (see :meth:`SpatialIndex.classify`)."""
     init = ("named_struct('g', CAST(NULL AS STRING), 'st', CAST(NULL AS STRING), 'b', false, 'oa', false, "
-            "'bs', CAST(array() AS ARRAY<STRING>), 'os', CAST(array() AS ARRAY<STRING>))")
+            "'bs', CAST(array() AS ARRAY<STRING>), 'os', CAST(array() AS ARRAY<STRING>), "
+            "'gc', false, 'bc', false, 'occ', false)")
     per_tract = tract_status_sql("pt.edges", px, py)
     inside = "(NOT pr.on AND pr.c % 2 = 1)"
     fold = (
@@ -173,7 +180,9 @@ def point_status_sql(tracts: str, px: str, py: str) -> str:
         f"'st', CASE WHEN {inside} THEN pt.s ELSE pb.st END, "
         f"'b', pb.b OR pr.on, 'oa', pb.oa OR pr.oa, "
         f"'bs', CASE WHEN pr.on THEN array_union(pb.bs, array(pt.s)) ELSE pb.bs END, "
-        f"'os', CASE WHEN pr.os THEN array_union(pb.os, array(pt.s)) ELSE pb.os END))"
+        f"'os', CASE WHEN pr.os THEN array_union(pb.os, array(pt.s)) ELSE pb.os END, "
+        f"'gc', CASE WHEN {inside} THEN pt.c ELSE pb.gc END, "
+        f"'bc', pb.bc OR (pr.on AND pt.c), 'occ', pb.occ OR pr.oc))"
     )
     return (
         f"CASE WHEN {tracts} IS NULL THEN {init} ELSE aggregate({tracts}, {init}, (pa, pt) -> "
@@ -188,6 +197,12 @@ def covered_all(status: str = "_loc") -> Column:
     return s["g"].isNotNull() | (s["b"] & ~s["oa"])
 
 
+def covered_subset(status: str = "_loc") -> Column:
+    """Interior of the union of the index's polygon subset (all polygons when none was given)."""
+    s = F.col(status)
+    return s["gc"] | (s["bc"] & ~s["occ"])
+
+
 def covering_states(status: str = "_loc") -> Column:
     """States whose own polygon union holds the point in its interior."""
     s = F.col(status)
@@ -212,10 +227,15 @@ def build_index(tracts: DataFrame, with_outline: bool = False, cell_size: float
                 broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> SpatialIndex:
     """Build the grid index of ``tracts`` (columns ``GEOID, STATEFP, geometry``; one row per GEOID).
 
-    One small aggregate over the polygons picks the cell size and estimates
-    the index size, which decides whether the index is broadcast.
+    An optional boolean column ``in_subset`` marks a subset of the polygons
+    whose union is tracked as well (see :func:`covered_subset`); without it
+    the subset is every polygon.  One small aggregate over the polygons picks
+    the cell size and estimates the index size, which decides whether the
+    index is broadcast.
     """
-    t = tracts.where(F.col("geometry").isNotNull()).select("GEOID", "STATEFP", "geometry") \
+    if "in_subset" not in tracts.columns:
+        tracts = tracts.withColumn("in_subset", F.lit(True))
+    t = tracts.where(F.col("geometry").isNotNull()).select("GEOID", "STATEFP", "geometry", "in_subset") \
               .withColumn("_bb", bbox("geometry"))
     stats = t.agg(F.percentile_approx(F.col("_bb.x1") - F.col("_bb.x0"), 0.5).alias("w"),
                   F.sum(vertex_count("geometry")).alias("v")).first()
@@ -224,23 +244,24 @@ def build_index(tracts: DataFrame, with_outline: bool = False, cell_size: float
     width = stats["w"] or s
     duplication = (1.0 + width / s) * 1.5
     estimate = vertices * BYTES_PER_INDEXED_EDGE * duplication
-    t = t.select("GEOID", "STATEFP", "geometry",
+    t = t.select("GEOID", "STATEFP", "geometry", "in_subset",
                  F.col("_bb.x0").alias("bx0"), F.col("_bb.y0").alias("by0"),
                  F.col("_bb.x1").alias("bx1"), F.col("_bb.y1").alias("by1"))
-    e = tract_edges(t, keep=("bx0", "by0", "bx1", "by1"))
+    e = tract_edges(t, keep=("in_subset", "bx0", "by0", "bx1", "by1"))
     if with_outline:
         e = flag_outline_edges(e)
     else:
-        e = e.withColumn("oa", F.lit(False)).withColumn("os", F.lit(False))
+        e = e.withColumn("oa", F.lit(False)).withColumn("os", F.lit(False)).withColumn("oc", F.lit(False))
     lit_s = F.lit(s)
     e = e.withColumn("cy", F.explode(F.sequence(F.floor(F.least("y1", "y2") / lit_s),
                                                 F.floor(F.greatest("y1", "y2") / lit_s))))
     e = e.withColumn("cx", F.explode(F.sequence(F.floor(F.col("bx0") / lit_s),
                                                 F.floor(F.greatest("x1", "x2") / lit_s))))
-    per_tract = e.repartition("cx", "cy").groupBy("cx", "cy", "GEOID", "STATEFP", "bx0", "by0", "bx1", "by1") \
-        .agg(F.collect_list(F.struct("x1", "y1", "x2", "y2", "oa", "os")).alias("edges"))
+    per_tract = e.repartition("cx", "cy").groupBy("cx", "cy", "GEOID", "STATEFP", "in_subset",
+                                                  "bx0", "by0", "bx1", "by1") \
+        .agg(F.collect_list(F.struct("x1", "y1", "x2", "y2", "oa", "os", "oc")).alias("edges"))
     cells = per_tract.groupBy("cx", "cy").agg(F.collect_list(F.struct(
-        F.col("GEOID").alias("g"), F.col("STATEFP").alias("s"),
+        F.col("GEOID").alias("g"), F.col("STATEFP").alias("s"), F.col("in_subset").alias("c"),
         F.col("bx0").alias("x0"), F.col("by0").alias("y0"),
         F.col("bx1").alias("x1"), F.col("by1").alias("y1"), "edges")).alias("_tracts"))
     return SpatialIndex(cells=cells, cell_size=s, broadcast=estimate <= broadcast_limit_bytes)

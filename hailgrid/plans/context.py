@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hailgrid.session import checkpoint_dir
 from hailgrid.sources.sinks import input_fingerprint
@@ -67,21 +68,20 @@ class HailContext:
 
     @cached_property
     def coverage_index(self) -> SpatialIndex:
-        """Grid index of all kept tracts with outline flags (overall and per state)."""
-        return _reusable_index(
-            self.spark, self.tables_dir, "coverage", ("tracts", "regions"),
-            lambda: build_index(self.kept.select("GEOID", "STATEFP", "geometry"), with_outline=True))
-
-    @cached_property
-    def combined_coverage_index(self) -> SpatialIndex:
-        """Index of the tracts kept by the combined variant (undefined densities dropped)."""
+        """Grid index of all kept tracts with outline flags: overall, per state, and for the
+        combined variant's tracts (those with a defined density) as the index subset."""
         def build():
             rows = variant_rows(self.t.tracts, self.t.regions, self.t.ownership, None, "combined")
-            keep = rows.select("GEOID").distinct()
-            tracts = self.kept.join(keep, "GEOID", "left_semi").select("GEOID", "STATEFP", "geometry")
+            combined = rows.select("GEOID").distinct().withColumn("_combined", F.lit(True))
+            tracts = self.kept.join(combined, "GEOID", "left").select(
+                "GEOID", "STATEFP", "geometry", F.coalesce("_combined", F.lit(False)).alias("in_subset"))
             return build_index(tracts, with_outline=True)
-        return _reusable_index(self.spark, self.tables_dir, "combined-coverage",
-                               ("tracts", "regions", "ownership"), build)
+        return _reusable_index(self.spark, self.tables_dir, "coverage", ("tracts", "regions", "ownership"), build)
+
+    @cached_property
+    def combined_coverage_index(self) -> SpatialIndex:
+        """The coverage index; its subset is the combined variant's tracts (see ``covered_subset``)."""
+        return self.coverage_index
 
     def first_reports(self, day=None) -> DataFrame:
         """Located first-delivery report rows (one day, or every dated day)."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailgrid.operators.spatial import covered_all, covering_states
+from hailgrid.operators.spatial import covered_subset, covering_states
 from hailgrid.plans.context import DEFAULT_DAY, HailContext
 from hailgrid.plans.sql_fragments import check_sql, combined_coverage_ctes
 from hailgrid.sources.tables import REPORT_COLUMNS
@@ -23,7 +23,7 @@ def covered_reports_combined(spark: SparkSession, tables_dir: str, day: str = DE
     """The day's reports inside the coverage of the combined variant's tracts, with their SRID."""
     ctx = HailContext(spark, tables_dir)
     c = ctx.combined_coverage_index.classify_rows(ctx.first_reports(day))
-    return c.where(covered_all()).select(*COVERED_COLUMNS, F.lit(4269).alias("srid"))
+    return c.where(covered_subset()).select(*COVERED_COLUMNS, F.lit(4269).alias("srid"))
 
 
 def covered_reports_per_state(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hailgrid.operators.scoring import rank_positive, score_day
-from hailgrid.operators.spatial import build_index, covered_all, covering_states
+from hailgrid.operators.spatial import build_index, covered_all, covered_subset, covering_states
 from hailgrid.operators.tracts import kept_tracts
 from hailgrid.sources.reports import first_delivery_reports
 from hailgrid.sources.tables import HAIL_REPORTS, INCOME, OWNERSHIP, REGIONS, REPORT_FILES, TRACTS
@@ -134,6 +134,18 @@ def test_coverage_without_dropped_tracts(golden):
     assert all_cov == [1, 2, 3, 4, 7, 8, 11]
 
 
+def test_subset_coverage_matches_coverage_of_the_subset_alone(golden):
+    g = golden
+    kept = kept_tracts(g["tracts"], g["regions"]) \
+        .withColumn("in_subset", F.col("NAME") != "E").select("GEOID", "STATEFP", "geometry", "in_subset")
+    index = build_index(kept, with_outline=True)
+    c = index.classify(g["reports"].where(F.col("Lat").isNotNull()))
+    subset = sorted(int(r["Location"].split()[1]) for r in c.where(covered_subset()).collect())
+    everything = sorted(int(r["Location"].split()[1]) for r in c.where(covered_all()).collect())
+    assert subset == [1, 2, 3, 4, 7, 8, 9, 11]
+    assert everything == [1, 2, 3, 4, 7, 8, 9, 10, 11]
+
+
 @pytest.mark.parametrize("cell_size", [0.0625, 0.5, 4.0])
 def test_results_do_not_depend_on_cell_size(golden, cell_size):
     g = golden
