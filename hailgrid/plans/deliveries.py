@@ -12,7 +12,7 @@ from hailgrid.plans.context import HailContext
 from hailgrid.plans.sql_fragments import check_sql
 from hailgrid.session import checkpoint_dir, work_dir
 from hailgrid.sources.reports import dated_files, deliveries_by_day, scan_report_rows
-from hailgrid.sources.sinks import path_exists, read_parquet, write_partitions
+from hailgrid.sources.sinks import new_version, path_exists, read_parquet, write_partitions
 from hailgrid.sources.tables import REPORT_COLUMNS
 
 QUARANTINE_REASONS = ("no_file_date", "missing_coordinate", "coordinate_out_of_range",
@@ -63,16 +63,17 @@ def quarantine_bad_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_quarantine(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[str, str]:
-    """Write clean rows and quarantined rows (with reasons) to two tables under ``out_dir``.
+    """Write clean rows and quarantined rows (with reasons) to two tables in a new version of ``out_dir``.
 
     Only clean rows feed downstream scoring tables.  Both tables are
-    partitioned by ``feed`` and replaced as a whole on re-run.
+    partitioned by ``feed``.
     """
     t = HailContext(spark, tables_dir).t
     v = validated_report_rows(t.report_files, t.hail_reports)
-    clean, bad = os.path.join(out_dir, "clean_reports"), os.path.join(out_dir, "quarantine")
-    v.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").partitionBy("feed").parquet(clean)
-    v.where(F.size("reasons") > 0).write.mode("overwrite").partitionBy("feed").parquet(bad)
+    version = new_version(out_dir)
+    clean, bad = os.path.join(version, "clean_reports"), os.path.join(version, "quarantine")
+    v.where(F.size("reasons") == 0).drop("reasons").write.mode("errorifexists").partitionBy("feed").parquet(clean)
+    v.where(F.size("reasons") > 0).write.mode("errorifexists").partitionBy("feed").parquet(bad)
     return clean, bad
 
 

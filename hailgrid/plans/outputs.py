@@ -2,7 +2,10 @@
 
 Parquet is the working format (partitioned by state or report day); GeoJSON
 feature collections are written next to it for exchange with map tools.
-Every writer replaces only what it recomputes, so re-runs are idempotent.
+Each run of a saving job writes a new version folder (``run=<time>-<id>``)
+below the output's folder and readers take the newest complete version, so
+no run deletes earlier outputs.  The per-day score tables are the
+exception: they replace exactly the days a run recomputes.
 """
 
 from __future__ import annotations
@@ -23,14 +26,17 @@ from hailgrid.session import work_dir
 from hailgrid.sources.geojson import (
     point_geometry, polygon_geometry, read_feature_collections, write_feature_collections,
 )
-from hailgrid.sources.sinks import is_complete, path_exists, read_parquet, write_partitions, write_table
+from hailgrid.sources.sinks import (
+    latest_complete_version, new_version, read_parquet, write_partitions, write_table,
+)
 
 COMBINED = "combined"
 PER_STATE = "per_state"
 
 
 def day_dir(out_dir: str, variant: str, day: str) -> str:
-    return os.path.join(out_dir, variant, f"report_day={day}")
+    """Folder holding the versions of one variant's outputs for one day."""
+    return os.path.join(out_dir, variant, f"day={day}")
 
 
 def run_per_state(spark: SparkSession, tables_dir: str, out_dir: str, day: str = DEFAULT_DAY) -> dict:
@@ -42,12 +48,12 @@ def run_per_state(spark: SparkSession, tables_dir: str, out_dir: str, day: str =
     """
     ctx = HailContext(spark, tables_dir)
     t = ctx.t
-    base = day_dir(out_dir, PER_STATE, day)
+    base = new_version(day_dir(out_dir, PER_STATE, day))
     scored = score_day(ctx.index, t.tracts, t.regions, t.ownership, t.income, ctx.first_reports(day),
                        "per_state", keep_geometry=True)
     paths = {k: os.path.join(base, k) for k in ("scored_tracts", "covered_reports", "missing_profile",
                                                  "scored_tracts_geojson", "covered_reports_geojson")}
-    scored.write.mode("overwrite").partitionBy("STATEFP").parquet(paths["scored_tracts"])
+    scored.write.mode("errorifexists").partitionBy("STATEFP").parquet(paths["scored_tracts"])
     saved = read_parquet(spark, paths["scored_tracts"])
     states = t.regions.select(F.col("statefp"))
     write_feature_collections(saved, paths["scored_tracts_geojson"], polygon_geometry(),
@@ -55,12 +61,12 @@ def run_per_state(spark: SparkSession, tables_dir: str, out_dir: str, day: str =
                               partition_col="STATEFP",
                               partition_values=states.withColumnRenamed("statefp", "STATEFP"))
     covered = covered_reports_per_state(spark, tables_dir, day)
-    covered.write.mode("overwrite").partitionBy("statefp").parquet(paths["covered_reports"])
+    covered.write.mode("errorifexists").partitionBy("statefp").parquet(paths["covered_reports"])
     write_feature_collections(read_parquet(spark, paths["covered_reports"]), paths["covered_reports_geojson"],
                               point_geometry(), COVERED_COLUMNS, "covered_reports",
                               partition_col="statefp", partition_values=states)
     missing_value_profile(saved.drop("geometry"), "STATEFP", PER_STATE_COLUMNS) \
-        .write.mode("overwrite").parquet(paths["missing_profile"])
+        .write.mode("errorifexists").parquet(paths["missing_profile"])
     return paths
 
 
@@ -68,16 +74,16 @@ def run_combined(spark: SparkSession, tables_dir: str, out_dir: str, day: str =
     """Combined scoring for one day, saved for all states together (Parquet and GeoJSON)."""
     ctx = HailContext(spark, tables_dir)
     t = ctx.t
-    base = day_dir(out_dir, COMBINED, day)
+    base = new_version(day_dir(out_dir, COMBINED, day))
     paths = {k: os.path.join(base, k) for k in ("scored_tracts", "covered_reports",
                                                  "scored_tracts_geojson", "covered_reports_geojson")}
     scored = score_day(ctx.index, t.tracts, t.regions, t.ownership, None, ctx.first_reports(day),
                        "combined", keep_geometry=True)
-    scored.write.mode("overwrite").parquet(paths["scored_tracts"])
+    scored.write.mode("errorifexists").parquet(paths["scored_tracts"])
     saved = read_parquet(spark, paths["scored_tracts"])
     write_feature_collections(saved, paths["scored_tracts_geojson"], polygon_geometry(),
                               SCORE_COLUMNS, "gdf_all_with_hail_risk")
-    covered_reports_combined(spark, tables_dir, day).write.mode("overwrite").parquet(paths["covered_reports"])
+    covered_reports_combined(spark, tables_dir, day).write.mode("errorifexists").parquet(paths["covered_reports"])
     write_feature_collections(read_parquet(spark, paths["covered_reports"]), paths["covered_reports_geojson"],
                               point_geometry(), COVERED_COLUMNS, "hail_points")
     return paths
@@ -92,11 +98,12 @@ def load_or_compute_scores(spark: SparkSession, tables_dir: str, out_dir: str |
     written before the tracts are returned.
     """
     target = out_dir or work_dir(spark, "scores")
-    base = day_dir(target, COMBINED, day)
-    tracts_path = os.path.join(base, "scored_tracts")
-    reports_path = os.path.join(base, "covered_reports")
-    if refresh or not (is_complete(spark, tracts_path) and is_complete(spark, reports_path)):
-        run_combined(spark, tables_dir, target, day)
+    saved = None if refresh else latest_complete_version(
+        spark, day_dir(target, COMBINED, day), ("scored_tracts", "covered_reports"))
+    if saved is None:
+        tracts_path = run_combined(spark, tables_dir, target, day)["scored_tracts"]
+    else:
+        tracts_path = os.path.join(saved, "scored_tracts")
     return read_parquet(spark, tracts_path).select(*SCORE_COLUMNS)
 
 
@@ -112,11 +119,10 @@ def reload_scored_with_income(spark: SparkSession, tables_dir: str, out_dir: str
     if out_dir is None:
         out_dir = work_dir(spark, "per-state")
         run_per_state(spark, tables_dir, out_dir, day)
-    base = day_dir(out_dir, PER_STATE, day)
-    tracts_path = os.path.join(base, "scored_tracts")
-    if not path_exists(spark, tracts_path):
+    version = latest_complete_version(spark, day_dir(out_dir, PER_STATE, day), ("scored_tracts",))
+    if version is None:
         raise FileNotFoundError(f"no saved per-state outputs for {day} under {out_dir}")
-    saved = read_parquet(spark, tracts_path)
+    saved = read_parquet(spark, os.path.join(version, "scored_tracts"))
     if states is not None:
         saved = saved.where(F.col("STATEFP").isin(list(states)))
     income = ctx.t.income.select(F.col("tract_geoid").alias("_key"), "per_capita_income", "median_income",
@@ -128,7 +134,10 @@ def reload_scored_with_income(spark: SparkSession, tables_dir: str, out_dir: str
 
 def reload_covered_reports(spark: SparkSession, out_dir: str, day: str = DEFAULT_DAY, states=None) -> DataFrame:
     """The saved per-state covered reports of the same day, unioned."""
-    df = read_parquet(spark, os.path.join(day_dir(out_dir, PER_STATE, day), "covered_reports"))
+    version = latest_complete_version(spark, day_dir(out_dir, PER_STATE, day), ("covered_reports",))
+    if version is None:
+        raise FileNotFoundError(f"no saved per-state reports for {day} under {out_dir}")
+    df = read_parquet(spark, os.path.join(version, "covered_reports"))
     return df if states is None else df.where(F.col("statefp").isin(list(states)))
 
 
@@ -140,9 +149,10 @@ def read_scored_feature_collections(spark: SparkSession, tables_dir: str, out_di
     as a map, the geometry type and the decoded geometry.
     """
     target = out_dir or work_dir(spark, "feature-collections")
-    base = day_dir(target, COMBINED, day)
-    if not path_exists(spark, os.path.join(base, "scored_tracts_geojson")):
-        run_combined(spark, tables_dir, target, day)
+    base = latest_complete_version(spark, day_dir(target, COMBINED, day),
+                                   ("scored_tracts_geojson", "covered_reports_geojson"))
+    if base is None:
+        base = os.path.dirname(run_combined(spark, tables_dir, target, day)["scored_tracts"])
     tracts = read_feature_collections(spark, os.path.join(base, "scored_tracts_geojson"))
     reports = read_feature_collections(spark, os.path.join(base, "covered_reports_geojson"))
     return tracts.unionByName(reports)
@@ -154,9 +164,9 @@ def write_centroid_layers(spark: SparkSession, tables_dir: str, out_dir: str | N
     States without tracts get an empty collection.  Returns the centroid rows.
     """
     ctx = HailContext(spark, tables_dir)
-    target = out_dir or work_dir(spark, "centroids")
+    target = new_version(out_dir or work_dir(spark, "centroids"))
     rows_path = os.path.join(target, "centroids")
-    tract_centroids(spark, tables_dir).write.mode("overwrite").parquet(rows_path)
+    tract_centroids(spark, tables_dir).write.mode("errorifexists").parquet(rows_path)
     saved = read_parquet(spark, rows_path)
     states = ctx.t.regions.select(F.col("statefp").alias("STATEFP"))
     write_feature_collections(saved, os.path.join(target, "centroids_geojson"),
@@ -168,7 +178,7 @@ def write_centroid_layers(spark: SparkSession, tables_dir: str, out_dir: str | N
 def write_tract_dimension(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
     """Save the enriched tract dimension clustered by GEOID (range-partitioned and sorted)."""
     from hailgrid.plans.scores import enrich_tracts
-    path = os.path.join(out_dir, "tract_dimension")
+    path = new_version(os.path.join(out_dir, "tract_dimension"))
     write_table(enrich_tracts(spark, tables_dir), path, sort_cols=("GEOID",))
     return path
 

@@ -51,7 +51,7 @@ def write_feature_collections(df: DataFrame, path: str, geometry: Column, proper
                               name: str, srid: int = 4269, partition_col: str | None = None,
                               partition_values: DataFrame | None = None,
                               max_features: int = DEFAULT_MAX_FEATURES) -> None:
-    """Write ``df`` as GeoJSON feature collections under ``path`` (overwriting it).
+    """Write ``df`` as GeoJSON feature collections under ``path`` (a new folder).
 
     ``partition_col`` splits the output into one folder per value;
     ``partition_values`` (one column of that name) lists values that must
@@ -82,7 +82,7 @@ def write_feature_collections(df: DataFrame, path: str, geometry: Column, proper
               '{"name":"' + CRS_NAMES.get(srid, f"urn:ogc:def:crs:EPSG::{srid}") + '"}},"features":[')
     doc = F.concat(F.lit(header), F.array_join("fs", ","), F.lit("]}"))
     out = grouped.select(*keys, doc.alias("value"))
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode("errorifexists")
     if keys:
         writer = writer.partitionBy(*keys)
     writer.text(path)

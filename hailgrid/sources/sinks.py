@@ -61,11 +61,11 @@ def write_partitions(df: DataFrame, path: str, partition_cols, fmt: str = "parqu
 
 
 def write_table(df: DataFrame, path: str, partition_cols=(), sort_cols=()) -> None:
-    """Overwrite a whole table, optionally partitioned and clustered by ``sort_cols``."""
+    """Write a new table at ``path`` (which must not exist), optionally partitioned and clustered."""
     w = df
     if sort_cols:
         w = w.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
-    writer = w.write.mode("overwrite")
+    writer = w.write.mode("errorifexists")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(path)
@@ -95,3 +95,32 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     if "report_day" in df.columns and dict(df.dtypes)["report_day"] == "string":
         df = df.withColumn("report_day", df["report_day"].cast("date"))
     return df
+
+
+VERSION_PREFIX = "run="
+
+
+def new_version(base: str) -> str:
+    """A fresh version folder below ``base`` (``run=<UTC time>-<random>``; names sort by time).
+
+    Saved outputs are written into new versions and never over older ones,
+    so no run ever deletes what an earlier run (or anyone else) wrote.
+    """
+    import datetime as dt
+    import uuid
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return os.path.join(base, f"{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}")
+
+
+def latest_complete_version(spark: SparkSession, base: str, required) -> str | None:
+    """Newest version below ``base`` whose ``required`` outputs all carry a success marker."""
+    fs, hpath = _fs_path(spark, base)
+    if not fs.exists(hpath):
+        return None
+    names = sorted((st.getPath().getName() for st in fs.listStatus(hpath)
+                    if st.isDirectory() and st.getPath().getName().startswith(VERSION_PREFIX)), reverse=True)
+    for name in names:
+        folder = os.path.join(base, name)
+        if all(is_complete(spark, os.path.join(folder, r)) for r in required):
+            return folder
+    return None

@@ -77,13 +77,16 @@ def test_load_or_compute_reuses_only_complete_outputs(spark, data_root):
     first = outputs.load_or_compute_scores(spark, path, out)
     n = first.count()
     base = outputs.day_dir(out, outputs.COMBINED, "2026-06-14")
-    marker = os.path.join(base, "scored_tracts", "_SUCCESS")
-    stamp = os.path.getmtime(marker)
+    assert len(os.listdir(base)) == 1
     assert outputs.load_or_compute_scores(spark, path, out).count() == n
-    assert os.path.getmtime(marker) == stamp
-    os.remove(os.path.join(base, "covered_reports", "_SUCCESS"))
+    assert len(os.listdir(base)) == 1
+    # A partial save (covered reports without their success marker) is not reused.
+    (version,) = os.listdir(base)
+    os.remove(os.path.join(base, version, "covered_reports", "_SUCCESS"))
     assert outputs.load_or_compute_scores(spark, path, out).count() == n
-    assert os.path.exists(os.path.join(base, "covered_reports", "_SUCCESS"))
+    assert len(os.listdir(base)) == 2
+    assert outputs.load_or_compute_scores(spark, path, out, refresh=True).count() == n
+    assert len(os.listdir(base)) == 3
 
 
 def test_reload_keeps_saved_scores_and_takes_current_income(spark, data_root):
@@ -91,7 +94,9 @@ def test_reload_keeps_saved_scores_and_takes_current_income(spark, data_root):
     out = tempfile.mkdtemp(prefix="hailgrid-per-state-")
     outputs.run_per_state(spark, path, out)
     reloaded = outputs.reload_scored_with_income(spark, path, out, states=["20", "29"])
-    saved = spark.read.parquet(os.path.join(outputs.day_dir(out, outputs.PER_STATE, "2026-06-14"), "scored_tracts"))
+    base = outputs.day_dir(out, outputs.PER_STATE, "2026-06-14")
+    (version,) = os.listdir(base)
+    saved = spark.read.parquet(os.path.join(base, version, "scored_tracts"))
     saved = saved.where(F.col("STATEFP").cast("string").isin("20", "29")).toPandas()
     matches = read_table(spark, path, "income").groupBy("tract_geoid").count().toPandas() \
         .set_index("tract_geoid")["count"].to_dict()
