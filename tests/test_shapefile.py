@@ -18,6 +18,7 @@ def _row(geoid, name, aland):
 
 def test_two_sets_decode_into_tract_rows(spark):
     folder = tempfile.mkdtemp(prefix="hailgrid-boundaries-")
+    # Tract codes and names are made up for the test; one name is non-ASCII on purpose.
     square = [[0, 0], [0, 4], [4, 4], [4, 0], [0, 0]]
     hole = [[1, 1], [3, 1], [3, 3], [1, 3], [1, 1]]
     rows = [_row("20001000100", "Tract 1", 3_000_000), _row("20001000200", "Zürich Süd", 5),
