@@ -19,6 +19,10 @@ from hailgrid.sources.tables import Tables
 # The report day the single-day jobs use when none is given.
 DEFAULT_DAY = "2026-06-14"
 
+# Session setting naming a snapshot archive (see plans.deliveries.ingest_snapshots) to read
+# first-delivery report rows from, instead of joining all report rows with the delivery manifest.
+ARCHIVE_SETTING = "hailgrid.reports.archive"
+
 # Built indexes of this process, keyed by application, folder, kind and input fingerprint.
 _INDEXES: dict = {}
 
@@ -46,10 +50,11 @@ def _reusable_index(spark: SparkSession, tables_dir: str, kind: str, inputs, bui
 class HailContext:
     """Inputs read from one folder of Parquet tables, with lazily built indexes."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, archive_dir: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.t = Tables(spark, tables_dir)
+        self.archive_dir = archive_dir or spark.conf.get(ARCHIVE_SETTING, None) or None
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -84,5 +89,17 @@ class HailContext:
         return self.coverage_index
 
     def first_reports(self, day=None) -> DataFrame:
-        """Located first-delivery report rows (one day, or every dated day)."""
+        """Located first-delivery report rows (one day, or every dated day).
+
+        With a snapshot archive configured the rows come from it: it holds
+        exactly the first deliveries, partitioned by report day, so a
+        one-day job reads one day's partition only.
+        """
+        if self.archive_dir:
+            from pyspark.sql import functions as F
+            from hailgrid.plans.deliveries import read_archive
+            rows = read_archive(self.spark, self.archive_dir)
+            if day is not None:
+                rows = rows.where(F.col("report_day") == F.lit(day).cast("date"))
+            return rows.where(F.col("Lat").isNotNull() & F.col("Lon").isNotNull())
         return first_delivery_reports(self.t.report_files, self.t.hail_reports, day)

@@ -107,3 +107,23 @@ def test_reload_keeps_saved_scores_and_takes_current_income(spark, data_root):
     by_key = saved.drop_duplicates("GEOID").set_index("GEOID")["hail_risk_score"].to_dict()
     assert all((by_key[g] == v) or (by_key[g] != by_key[g] and v != v)
                for g, v in zip(got["GEOID"], got["hail_risk_score"]))
+
+
+def test_jobs_read_first_deliveries_from_a_configured_archive(spark, data_root):
+    from hailgrid.plans import scores, season
+    from hailgrid.plans.context import ARCHIVE_SETTING
+    from tests.conftest import assert_same_rows
+    path = tables_dir(data_root, "sf0.001")
+    archive = tempfile.mkdtemp(prefix="hailgrid-archive-jobs-")
+    ingest_snapshots(read_table(spark, path, "report_files"), read_table(spark, path, "hail_reports"), archive)
+    plain_rank = scores.rank_risky_tracts(spark, path).toPandas()
+    plain_counts = season.daily_tract_report_counts(spark, path).toPandas()
+    spark.conf.set(ARCHIVE_SETTING, archive)
+    try:
+        from_archive = scores.rank_risky_tracts(spark, path)
+        plan = from_archive._jdf.queryExecution().executedPlan().toString()
+        assert "report_day" in plan and "PartitionFilters" in plan
+        assert_same_rows(from_archive.toPandas(), plain_rank, ordered=True)
+        assert_same_rows(season.daily_tract_report_counts(spark, path).toPandas(), plain_counts)
+    finally:
+        spark.conf.unset(ARCHIVE_SETTING)
