@@ -114,3 +114,36 @@ def test_grid_join_matches_exact_brute_force(spark, seed):
         for p in pts:
             assert got[p] == _exact(tracts, p), p
             assert rows[p][0] == got[p][0], p
+
+
+def test_shuffle_paths_give_the_same_answers(spark):
+    """The paths used when the index or the classified positions are too big to broadcast."""
+    rng = random.Random(11)
+    tracts = _tracts(rng)
+    pts = _points(rng, 200)
+    tdf = spark.createDataFrame(tracts, "GEOID string, STATEFP string, geometry array<array<array<array<double>>>>")
+    pdf = spark.createDataFrame(pts, "Lon double, Lat double").repartition(5)
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    previous = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    try:
+        index = build_index(tdf, with_outline=True, broadcast_limit_bytes=0)
+        assert not index.broadcast
+        classified = index.classify(pdf)
+        plan = classified._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan
+        got = {(r["Lon"], r["Lat"]): (r["g"], r["cov"])
+               for r in classified.select("Lon", "Lat", F.col("_loc.g").alias("g"),
+                                          covered_all().alias("cov")).collect()}
+        rows = {(r["Lon"], r["Lat"]): r["_loc"]["g"]
+                for r in index.classify_rows(pdf, broadcast_limit_rows=0).collect()}
+        for p in pts:
+            assert got[p] == _exact(tracts, p), p
+            assert rows[p] == got[p][0], p
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
