@@ -81,11 +81,13 @@ def hail_risk_score(count, density) -> Column:
 
 
 def nan_to_null(c) -> Column:
+    """Not-a-number becomes null."""
     x = _col(c)
     return F.when(F.isnan(x), F.lit(None).cast("double")).otherwise(x)
 
 
 def is_finite(c) -> Column:
+    """True for a non-null value that is neither infinite nor not-a-number."""
     x = _col(c)
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(POS_INF))
 

@@ -154,6 +154,7 @@ def bbox(geometry="geometry") -> Column:
 
 
 def vertex_count(geometry="geometry") -> Column:
+    """Number of vertices of a polygon (0 for null geometry)."""
     g = F.col(geometry) if isinstance(geometry, str) else geometry
     return F.coalesce(F.size(vertices(g)), F.lit(0))
 

@@ -31,6 +31,7 @@ def polygon_geometry(col: str = "geometry") -> Column:
 
 
 def point_geometry(lon: str = "Lon", lat: str = "Lat") -> Column:
+    """A GeoJSON Point from longitude and latitude columns."""
     return F.struct(F.lit("Point").alias("type"),
                     F.array(F.col(lon).cast("double"), F.col(lat).cast("double")).alias("coordinates"))
 

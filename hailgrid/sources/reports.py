@@ -56,6 +56,7 @@ def first_delivery_files(report_files: DataFrame, day=None) -> DataFrame:
 
 
 def latest_delivery_files(report_files: DataFrame) -> DataFrame:
+    """``file_id, feed, report_day`` of the latest delivery of each feed and day."""
     d = deliveries_by_day(report_files)
     return d.select(F.col("latest_file_id").alias("file_id"), "feed", "report_day")
 
@@ -100,6 +101,7 @@ def first_delivery_reports(report_files: DataFrame, hail_reports: DataFrame, day
 
 def latest_delivery_reports(report_files: DataFrame, hail_reports: DataFrame,
                             located: bool = True) -> DataFrame:
+    """Rows of the latest delivery of each feed and dated day (same columns as the first-delivery rows)."""
     winners = latest_delivery_files(report_files)
     rows = hail_reports
     if located:
