@@ -19,6 +19,8 @@ from __future__ import annotations
 import json
 import math
 import os
+import re
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -31,8 +33,12 @@ from pyspark.sql import functions as F
 # The split pattern of byte-level BPE vocabularies.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The same split for texts of Latin letters, ASCII digits and ASCII marks only, for which the standard library is faster.
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+LATIN_PIECES = rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LATIN}]+| ?[0-9]+| ?[^\s0-9{LATIN}]+|\s+(?!\S)|\s+"
+
 # A worker forgets its encoded pieces when it holds this many; they are then encoded anew.
-PIECES_KEPT = 300_000
+PIECES_KEPT = 600_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -123,6 +129,7 @@ class PieceEncoder(dict):
         starts: list[list[tuple[int, int]]] = [[] for _ in text]
         for last, (size, token) in self.matcher.iter(text):
             starts[last + 1 - size].append((last + 1, token))
+        pairs = self.pairs
         given_up = bytearray(len(text) + 1)
         tokens, trail, at = [], [], 0
         options = len(starts[0]) if text else 0
@@ -130,7 +137,7 @@ class PieceEncoder(dict):
             while options:
                 options -= 1
                 end, token = starts[at][options]
-                if not given_up[end] and (not tokens or self._fits(tokens[-1], token)):
+                if not given_up[end] and (not tokens or pairs.get((tokens[-1], token)) or self._fits(tokens[-1], token)):
                     tokens.append(token)
                     trail.append((at, options))
                     at = end
@@ -145,7 +152,7 @@ class PieceEncoder(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= PIECES_KEPT:
             self.clear()
-        ids = np.array(self.encode(piece), np.int32).tobytes()
+        ids = array("i", self.encode(piece)).tobytes()
         if len(piece) <= 64:
             self[piece] = ids
         return ids
@@ -157,11 +164,15 @@ class Encoder:
     def __init__(self, definition: str):
         vocabulary = Vocabulary(definition)
         self.pieces = PieceEncoder(vocabulary)
-        self.split = regex.compile(PIECES).findall
+        self.any_split, self.latin_split = regex.compile(PIECES).findall, re.compile(LATIN_PIECES).findall
+        self.other = re.compile(rf"[^\t-\r -~{LATIN}]").search
         self.special = {t: np.array([i], np.int32).tobytes() for t, i in vocabulary.special.items()}
         longest_first = sorted(self.special, key=len, reverse=True)
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")").split
 
+    def split(self, text: str) -> list[str]:
+        return self.any_split(text) if self.other(text) else self.latin_split(text)
+
     def __call__(self, text: str) -> bytes:
         ids = self.pieces.__getitem__
         if not any(s in text for s in self.special):
