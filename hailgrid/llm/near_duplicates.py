@@ -9,8 +9,8 @@ many texts gives as many pairs.  Of every pair, MinHash values are compared a fe
 a time; it is dropped as soon as the probability that the similarity reaches the
 threshold, given the matches so far, falls below a tolerance.  The texts of the
 others are compared exactly.  What a band's texts have linked in the end is one
-class; a text that none of the pivots reached is then compared with all texts of its
-bands that are outside its class.
+class; a text that none of the pivots reached then meets another text of the class in
+each of its bands, and at last all texts of its bands that are still outside its class.
 """
 
 from __future__ import annotations
@@ -168,25 +168,32 @@ def link_texts(texts: DataFrame, threshold: float = THRESHOLD) -> tuple[DataFram
     shared = spark.read.parquet(f"{folder}/bands")
     ends = F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("key").alias("b")),
                              F.struct(F.col("key").alias("a"), F.col("high").alias("b")))).alias("pair")
-    pairs = shared.select(ends).select("pair.*").where("a < b").distinct()
+    shared.select(ends).select("pair.*").where("a < b").distinct().write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
     verified(pairs, different, texts, threshold).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     found = classes_of(links, f"{folder}/classes")
 
-    placed = shared.join(found, "key", "left").withColumn("class", F.coalesce("class", "key"))
-    main = placed.where("key = low").select("band", F.col("class").alias("main"))
-    apart = placed.join(main, "band").where("class <> main").select("band", F.col("key").alias("k"), F.col("class").alias("c"))
-    rest = apart.join(placed, "band").where("c <> class") \
-        .select(F.least("k", "key").alias("a"), F.greatest("k", "key").alias("b")).distinct() \
-        .join(pairs, ["a", "b"], "left_anti")
-    rest.write.parquet(f"{folder}/rest")
-    rest = spark.read.parquet(f"{folder}/rest")
-    if not rest.isEmpty():
-        verified(rest, different, texts, threshold).write.parquet(f"{folder}/more-links")
-        more = spark.read.parquet(f"{folder}/more-links")
+    # Texts outside the class of their band's first pivot meet one more text of that class in each band, another one
+    # in every band, and then whatever is still outside their own class.
+    for turn, every in enumerate((False, True)):
+        placed = shared.join(found, "key", "left").select("band", "key", "low", F.coalesce("class", "key").alias("class"))
+        main = placed.where("key = low").select("band", F.col("class").alias("main"))
+        placed = placed.join(main, "band")
+        apart = placed.where("class <> main").select("band", F.col("key").alias("k"), F.col("class").alias("c"))
+        others = placed if every else placed.where("class = main").groupBy("band").agg(
+            F.min(F.struct(F.xxhash64("key", "band"), "key", "class")).alias("p")).select("band", "p.key", "p.class")
+        apart.join(others, "band").where("c <> class").select(F.least("k", "key").alias("a"), F.greatest("k", "key").alias("b")) \
+            .distinct().join(pairs, ["a", "b"], "left_anti").write.parquet(f"{folder}/rest-{turn}")
+        rest = spark.read.parquet(f"{folder}/rest-{turn}")
+        if rest.isEmpty():
+            continue
+        verified(rest, different, texts, threshold).write.parquet(f"{folder}/links-{turn}")
+        more = spark.read.parquet(f"{folder}/links-{turn}")
         if not more.isEmpty():
             links = links.unionByName(more)
-            found = classes_of(links, f"{folder}/all-classes")
+            found = classes_of(links, f"{folder}/classes-{turn}")
+        pairs = pairs.unionByName(rest)
     members = sketches.select("key", "same").join(first.withColumnRenamed("key", "first"), "same")
     return members.join(found.withColumnRenamed("key", "first"), "first", "left") \
         .select("key", "first", F.coalesce("class", "first").alias("class")).distinct(), links
