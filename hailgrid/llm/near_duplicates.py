@@ -9,8 +9,8 @@ many texts gives as many pairs.  Of every pair, MinHash values are compared a fe
 a time; it is dropped as soon as the probability that the similarity reaches the
 threshold, given the matches so far, falls below a tolerance.  The texts of the
 others are compared exactly.  What a band's texts have linked in the end is one
-class; a text that none of the pivots reached then meets another text of the class in
-each of its bands, and at last all texts of its bands that are still outside its class.
+class; a text that none of the pivots reached then meets, in each of its bands, a text
+of every other class there, twice over and with other texts each time.
 """
 
 from __future__ import annotations
@@ -174,15 +174,14 @@ def link_texts(texts: DataFrame, threshold: float = THRESHOLD) -> tuple[DataFram
     links = spark.read.parquet(f"{folder}/links")
     found = classes_of(links, f"{folder}/classes")
 
-    # Texts outside the class of their band's first pivot meet one more text of that class in each band, another one
-    # in every band, and then whatever is still outside their own class.
-    for turn, every in enumerate((False, True)):
+    # Texts outside the class of their band's first pivot meet one text of each other class in the band, another
+    # one in every band, so that a band with very many texts gives no more rows than it has texts and classes.
+    for turn in range(2):
         placed = shared.join(found, "key", "left").select("band", "key", "low", F.coalesce("class", "key").alias("class"))
         main = placed.where("key = low").select("band", F.col("class").alias("main"))
-        placed = placed.join(main, "band")
-        apart = placed.where("class <> main").select("band", F.col("key").alias("k"), F.col("class").alias("c"))
-        others = placed if every else placed.where("class = main").groupBy("band").agg(
-            F.min(F.struct(F.xxhash64("key", "band"), "key", "class")).alias("p")).select("band", "p.key", "p.class")
+        apart = placed.join(main, "band").where("class <> main").select("band", F.col("key").alias("k"), F.col("class").alias("c"))
+        others = placed.groupBy("band", "class").agg(F.min(F.struct(F.xxhash64("key", "band", F.lit(turn)), "key")).alias("p")) \
+            .select("band", "class", "p.key")
         apart.join(others, "band").where("c <> class").select(F.least("k", "key").alias("a"), F.greatest("k", "key").alias("b")) \
             .distinct().join(pairs, ["a", "b"], "left_anti").write.parquet(f"{folder}/rest-{turn}")
         rest = spark.read.parquet(f"{folder}/rest-{turn}")
