@@ -26,6 +26,13 @@ def covered_reports_combined(spark: SparkSession, tables_dir: str, day: str = DE
     return c.where(covered_subset()).select(*COVERED_COLUMNS, F.lit(4269).alias("srid"))
 
 
+def covered_reports_combined_all_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every report day's reports inside the coverage of the combined variant's tracts."""
+    ctx = HailContext(spark, tables_dir)
+    c = ctx.combined_coverage_index.classify_rows(ctx.first_reports())
+    return c.where(covered_subset()).select("report_day", *COVERED_COLUMNS)
+
+
 def covered_reports_per_state(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """For each state, the day's reports inside the coverage of that state's clipped tracts.
 

@@ -27,7 +27,8 @@ from hailgrid.sources.geojson import (
     point_geometry, polygon_geometry, read_feature_collections, write_feature_collections,
 )
 from hailgrid.sources.sinks import (
-    latest_complete_version, new_version, read_parquet, write_partitions, write_table,
+    latest_complete_version, new_version, path_exists, read_parquet, save_table, write_partitions,
+    write_table,
 )
 
 COMBINED = "combined"
@@ -53,7 +54,7 @@ def run_per_state(spark: SparkSession, tables_dir: str, out_dir: str, day: str =
                        "per_state", keep_geometry=True)
     paths = {k: os.path.join(base, k) for k in ("scored_tracts", "covered_reports", "missing_profile",
                                                  "scored_tracts_geojson", "covered_reports_geojson")}
-    scored.write.mode("errorifexists").partitionBy("STATEFP").parquet(paths["scored_tracts"])
+    save_table(scored, paths["scored_tracts"], "STATEFP")
     saved = read_parquet(spark, paths["scored_tracts"])
     states = t.regions.select(F.col("statefp"))
     write_feature_collections(saved, paths["scored_tracts_geojson"], polygon_geometry(),
@@ -61,7 +62,7 @@ def run_per_state(spark: SparkSession, tables_dir: str, out_dir: str, day: str =
                               partition_col="STATEFP",
                               partition_values=states.withColumnRenamed("statefp", "STATEFP"))
     covered = covered_reports_per_state(spark, tables_dir, day)
-    covered.write.mode("errorifexists").partitionBy("statefp").parquet(paths["covered_reports"])
+    save_table(covered, paths["covered_reports"], "statefp")
     write_feature_collections(read_parquet(spark, paths["covered_reports"]), paths["covered_reports_geojson"],
                               point_geometry(), COVERED_COLUMNS, "covered_reports",
                               partition_col="statefp", partition_values=states)
@@ -79,11 +80,11 @@ def run_combined(spark: SparkSession, tables_dir: str, out_dir: str, day: str =
                                                  "scored_tracts_geojson", "covered_reports_geojson")}
     scored = score_day(ctx.index, t.tracts, t.regions, t.ownership, None, ctx.first_reports(day),
                        "combined", keep_geometry=True)
-    scored.write.mode("errorifexists").parquet(paths["scored_tracts"])
+    save_table(scored, paths["scored_tracts"])
     saved = read_parquet(spark, paths["scored_tracts"])
     write_feature_collections(saved, paths["scored_tracts_geojson"], polygon_geometry(),
                               SCORE_COLUMNS, "gdf_all_with_hail_risk")
-    covered_reports_combined(spark, tables_dir, day).write.mode("errorifexists").parquet(paths["covered_reports"])
+    save_table(covered_reports_combined(spark, tables_dir, day), paths["covered_reports"])
     write_feature_collections(read_parquet(spark, paths["covered_reports"]), paths["covered_reports_geojson"],
                               point_geometry(), COVERED_COLUMNS, "hail_points")
     return paths
@@ -125,6 +126,8 @@ def reload_scored_with_income(spark: SparkSession, tables_dir: str, out_dir: str
     saved = read_parquet(spark, os.path.join(version, "scored_tracts"))
     if states is not None:
         saved = saved.where(F.col("STATEFP").isin(list(states)))
+        if saved.isEmpty():
+            raise FileNotFoundError(f"no saved scores of the states {', '.join(states)} for {day} under {out_dir}")
     income = ctx.t.income.select(F.col("tract_geoid").alias("_key"), "per_capita_income", "median_income",
                                  "total_population")
     kept = saved.select("GEOID", "STATEFP", "car_ownership_density", "population_density",
@@ -132,12 +135,23 @@ def reload_scored_with_income(spark: SparkSession, tables_dir: str, out_dir: str
     return kept.join(income, F.col("GEOID") == F.col("_key"), "left").drop("_key")
 
 
-def reload_covered_reports(spark: SparkSession, out_dir: str, day: str = DEFAULT_DAY, states=None) -> DataFrame:
-    """The saved per-state covered reports of the same day, unioned."""
+def reload_covered_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           day: str = DEFAULT_DAY, states=None) -> DataFrame:
+    """The covered reports saved per state for a day, unioned; a state without reports adds no rows.
+
+    When ``out_dir`` is not given the per-state outputs are first produced in a fresh work folder.
+    Asking only for states that were not saved is an error.
+    """
+    if out_dir is None:
+        out_dir = work_dir(spark, "per-state")
+        run_per_state(spark, tables_dir, out_dir, day)
     version = latest_complete_version(spark, day_dir(out_dir, PER_STATE, day), ("covered_reports",))
     if version is None:
         raise FileNotFoundError(f"no saved per-state reports for {day} under {out_dir}")
-    df = read_parquet(spark, os.path.join(version, "covered_reports"))
+    if states is not None and not any(
+            path_exists(spark, os.path.join(version, "covered_reports_geojson", f"statefp={s}")) for s in states):
+        raise FileNotFoundError(f"no saved reports of the states {', '.join(states)} for {day} under {out_dir}")
+    df = read_parquet(spark, os.path.join(version, "covered_reports")).select("statefp", *COVERED_COLUMNS)
     return df if states is None else df.where(F.col("statefp").isin(list(states)))
 
 
@@ -166,7 +180,7 @@ def write_centroid_layers(spark: SparkSession, tables_dir: str, out_dir: str | N
     ctx = HailContext(spark, tables_dir)
     target = new_version(out_dir or work_dir(spark, "centroids"))
     rows_path = os.path.join(target, "centroids")
-    tract_centroids(spark, tables_dir).write.mode("errorifexists").parquet(rows_path)
+    save_table(tract_centroids(spark, tables_dir), rows_path)
     saved = read_parquet(spark, rows_path)
     states = ctx.t.regions.select(F.col("statefp").alias("STATEFP"))
     write_feature_collections(saved, os.path.join(target, "centroids_geojson"),

@@ -20,6 +20,17 @@ from hailgrid.sources.tables import BUCKET_COLUMNS, REPORT_COLUMNS, REPORT_ROW,
 RAW_POSITIONAL = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(REPORT_COLUMNS))])
 
 
+# Quotes inside quoted fields are doubled, and such fields may span lines.
+DELIVERED = {"multiLine": "true", "escape": '"'}
+
+
+def whole_number(column: Column | str, kind: str = "int") -> Column:
+    """A count written as ``120`` or ``120.0``; null if it is neither."""
+    value = F.col(column) if isinstance(column, str) else column
+    number = value.try_cast("double").try_cast(kind)
+    return number.alias(column) if isinstance(column, str) else number
+
+
 def source_file_name() -> Column:
     """Name of the file a row came from, decoded from the URL form Spark reports (spaces as %20)."""
     encoded = F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B")
@@ -33,9 +44,10 @@ def scan_report_csv(spark: SparkSession, paths) -> DataFrame:
     header-only file is a valid empty day and simply contributes no rows;
     :func:`landed_report_files` lists it.
     """
-    df = spark.read.schema(REPORT_ROW).option("header", "true").option("multiLine", "true") \
-        .option("mode", "PERMISSIVE").csv(paths)
-    return df.select(*REPORT_COLUMNS, source_file_name().alias("file_name")) \
+    text = T.StructType([T.StructField(c, T.StringType()) for c in REPORT_COLUMNS])
+    df = spark.read.schema(text).options(**DELIVERED).option("header", "true").csv(paths)
+    return df.select(*[whole_number(f.name) if f.dataType == T.IntegerType() else F.col(f.name).try_cast(f.dataType).alias(f.name)
+                       for f in REPORT_ROW], source_file_name().alias("file_name")) \
         .withColumn("report_day", report_day_from_file_name("file_name"))
 
 
@@ -46,17 +58,52 @@ def scan_raw_report_csv(spark: SparkSession, paths) -> DataFrame:
     lines whose first field is made of digits are kept, which drops the
     title and header lines.
     """
-    df = spark.read.schema(RAW_POSITIONAL).option("header", "false").option("multiLine", "true").csv(paths)
+    df = spark.read.schema(RAW_POSITIONAL).options(**DELIVERED).option("header", "false").csv(paths)
     c = [F.col(f"_c{i}") for i in range(len(REPORT_COLUMNS))]
     rows = df.where(c[0].rlike("^[0-9]+$"))
     typed = rows.select(
-        c[0].alias("Time"), c[1].try_cast("int").alias("Size"), c[2].alias("Location"),
+        c[0].alias("Time"), whole_number(c[1], "int").alias("Size"), c[2].alias("Location"),
         c[3].alias("County"), c[4].alias("State"), c[5].try_cast("double").alias("Lat"),
         c[6].try_cast("double").alias("Lon"), c[7].alias("Comments"),
         source_file_name().alias("file_name"))
     return typed.withColumn("report_day", report_day_from_file_name("file_name"))
 
 
+# A record ends at a line break outside quotes.
+RECORD = r'(?:[^"\n]++|"(?:[^"]++|"")*+"?)++'
+
+
+def parse_report_files(files: DataFrame) -> DataFrame:
+    """Report rows of landed files that are table rows: ``file_id, path, content``.
+
+    The path names feed, landing time and file; the report day comes from the file name.  A file whose first
+    line starts with ``Raw`` has a title above its header.  Values are taken by position, empty ones are null,
+    and unreadable numbers too.  A header-only file has no rows.
+    """
+    text = T.StructType([T.StructField(c, T.StringType()) for c in REPORT_COLUMNS])
+    raw = F.col("content").startswith("Raw ")
+    parts = F.split("path", "/")
+    records = F.filter(F.regexp_extract_all("content", F.lit(RECORD), F.lit(0)), lambda r: ~r.isin("", "\r"))
+    rows = files.select("file_id", parts[1].alias("feed"), parts[2].alias("landed"), parts[3].alias("file_name"),
+                        F.when(raw, "raw").otherwise("filtered").alias("layout"),
+                        F.explode(F.slice(records, F.when(raw, 3).otherwise(2), F.greatest(F.size(records), F.lit(1)))).alias("record"))
+    fields = F.from_csv(F.regexp_replace("record", r"\r$", ""), text.simpleString()[7:-1].replace(":", " "), {"escape": '"', "maxCharsPerColumn": "-1"})
+    own = rows.withColumn("r", fields)
+
+    def typed(field: T.StructField) -> Column:
+        value = F.nullif(F.col(f"r.{field.name}"), F.lit(""))
+        number = whole_number(value) if field.dataType == T.IntegerType() else value.try_cast(field.dataType)
+        return number.alias(field.name)
+
+    return own.select("file_id", "feed", "landed", "file_name", "layout",
+                      report_day_from_file_name("file_name").alias("report_day"), *map(typed, REPORT_ROW))
+
+
+def scan_report_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every report row of the landed daily files in ``report_csv_files``."""
+    return parse_report_files(spark.read.parquet(f"{tables_dir}/report_csv_files.parquet"))
+
+
 def landed_report_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed report file (``file_name``, ``landed_at``, ``length``, ``report_day``), header-only included.
 
@@ -70,7 +117,7 @@ def landed_report_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_text_columns(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    return spark.read.options(**DELIVERED).option("header", "true").csv(path)
 
 
 def scan_ownership(spark: SparkSession, paths_by_state: dict[str, str]) -> DataFrame:
@@ -85,7 +132,7 @@ def scan_ownership(spark: SparkSession, paths_by_state: dict[str, str]) -> DataF
         df = _read_text_columns(spark, path)
         require_columns(df, ["tract_geoid", *BUCKET_COLUMNS], f"ownership input of state {state}")
         frames.append(df.select(pad_code("tract_geoid", 11).alias("tract_geoid"),
-                                *[F.col(b).try_cast("long").alias(b) for b in BUCKET_COLUMNS]))
+                                *[whole_number(b, "long") for b in BUCKET_COLUMNS]))
     return union_regions(frames)
 
 

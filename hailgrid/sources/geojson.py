@@ -69,9 +69,10 @@ def write_feature_collections(df: DataFrame, path: str, geometry: Column, proper
     if keys:
         feats = feats.join(F.broadcast(counts), keys) \
             .withColumn("_shards", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(max_features)))) \
-            .withColumn("_shard", F.pmod(F.xxhash64("f"), F.col("_shards"))).drop("_n", "_shards")
+            .withColumn("_shard", F.pmod(F.xxhash64("f", F.monotonically_increasing_id()), F.col("_shards"))).drop("_n", "_shards")
     else:
-        feats = feats.withColumn("_shard", F.lit(0))
+        shards = 1 + feats.count() // max_features
+        feats = feats.withColumn("_shard", F.pmod(F.xxhash64("f", F.monotonically_increasing_id()), F.lit(shards)))
     grouped = feats.groupBy(*keys, "_shard").agg(F.collect_list("f").alias("fs"))
     if partition_values is not None and keys:
         empty = partition_values.select(partition_col).distinct() \

@@ -73,26 +73,21 @@ def scan_report_rows(report_files: DataFrame, hail_reports: DataFrame) -> DataFr
         .select(*FILE_COLUMNS, "report_day", *REPORT_COLUMNS)
 
 
-# A single day's winning files are few (one per feed); up to this many are pushed into the scan.
-MAX_PUSHED_FILE_IDS = 10_000
-
-
 def first_delivery_reports(report_files: DataFrame, hail_reports: DataFrame, day=None,
                            located: bool = True) -> DataFrame:
     """Rows of the first delivery of each feed and dated day (one day if ``day`` is given).
 
     Columns: ``feed, report_day, file_id`` and the eight report columns.
     With ``located`` only rows with both coordinates are kept.  For one day
-    the winning file ids are also pushed into the report scan as a literal
-    ``IN`` filter, so Parquet row groups of other days are skipped by their
-    statistics instead of being read and joined away.
+    the range of the winning file ids is also pushed into the report scan, so
+    Parquet row groups of other days are skipped by their statistics; the join
+    does the exact match.
     """
     winners = first_delivery_files(report_files, day)
     rows = hail_reports
     if day is not None:
-        ids = [r["file_id"] for r in winners.select("file_id").limit(MAX_PUSHED_FILE_IDS + 1).collect()]
-        if len(ids) <= MAX_PUSHED_FILE_IDS:
-            rows = rows.where(F.col("file_id").isin(ids)) if ids else rows.where(F.lit(False))
+        ids = winners.agg(F.min("file_id").alias("low"), F.max("file_id").alias("high")).first()
+        rows = rows.where(F.lit(False) if ids.low is None else F.col("file_id").between(ids.low, ids.high))
     if located:
         rows = rows.where(F.col("Lat").isNotNull() & F.col("Lon").isNotNull())
     return rows.join(winners, "file_id", "inner") \

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -44,6 +46,35 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, os.path.join(path, "_SUCCESS"))
 
 
+SCHEMA_FILE = "_schema.json"
+
+
+def remember_schema(df: DataFrame, path: str) -> None:
+    """Store the schema of a saved table in its folder, so that it can be read even if it has no rows."""
+    fs, hpath = _fs_path(df.sparkSession, os.path.join(path, SCHEMA_FILE))
+    stream = fs.create(hpath, True)
+    stream.write(bytearray(df.schema.json(), "utf-8"))
+    stream.close()
+
+
+def saved_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    """The schema stored by :func:`remember_schema`, or None."""
+    if not path_exists(spark, os.path.join(path, SCHEMA_FILE)):
+        return None
+    fs, hpath = _fs_path(spark, os.path.join(path, SCHEMA_FILE))
+    stream = fs.open(hpath)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return T.StructType.fromJson(json.loads(text))
+
+
+def save_table(df: DataFrame, path: str, *partition_cols: str) -> None:
+    """Write a new Parquet table at ``path`` together with its schema."""
+    writer = df.write.mode("errorifexists")
+    (writer.partitionBy(*partition_cols) if partition_cols else writer).parquet(path)
+    remember_schema(df, path)
+
+
 def write_partitions(df: DataFrame, path: str, partition_cols, fmt: str = "parquet") -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite).
 
@@ -58,6 +89,7 @@ def write_partitions(df: DataFrame, path: str, partition_cols, fmt: str = "parqu
         df.write.mode("overwrite").partitionBy(*partition_cols).format(fmt).save(path)
     finally:
         spark.conf.set(key, previous)
+    remember_schema(df, path)
 
 
 def write_table(df: DataFrame, path: str, partition_cols=(), sort_cols=()) -> None:
@@ -89,8 +121,11 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table with partition values kept as text (codes keep their leading zeros).
 
-    A ``report_day`` partition column is cast back to a date.
+    A table saved with its schema is read with it, rows or none.  Otherwise a ``report_day`` partition
+    column is cast back to a date.
     """
+    if (schema := saved_schema(spark, path)) is not None:
+        return spark.read.schema(schema).parquet(path)
     df = _read_with_text_partitions(spark, path, "parquet")
     if "report_day" in df.columns and dict(df.dtypes)["report_day"] == "string":
         df = df.withColumn("report_day", df["report_day"].cast("date"))

@@ -101,8 +101,10 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read ``<folder>/<name>.parquet`` with its declared schema; fail if it lacks a declared column."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    require_columns(spark.read.parquet(path), SCHEMAS[name].names, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 class Tables:

@@ -23,8 +23,7 @@ def test_no_nested_loops_products_or_python(spark, data_root, job):
         assert name not in plan, name
 
 
-def test_single_day_scan_gets_the_day_file_ids(spark, data_root):
+def test_single_day_scan_gets_the_range_of_the_day_file_ids(spark, data_root):
     plan = _plan(scores.rank_risky_tracts(spark, tables_dir(data_root, "sf0.001")))
     pushed = [line for line in plan.splitlines() if "PushedFilters" in line and "Lat" in line]
-    # One winning file gives EqualTo, several give In.
-    assert pushed and all("In(file_id" in line or "EqualTo(file_id" in line for line in pushed)
+    assert pushed and all("GreaterThanOrEqual(file_id" in line and "LessThanOrEqual(file_id" in line for line in pushed)
