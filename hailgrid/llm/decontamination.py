@@ -7,7 +7,7 @@ soon walk in step again.  Some of the noted characters, drawn at random, form a
 hash; several draws from several walks make a match likely wherever the texts
 are close.
 
-Walks start at every word of the items and at every second word of the
+Walks start at every word of the items and at every third word of the
 documents.  A shared hash places the whole item in the document, and an exact
 edit distance decides.  The items are few and go to every task; their number and
 size are checked.
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 MOST_ITEM_BYTES = 64 << 20
 SLICE_BYTES = 1 << 20
+PIECE = 4
 # Lower case for ASCII letters; every kind of ASCII white space becomes a space.
 FOLD = bytes(32 if b in b"\t\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -34,34 +35,34 @@ class Walks:
     """How many walks, how long they are, how many hashes each gives and how many characters a hash takes."""
 
     walks: int = 2
-    steps: int = 40
+    steps: int = 36
     draws: int = 3
-    characters: int = 12
-    stride: int = 2
+    characters: int = 14
+    stride: int = 3
     seed: int = 5
 
-    def tables(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each walk: its moves by step and character, and each step's factor in each hash."""
+    def tables(self) -> Iterator[tuple[np.ndarray, list[list[tuple[int, np.ndarray]]]]]:
+        """For each walk: its moves by step and character, and what each drawn step adds to a hash by character."""
         rng = np.random.default_rng(self.seed)
         for _ in range(self.walks):
-            moves = rng.integers(0, 2, (self.steps, 256), np.uint8)
-            factors = np.zeros((self.draws, self.steps), np.uint64)
-            for draw in factors:
-                at = rng.choice(self.steps, self.characters, replace=False)
-                draw[at] = rng.integers(1, 2**63, self.characters, np.uint64) | np.uint64(1)
-            yield moves, factors
+            moves = rng.integers(0, 2, (self.steps, 256), np.int64)
+            drawn: list[list[tuple[int, np.ndarray]]] = [[] for _ in range(self.steps)]
+            for k in range(self.draws):
+                for step in rng.choice(self.steps, self.characters, replace=False).tolist():
+                    drawn[step].append((k, rng.integers(0, 2**64, 256, np.uint64)))
+            yield moves, drawn
 
     def hashes(self, text: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
         """The hashes of the walks from each start; ``text`` has spare bytes behind the last start."""
-        for moves, factors in self.tables():
+        for moves, drawn in self.tables():
             at = starts.astype(np.int64)
             found = np.zeros((self.draws, len(starts)), np.uint64)
-            for step in range(self.steps):
-                seen = text[at]
-                for k in np.flatnonzero(factors[:, step]):
-                    found[k] += factors[k, step] * (seen.astype(np.uint64) + np.uint64(1))
-                at += moves[step][seen]
-            yield from found ^ (found >> np.uint64(29))
+            for move, draws in zip(moves, drawn, strict=True):
+                seen = text.take(at)
+                for k, values in draws:
+                    found[k] ^= values.take(seen)
+                at += move.take(seen)
+            yield from found
 
 
 def word_starts(text: np.ndarray) -> np.ndarray:
@@ -114,6 +115,9 @@ class ItemIndex:
         # A walk that would leave the item says nothing about it, except from the start of a short one.
         kept = (ends - starts >= walks.steps * 3 // 4) | (starts == first[owner])
         starts, owner = starts[kept], owner[kept]
+        # Short items have few starts to be met at, so documents are then searched from every word.
+        self.stride = 1 if min(map(len, self.texts)) < 2 * walks.steps else walks.stride
+        self.pieces = [[t[i:i + PIECE] for i in range(len(t) - PIECE + 1)] for t in self.texts]
         self.tables = []
         for keys in walks.hashes(joined, starts):
             order = np.argsort(keys, kind="stable")
@@ -141,7 +145,11 @@ class ItemIndex:
             if any(a <= start - offset <= b for a, b in searched.get(item, ())):
                 continue
             searched.setdefault(item, []).append((start - offset - most // 2, start - offset + most // 2))
-            hit = edit_distance_within(pattern, text[low:high], most)
+            # An edit changes as many short pieces as a piece has characters, so a text within reach has all others.
+            near, pieces = text[low:high], self.pieces[item]
+            if sum(piece in near for piece in pieces) < len(pieces) - most * PIECE:
+                continue
+            hit = edit_distance_within(pattern, near, most)
             if hit:
                 found.append((self.ids[item], hit[0], low + hit[1], low + hit[2]))
         best: list[tuple[int, int, int, int]] = []
@@ -189,7 +197,7 @@ def find_items(documents: DataFrame, items: DataFrame, edit_share: float = 0.1,
         folded = [b" ".join(text.translate(FOLD).split()) for _, text in part]
         joined = np.frombuffer(b" ".join(folded) + bytes(plan.steps + 1), np.uint8)
         first = np.cumsum([0] + [len(text) + 1 for text in folded])
-        matches = index.matches(joined, word_starts(joined[:-plan.steps - 1])[::plan.stride])
+        matches = index.matches(joined, word_starts(joined[:-plan.steps - 1])[::index.stride])
         owner = np.searchsorted(first, matches[:, 0], "right") - 1
         for d in np.unique(owner).tolist():
             doc_id, text = part[d]
