@@ -2,41 +2,45 @@
 
 A boundary set is ``<stem>.shp`` (shapes), ``<stem>.dbf`` (attributes),
 ``<stem>.prj`` (coordinate system) and optionally ``<stem>.cpg`` (text
-encoding).  Files are listed and read with Spark's ``binaryFile`` source,
-grouped by stem, and each set is decoded as one group by ``applyInPandas``:
-the per-set decoding is a small byte-level helper following the published
-shapefile and dBASE layouts, while Spark spreads the sets over the cluster.
+encoding), and covers one county or state.  Spark brings the files of a set
+together in one row, and a small byte-level helper following the published
+shapefile and dBASE layouts turns each set into tract rows.
 
 Decoding rules: polygon records (plain, Z and M) become parts of rings;
-clockwise rings are shells and counter-clockwise rings are holes of the
-preceding shell; null shapes give null geometry; dBASE rows flagged as
-deleted are skipped together with their shape; text is decoded with the
-``.cpg`` encoding (default UTF-8, falling back to Latin-1).
+clockwise rings are shells, and each counter-clockwise ring is a hole of the
+shell around it, wherever that stands in the record; null shapes give null
+geometry; dBASE rows flagged as deleted are skipped together with their
+shape; text is decoded with the ``.cpg`` encoding (default UTF-8, falling
+back to Latin-1).
 """
 
 from __future__ import annotations
 
 import struct
 import sys
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from hailgrid.sources.tables import TRACTS
 
 # Ship the decoder to Python workers by value, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+EXTENSIONS = ("shp", "dbf", "prj", "cpg")
+REQUIRED_FIELDS = ("STATEFP", "GEOID", "ALAND", "INTPTLON")
 LONG_FIELDS = {"ALAND", "AWATER"}
 
 
 def srid_from_prj(prj: str | None) -> int | None:
-    """EPSG code of the few coordinate systems tract files use (NAD83 and WGS84 degrees)."""
-    if not prj:
+    """EPSG code of NAD83 or WGS84 degrees; null for anything else, projected coordinates included."""
+    text = (prj or "").strip().upper()
+    if not text.startswith("GEOGCS"):
         return None
-    text = prj.upper()
     if "NAD83" in text or "NORTH_AMERICAN_1983" in text or "NORTH_AMERICAN_DATUM_1983" in text:
         return 4269
     if "WGS_1984" in text or "WGS84" in text:
@@ -77,6 +81,26 @@ def _signed_area(ring: list[list[float]]) -> float:
     return sum(ring[i][0] * ring[i + 1][1] - ring[i + 1][0] * ring[i][1] for i in range(len(ring) - 1)) / 2.0
 
 
+def _inside(point: list[float], ring: list[list[float]]) -> bool:
+    """Whether a ray from the point towards +x crosses the ring an odd number of times."""
+    x, y = point
+    crossings = sum((a[1] > y) != (b[1] > y) and x < a[0] + (y - a[1]) * (b[0] - a[0]) / (b[1] - a[1])
+                    for a, b in zip(ring, ring[1:]))
+    return crossings % 2 == 1
+
+
+def polygon_parts(rings: list[list[list[float]]]) -> list[list]:
+    """Shells in order, each with its holes; a hole belongs to the smallest shell that holds most of its corners."""
+    parts = [[ring] for ring in rings if _signed_area(ring) <= 0]
+    for hole in (ring for ring in rings if _signed_area(ring) > 0):
+        if not parts:
+            return [[ring] for ring in rings]
+        around = parts if len(parts) == 1 else \
+            [p for p in parts if 2 * sum(_inside(corner, p[0]) for corner in hole[1:]) > len(hole) - 1]
+        min(around or parts, key=lambda p: abs(_signed_area(p[0]))).append(hole)
+    return parts
+
+
 def read_shp(data: bytes) -> list[list | None]:
     """Polygon records of a shapefile as parts of rings of ``[x, y]``; null shapes are ``None``."""
     shapes, pos = [], 100
@@ -95,46 +119,55 @@ def read_shp(data: bytes) -> list[list | None]:
         coords = struct.unpack(f"<{2 * n_points}d", content[44 + 4 * n_parts:44 + 4 * n_parts + 16 * n_points])
         points = [[coords[2 * k], coords[2 * k + 1]] for k in range(n_points)]
         rings = [points[s:e] for s, e in zip(starts, starts[1:] + [n_points])]
-        parts: list[list] = []
-        for ring in rings:
-            if _signed_area(ring) <= 0 or not parts:
-                parts.append([ring])
-            else:
-                parts[-1].append(ring)
-        shapes.append(parts)
+        shapes.append(polygon_parts(rings))
     return shapes
 
 
-def _decode_set(files: pd.DataFrame) -> pd.DataFrame:
-    """Decode one boundary set (its rows are the set's files: ``ext``, ``content``)."""
-    columns = [f.name for f in TRACTS.fields]
-    content = {e: bytes(c) for e, c in zip(files["ext"], files["content"])}
-    if "shp" not in content or "dbf" not in content:
-        return pd.DataFrame([], columns=columns)
-    encoding = content.get("cpg", b"").decode("ascii", "replace").strip() or "utf-8"
-    srid = srid_from_prj(content["prj"].decode("utf-8", "replace") if "prj" in content else None)
-    out = []
-    for attrs, shape in zip(read_dbf(content["dbf"], encoding), read_shp(content["shp"])):
-        if attrs is None:
+def tract_rows(stem: str, shp: bytes | None, dbf: bytes | None, prj: bytes | None, cpg: bytes | None) -> list[dict]:
+    """The tracts of one boundary set."""
+    if shp is None or dbf is None:
+        raise ValueError(f"boundary set {stem} lacks its shapes or its attributes")
+    encoding = (cpg or b"").decode("ascii", "replace").strip() or "utf-8"
+    srid = srid_from_prj(prj.decode("utf-8", "replace") if prj else None)
+    names = [f.name for f in TRACTS if f.name not in ("geometry", "srid")]
+    rows = []
+    for attributes, shape in zip(read_dbf(dbf, encoding), read_shp(shp), strict=True):
+        if attributes is None:
             continue
-        rec = {c: attrs.get(c) for c in columns if c not in ("geometry", "srid")}
-        for c in LONG_FIELDS:
-            rec[c] = int(float(rec[c])) if rec.get(c) not in (None, "") else None
-        rec["geometry"] = shape
-        rec["srid"] = srid
-        out.append(rec)
-    return pd.DataFrame(out, columns=columns)
+        if missing := [f for f in REQUIRED_FIELDS if f not in attributes]:
+            raise ValueError(f"boundary set {stem} is missing required fields: {', '.join(missing)}")
+        row = {name: attributes.get(name) or None for name in names}
+        numbers = {name: int(float(row[name])) for name in LONG_FIELDS if row[name]}
+        rows.append(row | numbers | {"geometry": shape, "srid": srid})
+    return rows
 
 
-def scan_boundary_sets(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every boundary set below ``folder`` into one table with the tract schema.
+def read_boundary_sets(files: DataFrame) -> DataFrame:
+    """The tract table held by landed boundary files (``path, content``); repeated records stay repeated.
 
-    Files are grouped by stem, so each group handed to the decoder is
-    exactly one set and a task holds one set's bytes at a time.
+    A set without its shapes or attributes, or without a required field, is an error that names the set.
     """
+    ext = F.lower(F.regexp_extract("path", r"\.([A-Za-z]+)$", 1))
+    sets = files.select(F.regexp_replace("path", r"\.[A-Za-z]+$", "").alias("stem"), ext.alias("ext"), "content") \
+        .where(F.col("ext").isin(*EXTENSIONS)).groupBy("stem") \
+        .agg(*[F.max(F.when(F.col("ext") == e, F.col("content"))).alias(e) for e in EXTENSIONS])
+    schema = to_arrow_schema(TRACTS)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in zip(*batch.columns, strict=True):
+                yield pa.RecordBatch.from_pylist(tract_rows(*(value.as_py() for value in row)), schema)
+
+    return sets.mapInArrow(decode, TRACTS)
+
+
+def scan_boundary_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """The tract table held by all boundary sets below a folder."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
         .option("pathGlobFilter", "*.{shp,dbf,prj,cpg,SHP,DBF,PRJ,CPG}").load(folder)
-    ext = F.lower(F.regexp_extract("path", r"\.([A-Za-z]+)$", 1))
-    stem = F.regexp_replace("path", r"\.[A-Za-z]+$", "")
-    return files.select(stem.alias("stem"), ext.alias("ext"), "content") \
-        .groupBy("stem").applyInPandas(_decode_set, TRACTS)
+    return read_boundary_sets(files.select("path", "content"))
+
+
+def scan_tract_boundary_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tract of the landed boundary files in ``boundary_files``."""
+    return read_boundary_sets(spark.read.parquet(f"{tables_dir}/boundary_files.parquet"))

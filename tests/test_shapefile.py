@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 
-from hailgrid.sources.shapefile import scan_boundary_sets
+import pytest
+
+from hailgrid.sources.shapefile import polygon_parts, scan_boundary_sets, scan_tract_boundary_files, srid_from_prj
 from tests.boundary_files import write_set
 
 FIELDS = [("STATEFP", "C"), ("COUNTYFP", "C"), ("TRACTCE", "C"), ("GEOID", "C"), ("NAME", "C"),
@@ -37,3 +39,30 @@ def test_two_sets_decode_into_tract_rows(spark):
     assert got["20001000200"]["NAME"] == "Zürich Süd"
     assert got["20001000400"]["geometry"] is None
     assert got["19001000100"]["STATEFP"] == "19"
+
+
+def test_hole_before_its_shell_goes_to_the_shell_around_it():
+    near = [[0, 0], [0, 4], [4, 4], [4, 0], [0, 0]]
+    far = [[10, 0], [10, 4], [14, 4], [14, 0], [10, 0]]
+    hole = [[11, 1], [12, 1], [12, 2], [11, 1]]
+    assert polygon_parts([hole, near, far]) == [[near], [far, hole]]
+
+
+def test_projected_coordinates_have_no_srid():
+    degrees = 'GEOGCS["GCS_WGS_1984",DATUM["D_WGS_1984"]]'
+    assert srid_from_prj(degrees) == 4326
+    assert srid_from_prj(f'PROJCS["WGS_1984_Web_Mercator",{degrees}]') is None
+
+
+def test_set_without_a_required_field_fails_by_name(spark):
+    folder = tempfile.mkdtemp(prefix="hailgrid-boundaries-")
+    write_set(folder, "tl_short", [("GEOID", "C")], [{"GEOID": "20001000100"}], [None])
+    with pytest.raises(Exception, match="tl_short is missing required fields: STATEFP"):
+        scan_boundary_sets(spark, folder).collect()
+
+
+def test_landed_sets_give_tracts_with_closed_rings(spark, data_root):
+    rows = scan_tract_boundary_files(spark, f"{data_root}/sf0.001").collect()
+    assert rows and {r.srid for r in rows} <= {4269, 4326, None}
+    assert all(len(r.GEOID) == 11 and r.GEOID.startswith(r.STATEFP + r.COUNTYFP) for r in rows)
+    assert all(ring[0] == ring[-1] for r in rows for part in r.geometry or [] for ring in part)
