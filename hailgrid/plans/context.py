@@ -47,6 +47,15 @@ def _reusable_index(spark: SparkSession, tables_dir: str, kind: str, inputs, bui
     return index
 
 
+def build_coverage_index(tracts: DataFrame, regions: DataFrame, ownership: DataFrame) -> SpatialIndex:
+    """Index of the kept tracts with outline flags; those with a defined density are its subset."""
+    rows = variant_rows(tracts, regions, ownership, None, "combined")
+    combined = rows.select("GEOID").distinct().withColumn("_combined", F.lit(True))
+    marked = kept_tracts(tracts, regions).join(combined, "GEOID", "left").select(
+        "GEOID", "STATEFP", "geometry", F.coalesce("_combined", F.lit(False)).alias("in_subset"))
+    return build_index(marked, with_outline=True)
+
+
 class HailContext:
     """Inputs read from one folder of Parquet tables, with lazily built indexes."""
 
@@ -76,11 +85,7 @@ class HailContext:
         """Grid index of all kept tracts with outline flags: overall, per state, and for the
         combined variant's tracts (those with a defined density) as the index subset."""
         def build():
-            rows = variant_rows(self.t.tracts, self.t.regions, self.t.ownership, None, "combined")
-            combined = rows.select("GEOID").distinct().withColumn("_combined", F.lit(True))
-            tracts = self.kept.join(combined, "GEOID", "left").select(
-                "GEOID", "STATEFP", "geometry", F.coalesce("_combined", F.lit(False)).alias("in_subset"))
-            return build_index(tracts, with_outline=True)
+            return build_coverage_index(self.t.tracts, self.t.regions, self.t.ownership)
         return _reusable_index(self.spark, self.tables_dir, "coverage", ("tracts", "regions", "ownership"), build)
 
     @cached_property

@@ -129,9 +129,9 @@ def enrich_tracts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "population_density")
 
 
-def _days_array(report_files: DataFrame):
-    """Literal array of every dated report day (a season has a few hundred)."""
-    days = sorted(r["report_day"] for r in report_days(report_files).collect())
+def days_array(days: DataFrame):
+    """Literal array of the report days of a table (a season has a few hundred)."""
+    days = sorted(r["report_day"] for r in days.select("report_day").distinct().collect())
     if not days:
         return F.array().cast("array<date>")
     return F.array(*[F.lit(d) for d in days])
@@ -147,7 +147,7 @@ def score_every_day(spark: SparkSession, tables_dir: str, variant: str) -> DataF
     t = ctx.t
     income = t.income if variant == "per_state" else None
     rows = variant_rows(t.tracts, t.regions, t.ownership, income, variant)
-    rows = rows.withColumn("report_day", F.explode(_days_array(t.report_files)))
+    rows = rows.withColumn("report_day", F.explode(days_array(report_days(t.report_files))))
     counts = count_reports_within(ctx.index, ctx.first_reports(), keys=("report_day",))
     cols = PER_STATE_COLUMNS if variant == "per_state" else SCORE_COLUMNS
     return attach_counts(rows, counts, keys=("report_day",)).select("report_day", *cols)
