@@ -45,8 +45,10 @@ def count_reports_within(index: SpatialIndex, reports: DataFrame, keys=("report_
     located once; repeated rows are all counted.
     """
     pre = reports.groupBy(*keys, "Lon", "Lat").agg(F.count(F.lit(1)).alias("_n"))
-    located = index.locate(spread(pre))
-    return located.groupBy(*keys, "GEOID", "STATEFP").agg(F.sum("_n").alias("reports"))
+    # A filter on the location would be moved below the aggregate and plan the containment test twice.
+    located = index.classify(spread(pre)).select(*keys, F.col("_loc.g").alias("GEOID"), F.col("_loc.st").alias("STATEFP"), "_n")
+    inside = F.when(F.col("GEOID").isNotNull(), F.col("_n"))
+    return located.groupBy(*keys, "GEOID", "STATEFP").agg(F.sum(inside).alias("reports")).where("reports > 0")
 
 
 def variant_rows(tracts: DataFrame, regions: DataFrame, ownership: DataFrame,

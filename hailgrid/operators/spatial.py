@@ -37,8 +37,8 @@ from hailgrid.session import checkpoint_dir
 # Rough in-memory bytes per indexed edge (six fields and array overhead).
 BYTES_PER_INDEXED_EDGE = 64
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
-# Classified positions broadcast back to report rows: about 64 bytes each, so 4M stay near 256 MB.
-DEFAULT_POSITION_BROADCAST_ROWS = 4_000_000
+# Classified positions broadcast back to report rows: about 170 bytes each, so 1.5M stay near 256 MB.
+DEFAULT_POSITION_BROADCAST_ROWS = 1_500_000
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -237,13 +237,13 @@ def build_index(tracts: DataFrame, with_outline: bool = False, cell_size: float
         tracts = tracts.withColumn("in_subset", F.lit(True))
     t = tracts.where(F.col("geometry").isNotNull()).select("GEOID", "STATEFP", "geometry", "in_subset") \
               .withColumn("_bb", bbox("geometry"))
-    stats = t.agg(F.percentile_approx(F.col("_bb.x1") - F.col("_bb.x0"), 0.5).alias("w"),
-                  F.sum(vertex_count("geometry")).alias("v")).first()
+    width = F.col("_bb.x1") - F.col("_bb.x0")
+    vertices = vertex_count("geometry")
+    stats = t.agg(F.percentile_approx(width, 0.5).alias("w"), F.sum(vertices).alias("v"),
+                  F.sum(vertices * width).alias("vw")).first()
     s = cell_size or choose_cell_size(stats["w"])
-    vertices = stats["v"] or 0
-    width = stats["w"] or s
-    duplication = (1.0 + width / s) * 1.5
-    estimate = vertices * BYTES_PER_INDEXED_EDGE * duplication
+    # Each edge is filed under up to as many cells as its own polygon is wide, and half as many again for its height.
+    estimate = 1.5 * BYTES_PER_INDEXED_EDGE * ((stats["v"] or 0) + (stats["vw"] or 0.0) / s)
     t = t.select("GEOID", "STATEFP", "geometry", "in_subset",
                  F.col("_bb.x0").alias("bx0"), F.col("_bb.y0").alias("by0"),
                  F.col("_bb.x1").alias("bx1"), F.col("_bb.y1").alias("by1"))

@@ -34,7 +34,7 @@ def clip_regions(tracts: DataFrame, regions: DataFrame) -> DataFrame:
 
 def kept_tracts(tracts: DataFrame, regions: DataFrame) -> DataFrame:
     """Distinct tracts of the catalogue states after the longitude clip."""
-    return clip_regions(distinct_tracts(tracts), regions)
+    return distinct_tracts(clip_regions(tracts, regions))
 
 
 def ownership_households(ownership: DataFrame, input_name: str = "ownership") -> DataFrame:

@@ -17,7 +17,7 @@ from hailgrid.functions.colors import (
 )
 from hailgrid.functions.geometry import centroid
 from hailgrid.operators.choropleth import classify_equal_width
-from hailgrid.operators.scoring import score_day
+from hailgrid.operators.scoring import variant_rows
 from hailgrid.plans.context import DEFAULT_DAY, HailContext
 from hailgrid.plans.coverage import covered_reports_combined
 from hailgrid.plans.scores import (
@@ -31,10 +31,15 @@ TILE_SIZE = 256
 CLUSTER_PIXELS = 80
 
 
+def combined_rows(ctx: HailContext, keep_geometry: bool = False) -> DataFrame:
+    """The combined variant's tract rows, which are the same on every day, for maps that show no reports."""
+    return variant_rows(ctx.t.tracts, ctx.t.regions, ctx.t.ownership, None, "combined", keep_geometry)
+
+
 def state_options(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Names of the catalogue states present in the combined scores, in state-code order."""
     ctx = HailContext(spark, tables_dir)
-    present = score_tracts_combined(spark, tables_dir, day).select("STATEFP").distinct()
+    present = combined_rows(ctx).select("STATEFP").distinct()
     names = ctx.t.regions.select(F.col("statefp").alias("STATEFP"), "state_name")
     return present.join(names, "STATEFP").select(F.col("STATEFP").alias("statefp"), "state_name") \
         .orderBy("statefp")
@@ -43,7 +48,7 @@ def state_options(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY)
 def density_choropleth_classes(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY,
                                state: str = "20") -> DataFrame:
     """Six equal-width vehicle-density classes for one state's combined-variant tracts."""
-    s = score_tracts_combined(spark, tables_dir, day).where(F.col("STATEFP") == state) \
+    s = combined_rows(HailContext(spark, tables_dir)).where(F.col("STATEFP") == state) \
         .select("GEOID", "STATEFP", F.col("car_ownership_density").alias("value"))
     return classify_equal_width(s, "value", BUGN_6, group="STATEFP").select(*CLASS_COLUMNS)
 
@@ -66,10 +71,7 @@ def all_risk_choropleth_classes(spark: SparkSession, tables_dir: str, day: str =
 
 def state_map_center(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Per state, the plain mean of the area-weighted centroids of its combined-variant rows."""
-    ctx = HailContext(spark, tables_dir)
-    t = ctx.t
-    s = score_day(ctx.index, t.tracts, t.regions, t.ownership, None, ctx.first_reports(day),
-                  "combined", keep_geometry=True)
+    s = combined_rows(HailContext(spark, tables_dir), keep_geometry=True)
     c = s.select("STATEFP", centroid("geometry").alias("c")).where(F.col("c").isNotNull())
     return c.groupBy("STATEFP").agg(F.avg("c.x").alias("center_lon"), F.avg("c.y").alias("center_lat"))
 

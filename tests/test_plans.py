@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from hailgrid.plans import coverage, scores, season
+from hailgrid.plans import coverage, maps, scores, season
 from tests.conftest import tables_dir
 
 FORBIDDEN = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython")
@@ -27,3 +29,15 @@ def test_single_day_scan_gets_the_range_of_the_day_file_ids(spark, data_root):
     plan = _plan(scores.rank_risky_tracts(spark, tables_dir(data_root, "sf0.001")))
     pushed = [line for line in plan.splitlines() if "PushedFilters" in line and "Lat" in line]
     assert pushed and all("GreaterThanOrEqual(file_id" in line and "LessThanOrEqual(file_id" in line for line in pushed)
+
+
+def test_containment_is_planned_once(spark, data_root):
+    plan = season.daily_tract_report_counts(spark, tables_dir(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"isnull\(_tracts#", plan)) == 1
+
+
+@pytest.mark.parametrize("job", [maps.density_choropleth_classes, maps.state_map_center, maps.state_options],
+                         ids=lambda j: j.__name__)
+def test_maps_without_reports_read_none(spark, data_root, job):
+    read = job(spark, tables_dir(data_root, "sf0.001")).inputFiles()
+    assert read and not any("hail_reports" in path for path in read)
