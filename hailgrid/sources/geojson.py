@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hailgrid.sources.sinks import read_text
+from hailgrid.sources.sinks import empty_files, read_text
 from hailgrid.sources.tables import GEOMETRY_TYPE
 
 CRS_NAMES = {4269: "urn:ogc:def:crs:EPSG::4269", 4326: "urn:ogc:def:crs:OGC:1.3:CRS84"}
@@ -90,6 +90,41 @@ def write_feature_collections(df: DataFrame, path: str, geometry: Column, proper
     writer.text(path)
 
 
+def decoded_geometry() -> list[Column]:
+    """``geometry_type, geometry, lon, lat`` of the feature ``f``, whose coordinates are JSON text."""
+    gtype = F.col("f.geometry.type")
+    coords = F.col("f.geometry.coordinates")
+    multi = F.from_json(coords, GEOMETRY_TYPE)
+    single = F.from_json(coords, T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType()))))
+    point = F.from_json(coords, T.ArrayType(T.DoubleType()))
+    geometry = (F.when(gtype == "MultiPolygon", multi)
+                .when(gtype == "Polygon", F.array(single)))
+    return [gtype.alias("geometry_type"), geometry.alias("geometry"),
+            F.when(gtype == "Point", point[0]).alias("lon"), F.when(gtype == "Point", point[1]).alias("lat")]
+
+
+def import_feature_collections(spark: SparkSession, path: str, properties: T.StructType) -> DataFrame:
+    """Features of GeoJSON files as other tools write them, one document a file over any number of lines.
+
+    Returns the typed ``properties`` (null if absent), ``geometry_type``, ``geometry``, ``lon``, ``lat`` and
+    ``srid``, taken from the document's ``crs`` member and 4326 without one.  A document cannot be split, so a
+    task holds one file at a time.  A file without a FeatureCollection is an error that names it.
+    """
+    if empty := empty_files(spark, path):
+        raise ValueError(f"no FeatureCollection in {empty[0]}")
+    shape = "struct<type:string,coordinates:string>"
+    feature = f"struct<properties:{properties.simpleString()},geometry:{shape}>"
+    schema = f"struct<type:string,crs:struct<properties:struct<name:string>>,features:array<{feature}>>"
+    docs = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path) \
+        .select(F.from_json(F.col("content").cast("string"), schema).alias("d"), F.col("path").alias("file"))
+    features = F.when(F.col("d.type") == "FeatureCollection", F.col("d.features")) \
+        .otherwise(F.raise_error(F.concat(F.lit("no FeatureCollection in "), "file")))
+    name = F.col("d.crs.properties.name")
+    srid = F.when(name.isNull() | name.contains("CRS84"), 4326).otherwise(F.regexp_extract(name, "([0-9]+)$", 1).try_cast("int"))
+    return docs.select(F.explode(features).alias("f"), srid.alias("srid")) \
+        .select("f.properties.*", *decoded_geometry(), "srid")
+
+
 def read_feature_collections(spark: SparkSession, path: str,
                              properties: T.StructType | None = None) -> DataFrame:
     """Rows of ``collection_name``, ``properties`` and ``geometry_type`` plus decoded geometry.
@@ -114,16 +149,7 @@ def read_feature_collections(spark: SparkSession, path: str,
     docs = raw.select(*part_cols, F.from_json("value", schema).alias("d"))
     feats = docs.select(*part_cols, F.col("d.name").alias("collection_name"),
                         F.explode("d.features").alias("f"))
-    gtype = F.col("f.geometry.type")
-    coords = F.col("f.geometry.coordinates")
-    multi = F.from_json(coords, GEOMETRY_TYPE)
-    single = F.from_json(coords, T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType()))))
-    point = F.from_json(coords, T.ArrayType(T.DoubleType()))
-    geometry = (F.when(gtype == "MultiPolygon", multi)
-                .when(gtype == "Polygon", F.array(single)))
     prop_cols = ([F.col(f"f.properties.{f.name}").alias(f.name) for f in properties.fields]
                  if properties is not None else [F.col("f.properties").alias("properties")])
     return feats.select(*part_cols, "collection_name", *prop_cols,
-                        gtype.alias("geometry_type"), geometry.alias("geometry"),
-                        F.when(gtype == "Point", point[0]).alias("lon"),
-                        F.when(gtype == "Point", point[1]).alias("lat"))
+                        *decoded_geometry())

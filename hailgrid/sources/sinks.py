@@ -41,6 +41,17 @@ def input_fingerprint(spark: SparkSession, paths) -> tuple:
     return tuple(out)
 
 
+def empty_files(spark: SparkSession, path: str) -> list[str]:
+    """Data files without content below ``path``; Spark's readers pass over them in silence."""
+    fs, hpath = _fs_path(spark, path)
+    files, found = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        st = files.next()
+        if st.getLen() == 0 and not st.getPath().getName().startswith(("_", ".")):
+            found.append(st.getPath().toString())
+    return found
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """A Spark output folder is complete when its ``_SUCCESS`` marker exists."""
     return path_exists(spark, os.path.join(path, "_SUCCESS"))
