@@ -14,6 +14,8 @@ Everything is DataFrame functions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,38 +46,54 @@ def terms(text: Column) -> Column:
 
 
 def own_licences(files: DataFrame, similarity: float, common: float) -> DataFrame:
-    """``path, own_licence, similarity`` of the files that state a licence."""
-    spark = files.sparkSession
-    statements = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(STATEMENTS)], "s int, licence string, statement string") \
-        .select("s", "licence", F.explode(terms(F.col("statement"))).alias("term")).groupBy("s", "licence", "term").agg(F.count("*").alias("tf"))
-    vocabulary = sorted(r.term for r in statements.select("term").distinct().collect())
-    known = F.lit(vocabulary)
+    """``path, own_licence, similarity`` of the files that state a licence.
+
+    The statements' vectors are constants of the query, so lines are compared where they stand and only
+    those that match leave their file.
+    """
+    stated = files.sparkSession.createDataFrame(STATEMENTS, "licence string, statement string") \
+        .select("licence", terms(F.col("statement")).alias("words")).collect()
+    vocabulary = sorted({word for row in stated for word in row.words})
     total = files.count()
-    held = files.select(F.explode(F.array_intersect(terms(F.col("text")), known)).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
-    counts = {r.term: r.n for r in held.collect()}
-    unknown = F.log(F.lit(total + 1.0))
-    # As many rows as the statements have words, so the table fits in every task.
-    weights = spark.createDataFrame([(t, counts.get(t, 0)) for t in vocabulary], "term string, n long") \
-        .where(F.col("n") <= F.lit(max(common * total, 3.0))).select("term", F.log((total + 1.0) / (F.col("n") + 1.0)).alias("idf")).where("idf > 0")
-    vectors = statements.join(weights, "term").withColumn("w", F.col("tf") * F.col("idf"))
-    norms = vectors.groupBy("s").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("norm"))
-    rare = [r.term for r in weights.collect()]
-    ordinary = F.lit([t for t in vocabulary if t not in rare] or [""])
-
-    lines = F.split("text", r"[\r\n]+")
-    pairs = F.zip_with(F.slice(lines, 1, F.size(lines) - 1), F.slice(lines, 2, F.size(lines)), lambda a, b: F.concat_ws(" ", a, b))
-    lines = files.select("path", F.posexplode(F.concat(lines, pairs)).alias("line", "words")) \
-        .where(F.arrays_overlap(terms(F.col("words")), F.lit(rare or [""]))) \
-        .select("path", "line", F.filter(terms(F.col("words")), lambda t: ~F.array_contains(ordinary, t)).alias("words"))
-    counted = lines.select("path", "line", F.explode("words").alias("term")).groupBy("path", "line", "term").agg(F.count("*").alias("tf")) \
-        .join(F.broadcast(weights), "term", "left").withColumn("w", F.col("tf") * F.coalesce("idf", unknown))
-    lengths = counted.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("length"))
-    products = counted.where("idf IS NOT NULL").join(F.broadcast(vectors.select("s", "licence", "term", F.col("w").alias("v"))), "term") \
-        .groupBy("path", "line", "s", "licence").agg(F.sum(F.col("w") * F.col("v")).alias("product"))
-    scored = products.join(F.broadcast(norms), "s").join(lengths, ["path", "line"]) \
-        .withColumn("similarity", F.col("product") / F.col("norm") / F.col("length")).where(F.col("similarity") >= similarity)
-    best = F.max(F.struct("similarity", F.negate("line").alias("line"), "licence"))
-    return scored.groupBy("path").agg(best.alias("b")).select("path", F.col("b.licence").alias("own_licence"), F.col("b.similarity").alias("similarity"))
+    held = files.select(F.explode(F.array_intersect(terms(F.col("text")), F.lit(vocabulary))).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
+    counts = dict.fromkeys(vocabulary, 0) | {row.term: row.n for row in held.collect()}
+    idf = {t: math.log((total + 1) / (n + 1)) for t, n in counts.items() if n <= max(common * total, 3) and n < total}
+    ordinary = [t for t in vocabulary if t not in idf]
+
+    def constant(weights: dict[str, float]) -> Column:
+        return F.create_map(*[F.lit(x) for pair in weights.items() for x in pair]).cast("map<string,double>")
+
+    vectors = []
+    for row in stated:
+        vector = {t: row.words.count(t) * idf[t] for t in sorted(set(row.words)) if t in idf}
+        if vector:
+            norm = math.sqrt(sum(w * w for w in vector.values()))
+            vectors.append(F.struct(F.lit(row.licence).alias("licence"), constant({t: w / norm for t, w in vector.items()}).alias("vector")))
+    if not vectors:
+        return files.select("path", F.lit("").alias("own_licence"), F.lit(0.0).alias("similarity")).where("false")
+
+    def total_of(array: Column, value) -> Column:
+        return F.aggregate(array, F.lit(0.0), lambda sum_, x: sum_ + value(x))
+
+    def compared(weighted: Column) -> Column:
+        length = F.sqrt(total_of(weighted, lambda x: x["w"] * x["w"]))
+        return F.array_max(F.transform(F.array(*vectors), lambda v: F.struct(
+            (total_of(weighted, lambda x: x["w"] * F.coalesce(v["vector"][x["term"]], F.lit(0.0))) / length).alias("similarity"),
+            v["licence"].alias("licence"))))
+
+    words = F.col("words")
+    weight, unknown = constant(idf), math.log(total + 1)
+    by_line = F.transform(F.split("text", r"[\r\n]+"), terms)
+    lines = files.select("path", by_line.alias("lines"))
+    pairs = F.zip_with(F.slice("lines", 1, F.size("lines") - 1), F.slice("lines", 2, F.size("lines")), lambda a, b: F.concat(a, b))
+    best = lines.select("path", F.posexplode(F.concat("lines", pairs)).alias("line", "words")) \
+        .where(F.arrays_overlap("words", F.lit(list(idf)))) \
+        .select("path", "line", F.filter("words", lambda t: ~F.array_contains(F.lit(ordinary or [""]), t)).alias("words")) \
+        .select("path", "line", F.transform(F.array_distinct("words"), lambda t: F.struct(
+            t.alias("term"), (F.size(F.filter(words, lambda w: w == t)) * F.coalesce(weight[t], F.lit(unknown))).alias("w"))).alias("weighted")) \
+        .select("path", "line", compared(F.col("weighted")).alias("b")).where(F.col("b.similarity") >= similarity)
+    return best.groupBy("path").agg(F.max(F.struct("b.similarity", F.negate("line").alias("line"), "b.licence")).alias("b")) \
+        .select("path", F.col("b.licence").alias("own_licence"), "b.similarity")
 
 
 def scan_licences(files: DataFrame, similarity: float = SIMILARITY, common: float = COMMON) -> DataFrame:
