@@ -3,14 +3,13 @@
 Two texts are linked when the Jaccard similarity of their groups of five words is
 at least 0.8.  Texts with the same groups are one text here from the start.
 
-MinHash values in bands propose candidates.  Within a band, each text is paired
-with two pivots only, the smallest and the largest key, so that a band with very
-many texts gives as many pairs.  Of every pair, MinHash values are compared a few at
-a time; it is dropped as soon as the probability that the similarity reaches the
-threshold, given the matches so far, falls below a tolerance.  The texts of the
-others are compared exactly.  What a band's texts have linked in the end is one
-class; a text that none of the pivots reached then meets, in each of its bands, a text
-of every other class there, twice over and with other texts each time.
+MinHash values in bands propose candidates.  The texts of a band are dealt into blocks,
+and every block meets every other one and itself, so rows follow blocks and not pairs,
+and a band with very many texts is spread over many tasks.  Inside, each pair is looked
+at in the first band that it shares.  Its MinHash values are compared a few at a time;
+it is dropped as soon as the probability that the similarity reaches the threshold, given
+the matches so far, falls below a tolerance.  The texts of the others are compared
+exactly.  What is linked in the end is one class.
 """
 
 from __future__ import annotations
@@ -34,6 +33,8 @@ VALUES = BANDS * BAND_VALUES
 STEP = 10
 TOLERANCE = 1e-5
 PART = 4096
+BLOCK_TEXTS = 256
+TABLE_CELLS = 1 << 21
 
 _random = np.random.default_rng(8)
 FACTORS = _random.integers(0, 2**31, (VALUES, 1), np.uint32) * np.uint32(2) + np.uint32(1)
@@ -94,39 +95,120 @@ def sketch(texts: DataFrame) -> DataFrame:
     return texts.select("key", "text").mapInArrow(run, SKETCH)
 
 
-def verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The ``a, b`` of ``pairs`` whose texts are similar enough."""
+def shared_groups(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many groups the sets ``a[k]`` and ``b[k]`` have in common, for each k."""
+    left, row = np.unique(a, return_inverse=True)
+    right, column = np.unique(b, return_inverse=True)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    groups = np.concatenate(sets)
+    order = np.argsort(groups, kind="stable")
+    groups, owner = groups[order], owner[order]
+    # A group that only one text has is in no intersection.
+    same = groups[1:] == groups[:-1]
+    often = np.append(same, False) | np.concatenate([[False], same])
+    groups, owner = groups[often], owner[often]
+    number = np.cumsum(np.concatenate([[0], groups[1:] != groups[:-1]])) if len(groups) else groups
+    common = np.zeros((len(left), len(right)), np.float32)
+    width = max(1, TABLE_CELLS // len(sets))
+    for first in range(0, int(number[-1]) + 1 if len(number) else 0, width):
+        part = slice(*np.searchsorted(number, [first, first + width]))
+        member = np.zeros((len(sets), min(width, int(number[-1]) + 1 - first)), np.float32)
+        member[owner[part], number[part] - first] = 1
+        common += member[left] @ member[right].T
+    return common[row, column].astype(np.int64)
+
+
+def block_links(band: int, sides: np.ndarray, hashes: np.ndarray, texts: pa.Array, fewest: np.ndarray,
+                threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all pairs of similar texts that share ``band`` and none before it.
+
+    With two ``sides``, only texts of different sides are paired.
+    """
+    if sides.any():
+        one, other = np.flatnonzero(sides == 1), np.flatnonzero(sides == 2)
+        a, b = np.repeat(one, len(other)), np.tile(other, len(one))
+    else:
+        a, b = np.triu_indices(len(sides), 1)
+    for earlier in range(band):
+        values = hashes[:, earlier * BAND_VALUES:(earlier + 1) * BAND_VALUES]
+        new = values[a, 0] != values[b, 0]
+        met = np.flatnonzero(~new)
+        new[met] = (values[a[met]] != values[b[met]]).any(1)
+        a, b = a[new], b[new]
+    values = slice(band * BAND_VALUES, (band + 1) * BAND_VALUES)
+    met = (hashes[a, values] == hashes[b, values]).all(1)
+    a, b = a[met], b[met]
+    matches = np.zeros(len(a), np.int64)
+    for step, least in enumerate(fewest):
+        values = slice(step * STEP, (step + 1) * STEP)
+        matches = matches + (hashes[a, values] == hashes[b, values]).sum(1)
+        likely = matches >= least
+        a, b, matches = a[likely], b[likely], matches[likely]
+    if not len(a):
+        return a, b
+    used, places = np.unique(np.concatenate([a, b]), return_inverse=True)
+    sets = [word_groups(texts[k].as_py()) for k in used.tolist()]
+    sizes = np.array([len(s) for s in sets])
+    at_a, at_b = places[:len(a)], places[len(a):]
+    shared = shared_groups(sets, at_a, at_b)
+    good = shared >= threshold * (sizes[at_a] + sizes[at_b] - shared)
+    return a[good], b[good]
+
+
+def smallest_linked(keys: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each key, the smallest one that the links between places ``a`` and ``b`` lead to."""
+    least = keys.copy()
+    while True:
+        before = least.copy()
+        np.minimum.at(least, a, before[b])
+        np.minimum.at(least, b, before[a])
+        if (least == before).all():
+            return least
+
+
+MEETING = "block long, band int, side int, key long, hashes binary, text string"
+
+
+def linked(meetings: DataFrame, threshold: float) -> DataFrame:
+    """``a, b``: each text that is similar to another of its block, and the smallest key it is linked with there.
+
+    ``meetings`` has the columns of ``MEETING``, a row for each text of a block; blocks are whole and in order.
+    """
     fewest = least_matches(threshold, TOLERANCE)
 
-    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, VALUES) for c in (2, 3))
-            left = np.arange(batch.num_rows)
-            matches = np.zeros(len(left), np.int64)
-            for step, least in enumerate(fewest):
-                values = slice(step * STEP, (step + 1) * STEP)
-                matches = matches + (a[left, values] == b[left, values]).sum(1)
-                left, matches = left[matches >= least], matches[matches >= least]
-            yield batch.select(["a", "b"]).take(pa.array(left))
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+
+        def result(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+            rows = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+            block, band, side, key = (rows.column(c).to_numpy() for c in range(4))
+            hashes = np.frombuffer(b"".join(rows.column(4).to_pylist()), np.uint32).reshape(-1, VALUES)
+            cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)]
+            found = [np.empty((2, 0), np.int64)]
+            for low, high in zip(cuts, cuts[1:]):
+                own = slice(low, high)
+                a, b = block_links(int(band[low]), side[own], hashes[own], rows.column(5).slice(low, high - low), fewest, threshold)
+                if len(a):
+                    places = np.unique(np.concatenate([a, b]))
+                    found.append(np.stack([key[own], smallest_linked(key[own], a, b)])[:, places])
+            return pa.record_batch(list(map(pa.array, np.concatenate(found, 1))), ["a", "b"])
+
         for batch in batches:
-            good, last, own = [], None, np.empty(0)
-            for k, (a, one, other) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("a", "text_a", "text_b")), strict=True)):
-                if a != last:
-                    last, own = a, word_groups(one)
-                groups = word_groups(other)
-                shared = len(np.intersect1d(own, groups, assume_unique=True))
-                if shared >= threshold * (len(own) + len(groups) - shared):
-                    good.append(k)
-            yield batch.select(["a", "b"]).take(pa.array(good, pa.int64()))
-
-    hashes = sketches.select("key", "hashes")
-    likely = pairs.join(hashes.toDF("a", "hashes_a"), "a").join(hashes.toDF("b", "hashes_b"), "b") \
-        .select("a", "b", "hashes_a", "hashes_b").mapInArrow(prune, "a long, b long")
-    own = texts.select("key", "text")
-    return likely.join(own.toDF("b", "text_b"), "b").join(own.toDF("a", "text_a"), "a") \
-        .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long").distinct()
+            if not batch.num_rows:
+                continue
+            # The last block of a batch may go on in the next one.
+            blocks = batch.column(0).to_numpy()
+            last = int(np.searchsorted(blocks, blocks[-1]))
+            if held and (last or held[-1].column(0)[-1].as_py() != blocks[0]):
+                yield result([*held, batch.slice(0, last)])
+                held = []
+            elif last:
+                yield result([batch.slice(0, last)])
+            held.append(batch.slice(last))
+        if held:
+            yield result(held)
+
+    return meetings.select(*(c.split()[0] for c in MEETING.split(", "))).mapInArrow(compare, "a long, b long")
 
 
 def classes_of(links: DataFrame, folder: str) -> DataFrame:
@@ -153,7 +235,7 @@ def classes_of(links: DataFrame, folder: str) -> DataFrame:
 
 
 def link_texts(texts: DataFrame, threshold: float = THRESHOLD) -> tuple[DataFrame, DataFrame]:
-    """``key, class`` of all texts with words, and the verified links ``a, b`` between different texts."""
+    """``key, class`` of all texts with words, and links ``a, b`` between different texts that hold the classes together."""
     spark = texts.sparkSession
     folder = work_dir(spark, "near-duplicates")
     sketch(texts).write.parquet(f"{folder}/sketches")
@@ -161,38 +243,21 @@ def link_texts(texts: DataFrame, threshold: float = THRESHOLD) -> tuple[DataFram
     first = sketches.groupBy("same").agg(F.min("key").alias("key"))
     different = sketches.join(first, ["same", "key"], "left_semi").dropDuplicates(["key"])
     size = 4 * BAND_VALUES
-    bands = different.select("key", F.explode(F.array(*[
-        F.xxhash64(F.lit(i), F.substring("hashes", i * size + 1, size)) for i in range(BANDS)])).alias("band"))
-    pivots = bands.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    bands.join(pivots, "band").select("band", "key", "low", "high").write.parquet(f"{folder}/bands")
+    bands = different.select("key", F.posexplode(F.array(*[
+        F.xxhash64(F.lit(i), F.substring("hashes", i * size + 1, size)) for i in range(BANDS)])).alias("band", "value"))
+    blocks = bands.groupBy("value").agg(F.count("*").alias("n")).where("n > 1") \
+        .select("value", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("blocks"))
+    bands.join(blocks, "value").write.parquet(f"{folder}/bands")
     shared = spark.read.parquet(f"{folder}/bands")
-    ends = F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("key").alias("b")),
-                             F.struct(F.col("key").alias("a"), F.col("high").alias("b")))).alias("pair")
-    shared.select(ends).select("pair.*").where("a < b").distinct().write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    verified(pairs, different, texts, threshold).write.parquet(f"{folder}/links")
+    own, other = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"), F.col("other")
+    side = F.when(own == other, 0).when(own < other, 1).otherwise(2)
+    met = shared.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "key", "band", side.alias("side"), F.xxhash64("value", F.least(own, other), F.greatest(own, other)).alias("block"))
+    wanted = texts.select("key", "text").join(shared.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
+    meetings = met.join(different.select("key", "hashes").join(wanted, "key"), "key").repartition("block").sortWithinPartitions("block")
+    linked(meetings, threshold).where("a <> b").distinct().write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     found = classes_of(links, f"{folder}/classes")
-
-    # Texts outside the class of their band's first pivot meet one text of each other class in the band, another
-    # one in every band, so that a band with very many texts gives no more rows than it has texts and classes.
-    for turn in range(2):
-        placed = shared.join(found, "key", "left").select("band", "key", "low", F.coalesce("class", "key").alias("class"))
-        main = placed.where("key = low").select("band", F.col("class").alias("main"))
-        apart = placed.join(main, "band").where("class <> main").select("band", F.col("key").alias("k"), F.col("class").alias("c"))
-        others = placed.groupBy("band", "class").agg(F.min(F.struct(F.xxhash64("key", "band", F.lit(turn)), "key")).alias("p")) \
-            .select("band", "class", "p.key")
-        apart.join(others, "band").where("c <> class").select(F.least("k", "key").alias("a"), F.greatest("k", "key").alias("b")) \
-            .distinct().join(pairs, ["a", "b"], "left_anti").write.parquet(f"{folder}/rest-{turn}")
-        rest = spark.read.parquet(f"{folder}/rest-{turn}")
-        if rest.isEmpty():
-            continue
-        verified(rest, different, texts, threshold).write.parquet(f"{folder}/links-{turn}")
-        more = spark.read.parquet(f"{folder}/links-{turn}")
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            found = classes_of(links, f"{folder}/classes-{turn}")
-        pairs = pairs.unionByName(rest)
     members = sketches.select("key", "same").join(first.withColumnRenamed("key", "first"), "same")
     return members.join(found.withColumnRenamed("key", "first"), "first", "left") \
         .select("key", "first", F.coalesce("class", "first").alias("class")).distinct(), links

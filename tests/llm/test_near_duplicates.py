@@ -53,6 +53,25 @@ def test_chains_of_edits(spark):
     assert classes(spark, rows)[0] == brute_force(rows)
 
 
+def edited_copies(count):
+    """Copies of one page with a few words changed, about half of them just similar enough."""
+    rng = random.Random(7)
+    page = [f"w{k}" for k in range(300)]
+    rows = []
+    for i in range(count):
+        words = list(page)
+        for k in range(rng.randrange(3, 9)):
+            words[rng.randrange(300)] = f"edit{i}-{k}"
+        rows.append((i, " ".join(words)))
+    return rows
+
+
+def test_many_copies_in_one_band(spark):
+    rows = edited_copies(700)
+    got, _ = classes(spark, rows)
+    assert got == brute_force(rows)
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "  "), (4, "one two"), (5, "One  two"), (6, "one two three"), (7, "a b c d e f " * 9000), (7, "a b c d e f " * 9000), (8, "a b c d e f " * 30)]
     got, rest = classes(spark, rows)
