@@ -170,7 +170,7 @@ MEETING = "block long, band int, side int, key long, hashes binary, text string"
 
 
 def linked(meetings: DataFrame, threshold: float) -> DataFrame:
-    """``a, b``: each text that is similar to another of its block, and the smallest key it is linked with there.
+    """``a, b, n``: each text that is similar to others of its block, the smallest key it is linked with, and its links.
 
     ``meetings`` has the columns of ``MEETING``, a row for each text of a block; blocks are whole and in order.
     """
@@ -184,14 +184,14 @@ def linked(meetings: DataFrame, threshold: float) -> DataFrame:
             block, band, side, key = (rows.column(c).to_numpy() for c in range(4))
             hashes = np.frombuffer(b"".join(rows.column(4).to_pylist()), np.uint32).reshape(-1, VALUES)
             cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)]
-            found = [np.empty((2, 0), np.int64)]
+            found = [np.empty((3, 0), np.int64)]
             for low, high in zip(cuts, cuts[1:]):
                 own = slice(low, high)
                 a, b = block_links(int(band[low]), side[own], hashes[own], rows.column(5).slice(low, high - low), fewest, threshold)
                 if len(a):
-                    places = np.unique(np.concatenate([a, b]))
-                    found.append(np.stack([key[own], smallest_linked(key[own], a, b)])[:, places])
-            return pa.record_batch(list(map(pa.array, np.concatenate(found, 1))), ["a", "b"])
+                    places, n = np.unique(np.concatenate([a, b]), return_counts=True)
+                    found.append(np.stack([key[own][places], smallest_linked(key[own], a, b)[places], n]))
+            return pa.record_batch(list(map(pa.array, np.concatenate(found, 1))), ["a", "b", "n"])
 
         for batch in batches:
             if not batch.num_rows:
@@ -208,7 +208,7 @@ def linked(meetings: DataFrame, threshold: float) -> DataFrame:
         if held:
             yield result(held)
 
-    return meetings.select(*(c.split()[0] for c in MEETING.split(", "))).mapInArrow(compare, "a long, b long")
+    return meetings.select(*(c.split()[0] for c in MEETING.split(", "))).mapInArrow(compare, "a long, b long, n long")
 
 
 def classes_of(links: DataFrame, folder: str) -> DataFrame:
@@ -235,7 +235,7 @@ def classes_of(links: DataFrame, folder: str) -> DataFrame:
 
 
 def link_texts(texts: DataFrame, threshold: float = THRESHOLD) -> tuple[DataFrame, DataFrame]:
-    """``key, class`` of all texts with words, and links ``a, b`` between different texts that hold the classes together."""
+    """``key, class`` of all texts with words, and ``first, n_links`` of those that are similar to different texts."""
     spark = texts.sparkSession
     folder = work_dir(spark, "near-duplicates")
     sketch(texts).write.parquet(f"{folder}/sketches")
@@ -255,24 +255,26 @@ def link_texts(texts: DataFrame, threshold: float = THRESHOLD) -> tuple[DataFram
         "key", "band", side.alias("side"), F.xxhash64("value", F.least(own, other), F.greatest(own, other)).alias("block"))
     wanted = texts.select("key", "text").join(shared.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
     meetings = met.join(different.select("key", "hashes").join(wanted, "key"), "key").repartition("block").sortWithinPartitions("block")
-    linked(meetings, threshold).where("a <> b").distinct().write.parquet(f"{folder}/links")
+    linked(meetings, threshold).write.parquet(f"{folder}/linked")
+    similar = spark.read.parquet(f"{folder}/linked")
+    similar.where("a <> b").select("a", "b").distinct().write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     found = classes_of(links, f"{folder}/classes")
     members = sketches.select("key", "same").join(first.withColumnRenamed("key", "first"), "same")
     return members.join(found.withColumnRenamed("key", "first"), "first", "left") \
-        .select("key", "first", F.coalesce("class", "first").alias("class")).distinct(), links
+        .select("key", "first", F.coalesce("class", "first").alias("class")).distinct(), \
+        similar.groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("n_links"))
 
 
 def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id, class_id, n_links, n_class`` of every row of ``documents``.
 
-    ``class_id`` is the smallest doc_id of a class, ``n_class`` its number of rows.  ``n_links`` counts the
-    links to different texts that were verified for a row's text; in large classes these are links to a few
-    pivots, not to every member.  Texts without words are alone in their class.
+    ``class_id`` is the smallest doc_id of a class, ``n_class`` its number of rows.  ``n_links`` is the
+    number of different texts that are similar to a row's text; copies of one text count once.  Texts without
+    words are alone in their class.
     """
     rows = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
-    found, links = link_texts(rows.select("key", "text"), threshold)
-    degree = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("n_links"))
+    found, degree = link_texts(rows.select("key", "text"), threshold)
     placed = rows.drop("text").join(found.join(degree, "first", "left").drop("first"), "key", "left") \
         .withColumn("class", F.coalesce("class", "key"))
     totals = placed.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n_class"))

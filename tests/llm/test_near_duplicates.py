@@ -72,6 +72,14 @@ def test_many_copies_in_one_band(spark):
     assert got == brute_force(rows)
 
 
+def test_every_similar_text_is_counted(spark):
+    rows = edited_copies(300)
+    sets = [groups(t) for _, t in rows]
+    similar = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    _, found = classes(spark, [*rows, (300, rows[0][1])])
+    assert [found[i].n_links for i in range(301)] == [*similar, similar[0]]
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "  "), (4, "one two"), (5, "One  two"), (6, "one two three"), (7, "a b c d e f " * 9000), (7, "a b c d e f " * 9000), (8, "a b c d e f " * 30)]
     got, rest = classes(spark, rows)
