@@ -5,10 +5,10 @@ form.  A name or a nickname has no form, but the corpus shows which terms betray
 identifier: those that stand near it in different places and hardly anywhere else.
 The information that a term gives about an identifier (their pointwise mutual
 information) is set against the identifier's own information; a term that discloses
-more than a given share of it is treated like the identifier.
+more than a given share of it is treated like the identifier, wherever it stands.
 
-Everything is DataFrame functions.  Texts are read once for identifiers and once to
-count words, and what is found in them travels without the text.
+Everything is DataFrame functions.  Texts are read for identifiers, to count words and
+to find the disclosing ones; only texts that hold such a word are joined.
 """
 
 from __future__ import annotations
@@ -34,9 +34,10 @@ DISCLOSURE = 0.9
 LEAST_PLACES = 2
 
 
-def located(text: Column, pattern: str, offset: Column) -> Column:
+def located(text: Column, pattern: str | Column, offset: Column) -> Column:
     """Every match as ``start, end, value``, in characters after ``offset``."""
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pattern = F.lit(pattern)
+    matches = F.regexp_extract_all(text, pattern, F.lit(0))
     gaps = F.slice(F.split(text, pattern, -1), 1, F.size(matches))
     start = F.struct(offset.alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found"))
 
@@ -81,24 +82,36 @@ def identifiers(text: Column) -> Column:
     return F.array_sort(F.concat(*[of_kind(k, kind) for k, kind in enumerate(PATTERNS)]))
 
 
+def words_of(text: str) -> Column:
+    """The different words of a text column, in lower case."""
+    return F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+"))
+
+
 def revealing_terms(found: DataFrame, texts: DataFrame, disclosure: float, least_places: int) -> DataFrame:
-    """``key, terms`` (``start, kind, end, value``): the terms near identifiers that give them away.
+    """``term``: the terms near identifiers that give them away.
 
-    ``found`` has ``key, spans, near`` of the texts with identifiers, ``texts`` the column ``text`` of all.
+    ``found`` has ``key, near`` of the texts with identifiers, ``texts`` the column ``text`` of all.
     Copies of a place count once, so that copied texts are no evidence.
     """
-    near = found.select("key", F.explode("near").alias("n")).select("key", "n.entity", "n.place", F.explode("n.terms").alias("t")) \
-        .select("key", "entity", "place", F.lower("t.value").alias("term"), "t.start", "t.end")
+    near = found.select(F.explode("near").alias("n")).select("n.entity", "n.place", F.explode("n.terms").alias("term"))
     total = texts.count()
     places = near.groupBy("entity").agg(F.count_distinct("place").alias("n_entity"))
     both = near.groupBy("entity", "term").agg(F.count_distinct("place").alias("n_both")).where(F.col("n_both") >= least_places)
-    words = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term")) \
-        .groupBy("term").agg(F.count("*").alias("n_term"))
+    words = texts.select(F.explode(words_of("text")).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     own = F.log2(F.lit(float(max(total, 1))) / F.col("n_entity"))
     given = own + F.log2(F.col("n_both") / F.greatest("n_term", "n_both"))
-    telling = both.join(places, "entity").join(words, "term").where((own > 0) & (given >= disclosure * own)).select("entity", "term")
-    return near.join(telling, ["entity", "term"]).groupBy("key").agg(F.array_sort(F.collect_set(F.struct(
-        "start", F.lit(KINDS.index("term")).alias("kind"), "end", F.col("term").alias("value")))).alias("terms"))
+    return both.join(places, "entity").join(words, "term").where((own > 0) & (given >= disclosure * own)).select("term").distinct()
+
+
+def places_of(terms: DataFrame, texts: DataFrame) -> DataFrame:
+    """``key, terms`` (``start, kind, end, value``): where ``terms`` stand as whole words in ``texts`` (``key, text``)."""
+    held = texts.select("key", F.explode(words_of("text")).alias("term")).join(terms, "term") \
+        .groupBy("key").agg(F.array_sort(F.collect_set("term")).alias("held"))
+    # Terms consist of letters, so they are patterns as they are.
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("held", "|"), F.lit(r")(?!\p{L})"))
+    spans = F.transform(located(F.col("text"), pattern, F.lit(0)), lambda t: F.struct(
+        t["start"], F.lit(KINDS.index("term")).alias("kind"), t["end"], F.lower(t["value"]).alias("value")))
+    return texts.join(held, "key").dropDuplicates(["key"]).select("key", spans.alias("terms"))
 
 
 def find_personal_data(documents: DataFrame, disclosure: float = DISCLOSURE, least_places: int = LEAST_PLACES) -> DataFrame:
@@ -106,22 +119,25 @@ def find_personal_data(documents: DataFrame, disclosure: float = DISCLOSURE, lea
 
     The key is a hash of id and text, so repeated rows share it.  A null text is an empty one.
     """
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")) \
+        .withColumn("key", F.xxhash64("doc_id", "text"))
     text = F.col("text")
 
     def around(span: Column) -> Column:
         begin = F.greatest(span["start"] - NEAR, F.lit(0))
         before = F.substr(text, begin + 1, span["start"] - begin)
         after = F.substr(text, span["end"] + 1, F.lit(NEAR))
+        terms = F.concat(*[F.regexp_extract_all(part, F.lit(TERM), F.lit(0)) for part in (before, after)])
         return F.struct(F.concat_ws(":", span["kind"].cast("string"), F.lower(span["value"])).alias("entity"),
                         F.xxhash64(F.lower(before), F.lower(after)).alias("place"),
-                        F.concat(located(before, TERM, begin), located(after, TERM, span["end"])).alias("terms"))
+                        F.array_distinct(F.transform(terms, F.lower)).alias("terms"))
 
     folder = work_dir(documents.sparkSession, "personal-data")
-    texts.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text", identifiers(text).alias("spans")) \
+    texts.select("doc_id", "key", "text", identifiers(text).alias("spans")) \
         .select("doc_id", "key", "spans", F.transform("spans", around).alias("near")).write.parquet(folder)
     found = documents.sparkSession.read.parquet(folder)
-    terms = revealing_terms(found.where(F.size("spans") > 0).dropDuplicates(["key"]), texts, disclosure, least_places)
+    telling = revealing_terms(found.where(F.size("spans") > 0).dropDuplicates(["key"]), texts, disclosure, least_places)
+    terms = places_of(telling, texts.select("key", "text"))
     own = F.filter("terms", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     return found.drop("near").join(terms, "key", "left").withColumn("terms", own)
 

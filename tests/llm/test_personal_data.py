@@ -61,3 +61,14 @@ def test_disclosing_terms_are_replaced(spark):
     assert all(clean[i] == rows[i][1] for i in range(40))
     assert p.replace_personal_data(df).columns == df.columns and p.replace_personal_data(df).count() == len(rows)
     assert p.replace_personal_data(df.limit(0)).count() == 0
+
+
+def test_disclosing_terms_are_replaced_wherever_they_stand(spark):
+    filler = "green paper light quiet house river stone " * 3
+    rows = [(i, f"{filler}{i}") for i in range(5000)]
+    rows += [(6000, f"ask Zebulon at zeb@mail.example {filler}zebulon"), (6001, f"the clerk Zebulon, zeb@mail.example {filler}"),
+             (6002, f"{filler}ZEBULON, Zebulons"), (6003, f"\U0001f600 Zebulon {filler}")]
+    clean = {r.doc_id: r.text for r in p.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean[6000] == f"ask <term> at <email> {filler}<term>"
+    assert clean[6002] == f"{filler}<term>, Zebulons" and clean[6003] == f"\U0001f600 <term> {filler}"
+    assert all(clean[i] == text for i, text in rows[:5000])
