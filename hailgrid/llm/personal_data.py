@@ -90,14 +90,17 @@ def words_of(text: str) -> Column:
 def revealing_terms(found: DataFrame, texts: DataFrame, disclosure: float, least_places: int) -> DataFrame:
     """``term``: the terms near identifiers that give them away.
 
-    ``found`` has ``key, near`` of the texts with identifiers, ``texts`` the column ``text`` of all.
-    Copies of a place count once, so that copied texts are no evidence.
+    ``found`` has ``copy, near`` of all texts, ``texts`` has ``copy, text``; copies of one text share ``copy``.
+    Everything is counted over different texts, so copies neither hide a term nor betray one.  A term must
+    also stand near the identifier in ``least_places`` different places, because copies may differ elsewhere.
     """
-    near = found.select(F.explode("near").alias("n")).select("n.entity", "n.place", F.explode("n.terms").alias("term"))
-    total = texts.count()
-    places = near.groupBy("entity").agg(F.count_distinct("place").alias("n_entity"))
-    both = near.groupBy("entity", "term").agg(F.count_distinct("place").alias("n_both")).where(F.col("n_both") >= least_places)
-    words = texts.select(F.explode(words_of("text")).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    near = found.where(F.size("near") > 0).dropDuplicates(["copy"]).select("copy", F.explode("near").alias("n")) \
+        .select("copy", "n.entity", "n.place", "n.terms")
+    total = found.select("copy").distinct().count()
+    places = near.groupBy("entity").agg(F.count_distinct("copy").alias("n_entity"))
+    both = near.select("copy", "entity", "place", F.explode("terms").alias("term")).groupBy("entity", "term") \
+        .agg(F.count_distinct("copy").alias("n_both"), F.count_distinct("place").alias("n_places")).where(F.col("n_places") >= least_places)
+    words = texts.dropDuplicates(["copy"]).select(F.explode(words_of("text")).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     own = F.log2(F.lit(float(max(total, 1))) / F.col("n_entity"))
     given = own + F.log2(F.col("n_both") / F.greatest("n_term", "n_both"))
     return both.join(places, "entity").join(words, "term").where((own > 0) & (given >= disclosure * own)).select("term").distinct()
@@ -120,7 +123,7 @@ def find_personal_data(documents: DataFrame, disclosure: float = DISCLOSURE, lea
     The key is a hash of id and text, so repeated rows share it.  A null text is an empty one.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")) \
-        .withColumn("key", F.xxhash64("doc_id", "text"))
+        .withColumns({"key": F.xxhash64("doc_id", "text"), "copy": F.xxhash64("text")})
     text = F.col("text")
 
     def around(span: Column) -> Column:
@@ -133,13 +136,13 @@ def find_personal_data(documents: DataFrame, disclosure: float = DISCLOSURE, lea
                         F.array_distinct(F.transform(terms, F.lower)).alias("terms"))
 
     folder = work_dir(documents.sparkSession, "personal-data")
-    texts.select("doc_id", "key", "text", identifiers(text).alias("spans")) \
-        .select("doc_id", "key", "spans", F.transform("spans", around).alias("near")).write.parquet(folder)
+    texts.select("doc_id", "key", "copy", "text", identifiers(text).alias("spans")) \
+        .select("doc_id", "key", "copy", "spans", F.transform("spans", around).alias("near")).write.parquet(folder)
     found = documents.sparkSession.read.parquet(folder)
-    telling = revealing_terms(found.where(F.size("spans") > 0).dropDuplicates(["key"]), texts, disclosure, least_places)
+    telling = revealing_terms(found, texts.select("copy", "text"), disclosure, least_places)
     terms = places_of(telling, texts.select("key", "text"))
     own = F.filter("terms", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    return found.drop("near").join(terms, "key", "left").withColumn("terms", own)
+    return found.drop("near", "copy").join(terms, "key", "left").withColumn("terms", own)
 
 
 def replace_personal_data(documents: DataFrame) -> DataFrame:

@@ -72,3 +72,11 @@ def test_disclosing_terms_are_replaced_wherever_they_stand(spark):
     assert clean[6000] == f"ask <term> at <email> {filler}<term>"
     assert clean[6002] == f"{filler}<term>, Zebulons" and clean[6003] == f"\U0001f600 <term> {filler}"
     assert all(clean[i] == text for i, text in rows[:5000])
+
+
+def test_copies_do_not_hide_disclosing_terms(spark):
+    rows = [(i, f"green paper light quiet house {i}") for i in range(3000)]
+    rows += [(4000 + i, "ask Zebulon at zeb@mail.example") for i in range(300)] + [(5000, "the clerk Zebulon, zeb@mail.example wrote")]
+    clean = {r.doc_id: r.text for r in p.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {clean[4000 + i] for i in range(300)} == {"ask <term> at <email>"}
+    assert clean[5000] == "the clerk <term>, <email> wrote"
