@@ -137,9 +137,11 @@ def find_personal_data(documents: DataFrame, disclosure: float = DISCLOSURE, lea
 
     folder = work_dir(documents.sparkSession, "personal-data")
     texts.select("doc_id", "key", "copy", "text", identifiers(text).alias("spans")) \
-        .select("doc_id", "key", "copy", "spans", F.transform("spans", around).alias("near")).write.parquet(folder)
-    found = documents.sparkSession.read.parquet(folder)
-    telling = revealing_terms(found, texts.select("copy", "text"), disclosure, least_places)
+        .select("doc_id", "key", "copy", "spans", F.transform("spans", around).alias("near")).write.parquet(f"{folder}/found")
+    found = documents.sparkSession.read.parquet(f"{folder}/found")
+    # Written, the terms have a known size, and a small table of them meets the texts without a shuffle of all words.
+    revealing_terms(found, texts.select("copy", "text"), disclosure, least_places).write.parquet(f"{folder}/terms")
+    telling = documents.sparkSession.read.parquet(f"{folder}/terms")
     terms = places_of(telling, texts.select("key", "text"))
     own = F.filter("terms", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     return found.drop("near", "copy").join(terms, "key", "left").withColumn("terms", own)
