@@ -119,6 +119,12 @@ def report_hour(c) -> Column:
     return F.when(valid_time(t), F.substring(F.lpad(t, 4, "0"), 1, 2).try_cast("int"))
 
 
+def report_minute(c) -> Column:
+    """Minutes of a valid report time since 12:00 UTC, when a report day starts, else null."""
+    t = F.lpad(_col(c), 4, "0")
+    return F.when(valid_time(_col(c)), (F.substring(t, 1, 2).try_cast("int") * 60 + F.substring(t, 3, 2).try_cast("int") + 720) % 1440)
+
+
 def make_point(lon="Lon", lat="Lat") -> Column:
     """A point as ``struct<x, y>`` (x = longitude, y = latitude)."""
     return F.struct(_col(lon).cast("double").alias("x"), _col(lat).cast("double").alias("y"))
