@@ -95,33 +95,32 @@ def orient_sign(ax, ay, bx, by, px, py) -> Column:
     return F.expr(orient_sign_sql(ax, ay, bx, by, px, py))
 
 
-def tract_status_sql(edges: str, px: str, py: str) -> str:
-    """Crossings and boundary flags of point ``(px, py)`` against one polygon's edges.
-
-    Returns ``struct<c:int, on:boolean, oa:boolean, os:boolean, oc:boolean>``:
-    ``c`` is the number of edges crossed by the ray to +x (parity decides
-    inside for any ring direction, holes and parts included), ``on`` whether
-    the point lies on an edge, ``oa`` / ``os`` / ``oc`` whether it lies on an
-    edge flagged as outline of the whole coverage / of its state / of the
-    index's tract subset.  Only edges that straddle
-    the point's latitude or whose box holds the point need an orientation.
+# What a point can be to a polygon, as bits: inside by parity, on an edge, and on an edge of the outline
+# of the whole coverage, of its state's, and of the index's subset.
+INSIDE, ON_EDGE, ON_ALL, ON_STATE, ON_SUBSET = 1, 2, 4, 8, 16
+
+
+def tract_status_sql(edges: str, odd: str, px: str, py: str, east: str) -> str:
+    """Bits telling where point ``(px, py)`` lies to a polygon, from the polygon's edges in the point's grid cell.
+
+    An edge is a struct of its ends and ``bits``, what a point on it is.  INSIDE says nothing about a point on an edge.
+
+    The parity counts the edges that a ray from the point to +x crosses, and the edge ends north of the point and
+    not west of ``east``, the cell's east side.  The ends make up for the edges of other cells: all over the
+    cell, the count differs from "inside" by the same parity ``odd``, which the index keeps
+    (see :func:`hailgrid.operators.spatial.odd_cells`).  Only edges that straddle the point's latitude or whose
+    box holds the point need an orientation.
     """
     straddle = f"((te.y1 > {py}) != (te.y2 > {py}))"
-    inbox = (f"({px} >= least(te.x1, te.x2) AND {px} <= greatest(te.x1, te.x2) "
-             f"AND {py} >= least(te.y1, te.y2) AND {py} <= greatest(te.y1, te.y2))")
+    inbox = (f"({py} >= least(te.y1, te.y2) AND {py} <= greatest(te.y1, te.y2) "
+             f"AND {px} >= least(te.x1, te.x2) AND {px} <= greatest(te.x1, te.x2))")
+    ends = f"((te.x1 >= {east} AND te.y1 > {py}) != (te.x2 >= {east} AND te.y2 > {py}))"
     sign = orient_sign_sql("te.x1", "te.y1", "te.x2", "te.y2", px, py)
-    step = (
-        f"aggregate(array({sign}), ts, (tz, tg) -> named_struct("
-        f"'c', tz.c + CASE WHEN {straddle} AND tg != 0 AND ((tg > 0) = (te.y2 > te.y1)) THEN 1 ELSE 0 END, "
-        f"'on', tz.on OR ({inbox} AND tg = 0), "
-        f"'oa', tz.oa OR ({inbox} AND tg = 0 AND te.oa), "
-        f"'os', tz.os OR ({inbox} AND tg = 0 AND te.os), "
-        f"'oc', tz.oc OR ({inbox} AND tg = 0 AND te.oc)))"
-    )
-    return (
-        f"aggregate({edges}, named_struct('c', 0, 'on', false, 'oa', false, 'os', false, 'oc', false), "
-        f"(ts, te) -> CASE WHEN {straddle} OR {inbox} THEN {step} ELSE ts END)"
-    )
+    crossed = f"({straddle} AND (tg > 0) = (te.y2 > te.y1))"
+    step = (f"aggregate(array({sign}), ts, (tz, tg) -> CASE WHEN tg = 0 AND {inbox} THEN tz | te.bits "
+            f"WHEN {crossed} != {ends} THEN tz ^ {INSIDE} ELSE tz END)")
+    return (f"aggregate({edges}, {odd}, (ts, te) -> CASE WHEN {straddle} OR {inbox} THEN {step} "
+            f"WHEN {ends} THEN ts ^ {INSIDE} ELSE ts END)")
 
 
 def ring_edges_sql(ring: str) -> str:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from hailgrid.functions.columns import (
     fill_and_round, fill_count, hail_risk_score, is_finite,
 )
-from hailgrid.operators.spatial import SpatialIndex, spread
+from hailgrid.operators.spatial import SpatialIndex
 from hailgrid.operators.tracts import enrich_tracts, with_row_multiplicity
 
 VARIANTS = ("per_state", "combined", "finite")
@@ -46,7 +46,7 @@ def count_reports_within(index: SpatialIndex, reports: DataFrame, keys=("report_
     """
     pre = reports.groupBy(*keys, "Lon", "Lat").agg(F.count(F.lit(1)).alias("_n"))
     # A filter on the location would be moved below the aggregate and plan the containment test twice.
-    located = index.classify(spread(pre)).select(*keys, F.col("_loc.g").alias("GEOID"), F.col("_loc.st").alias("STATEFP"), "_n")
+    located = index.classify(pre).select(*keys, F.col("_loc.g").alias("GEOID"), F.col("_loc.st").alias("STATEFP"), "_n")
     inside = F.when(F.col("GEOID").isNotNull(), F.col("_n"))
     return located.groupBy(*keys, "GEOID", "STATEFP").agg(F.sum(inside).alias("reports")).where("reports > 0")
 

@@ -5,10 +5,10 @@ a nested-loop join.  Instead each point is given one grid cell and each
 polygon is indexed under the cells for which it can decide containment, so
 the join becomes an equi-join on the cell key:
 
-* A point's containment is decided by casting a ray towards +x.  Only edges
-  that reach the point's grid row and extend at least to the cell's west
-  side can cross that ray or hold the point, so each edge is filed under
-  those cells only, and every cell keeps a short edge list per polygon.
+* Each polygon edge is filed under the cells that its box touches, and under
+  no others.  A cell also keeps, for each polygon, one constant that stands for
+  all edges elsewhere, so a point is tested against the edges of its own
+  cell only, and a cell deep inside a polygon needs no edges at all.
 * One index row per cell carries all polygons of that cell.  A point joins
   exactly one index row, and a single higher-order expression evaluates all
   candidate polygons, so no pair is ever emitted twice and no per-point
@@ -31,7 +31,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailgrid.functions.geometry import bbox, ring_edges_sql, tract_status_sql, vertex_count
+from hailgrid.functions.geometry import (
+    INSIDE, ON_ALL, ON_EDGE, ON_STATE, ON_SUBSET, bbox, ring_edges_sql, tract_status_sql, vertex_count,
+)
 from hailgrid.session import checkpoint_dir
 
 # Rough in-memory bytes per indexed edge (six fields and array overhead).
@@ -41,15 +43,6 @@ DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 DEFAULT_POSITION_BROADCAST_ROWS = 1_500_000
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over twice the cluster's cores before a CPU-heavy step.
-
-    Containment tests cost far more per row than moving the (already
-    reduced) positions, and a round-robin layout also splits hot storm cells.
-    """
-    n = max(8, 2 * df.sparkSession.sparkContext.defaultParallelism)
-    return df.repartition(n)
-
 def tract_edges(tracts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per polygon edge: ``GEOID, STATEFP, x1, y1, x2, y2`` (null geometry gives none).
 
@@ -132,14 +125,15 @@ class SpatialIndex:
                   .withColumn("_pcy", F.when(finite, F.floor(F.col(lat) / F.lit(s))))
         idx = self._joinable().withColumnRenamed("cx", "_icx").withColumnRenamed("cy", "_icy")
         j = p.join(idx, (F.col("_pcx") == F.col("_icx")) & (F.col("_pcy") == F.col("_icy")), "left")
-        status = F.expr(point_status_sql("_tracts", lon, lat))
-        return j.withColumn(name, status).drop("_pcx", "_pcy", "_icx", "_icy", "_tracts")
+        j = j.withColumn("_east", (F.col("_pcx") + 1) * F.lit(s))
+        status = F.expr(point_status_sql("_tracts", lon, lat, "_east"))
+        return j.withColumn(name, status).drop("_pcx", "_pcy", "_icx", "_icy", "_east", "_tracts")
 
     def classify_rows(self, rows: DataFrame, lon: str = "Lon", lat: str = "Lat", name: str = "_loc",
                       broadcast_limit_rows: int = DEFAULT_POSITION_BROADCAST_ROWS) -> DataFrame:
         """:meth:`classify` for large row sets: each distinct position is classified once.
 
-        Distinct positions are spread evenly over the cluster, classified,
+        Distinct positions are classified where their shuffle put them
         and checkpointed to the shared checkpoint folder.  When their count
         is within ``broadcast_limit_rows`` they are broadcast back to the
         rows, which then never move; otherwise rows and positions are
@@ -149,7 +143,6 @@ class SpatialIndex:
         checkpoint_dir(spark)
         positions = rows.select(F.col(lon).alias("_plon"), F.col(lat).alias("_plat")) \
             .where(F.col("_plon").isNotNull() & F.col("_plat").isNotNull()).distinct()
-        positions = spread(positions)
         classified = self.classify(positions, "_plon", "_plat", name).checkpoint(eager=True)
         n = classified.count()
         side = F.broadcast(classified) if n <= broadcast_limit_rows else classified
@@ -167,28 +160,27 @@ class SpatialIndex:
                 .drop("_loc")
 
 
-def point_status_sql(tracts: str, px: str, py: str) -> str:
+def point_status_sql(tracts: str, px: str, py: str, east: str) -> str:
     """SQL folding a point over the polygons of its cell (see :meth:`SpatialIndex.classify`)."""
     init = ("named_struct('g', CAST(NULL AS STRING), 'st', CAST(NULL AS STRING), 'b', false, 'oa', false, "
             "'bs', CAST(array() AS ARRAY<STRING>), 'os', CAST(array() AS ARRAY<STRING>), "
             "'gc', false, 'bc', false, 'occ', false)")
-    per_tract = tract_status_sql("pt.edges", px, py)
-    inside = "(NOT pr.on AND pr.c % 2 = 1)"
+    def has(bits: int) -> str:
+        return f"(pr & {bits}) != 0"
+
+    inside, on = f"(pr & {INSIDE | ON_EDGE}) = {INSIDE}", has(ON_EDGE)
     fold = (
-        f"aggregate(array({per_tract}), pa, (pb, pr) -> named_struct("
+        f"aggregate(array({tract_status_sql('pt.edges', 'pt.odd', px, py, east)}), pa, (pb, pr) -> "
+        f"CASE WHEN pr = 0 THEN pb ELSE named_struct("
         f"'g', CASE WHEN {inside} THEN pt.g ELSE pb.g END, "
         f"'st', CASE WHEN {inside} THEN pt.s ELSE pb.st END, "
-        f"'b', pb.b OR pr.on, 'oa', pb.oa OR pr.oa, "
-        f"'bs', CASE WHEN pr.on THEN array_union(pb.bs, array(pt.s)) ELSE pb.bs END, "
-        f"'os', CASE WHEN pr.os THEN array_union(pb.os, array(pt.s)) ELSE pb.os END, "
+        f"'b', pb.b OR {on}, 'oa', pb.oa OR {has(ON_ALL)}, "
+        f"'bs', CASE WHEN {on} THEN array_union(pb.bs, array(pt.s)) ELSE pb.bs END, "
+        f"'os', CASE WHEN {has(ON_STATE)} THEN array_union(pb.os, array(pt.s)) ELSE pb.os END, "
         f"'gc', CASE WHEN {inside} THEN pt.c ELSE pb.gc END, "
-        f"'bc', pb.bc OR (pr.on AND pt.c), 'occ', pb.occ OR pr.oc))"
-    )
-    return (
-        f"CASE WHEN {tracts} IS NULL THEN {init} ELSE aggregate({tracts}, {init}, (pa, pt) -> "
-        f"CASE WHEN {px} < pt.x0 OR {px} > pt.x1 OR {py} < pt.y0 OR {py} > pt.y1 THEN pa "
-        f"ELSE {fold} END) END"
+        f"'bc', pb.bc OR ({on} AND pt.c), 'occ', pb.occ OR {has(ON_SUBSET)}) END)"
     )
+    return f"CASE WHEN {tracts} IS NULL THEN {init} ELSE aggregate({tracts}, {init}, (pa, pt) -> {fold}) END"
 
 
 def covered_all(status: str = "_loc") -> Column:
@@ -237,31 +229,42 @@ def build_index(tracts: DataFrame, with_outline: bool = False, cell_size: float
         tracts = tracts.withColumn("in_subset", F.lit(True))
     t = tracts.where(F.col("geometry").isNotNull()).select("GEOID", "STATEFP", "geometry", "in_subset") \
               .withColumn("_bb", bbox("geometry"))
-    width = F.col("_bb.x1") - F.col("_bb.x0")
-    vertices = vertex_count("geometry")
-    stats = t.agg(F.percentile_approx(width, 0.5).alias("w"), F.sum(vertices).alias("v"),
-                  F.sum(vertices * width).alias("vw")).first()
+    width, height = F.col("_bb.x1") - F.col("_bb.x0"), F.col("_bb.y1") - F.col("_bb.y0")
+    stats = t.agg(F.percentile_approx(width, 0.5).alias("w"), F.sum(vertex_count("geometry")).alias("v"),
+                  F.sum(width * height).alias("area")).first()
     s = cell_size or choose_cell_size(stats["w"])
-    # Each edge is filed under up to as many cells as its own polygon is wide, and half as many again for its height.
-    estimate = 1.5 * BYTES_PER_INDEXED_EDGE * ((stats["v"] or 0) + (stats["vw"] or 0.0) / s)
-    t = t.select("GEOID", "STATEFP", "geometry", "in_subset",
-                 F.col("_bb.x0").alias("bx0"), F.col("_bb.y0").alias("by0"),
-                 F.col("_bb.x1").alias("bx1"), F.col("_bb.y1").alias("by1"))
-    e = tract_edges(t, keep=("in_subset", "bx0", "by0", "bx1", "by1"))
+    # An edge is filed once, or twice if it crosses a side of a cell; polygons fill up to their boxes with cells.
+    estimate = BYTES_PER_INDEXED_EDGE * (2 * (stats["v"] or 0) + (stats["area"] or 0.0) / s ** 2)
+    e = tract_edges(t, keep=("in_subset",))
     if with_outline:
         e = flag_outline_edges(e)
     else:
         e = e.withColumn("oa", F.lit(False)).withColumn("os", F.lit(False)).withColumn("oc", F.lit(False))
-    lit_s = F.lit(s)
-    e = e.withColumn("cy", F.explode(F.sequence(F.floor(F.least("y1", "y2") / lit_s),
-                                                F.floor(F.greatest("y1", "y2") / lit_s))))
-    e = e.withColumn("cx", F.explode(F.sequence(F.floor(F.col("bx0") / lit_s),
-                                                F.floor(F.greatest("x1", "x2") / lit_s))))
-    per_tract = e.repartition("cx", "cy").groupBy("cx", "cy", "GEOID", "STATEFP", "in_subset",
-                                                  "bx0", "by0", "bx1", "by1") \
-        .agg(F.collect_list(F.struct("x1", "y1", "x2", "y2", "oa", "os", "oc")).alias("edges"))
-    cells = per_tract.groupBy("cx", "cy").agg(F.collect_list(F.struct(
-        F.col("GEOID").alias("g"), F.col("STATEFP").alias("s"), F.col("in_subset").alias("c"),
-        F.col("bx0").alias("x0"), F.col("by0").alias("y0"),
-        F.col("bx1").alias("x1"), F.col("by1").alias("y1"), "edges")).alias("_tracts"))
+    e = e.withColumns({name: F.floor(f(*ends) / F.lit(s)) for name, f, ends in (
+        ("west", F.least, ("x1", "x2")), ("east", F.greatest, ("x1", "x2")),
+        ("south", F.least, ("y1", "y2")), ("north", F.greatest, ("y1", "y2")))})
+    polygon = ["GEOID", "STATEFP", "in_subset"]
+    bits = F.lit(ON_EDGE) + sum(F.col(flag).cast("int") * bit for flag, bit in (("oa", ON_ALL), ("os", ON_STATE), ("oc", ON_SUBSET)))
+    filed = e.withColumn("cx", F.explode(F.sequence("west", "east"))).withColumn("cy", F.explode(F.sequence("south", "north"))) \
+        .select("cx", "cy", *polygon, F.struct("x1", "y1", "x2", "y2", bits.alias("bits")).alias("edge"), F.lit(0).alias("odd"))
+    cells = filed.unionByName(odd_cells(e, polygon), allowMissingColumns=True).repartition("cx", "cy") \
+        .groupBy("cx", "cy", *polygon).agg(F.collect_list("edge").alias("edges"), F.max("odd").alias("odd")) \
+        .groupBy("cx", "cy").agg(F.collect_list(F.struct(
+            F.col("GEOID").alias("g"), F.col("STATEFP").alias("s"), F.col("in_subset").alias("c"), "odd", "edges")).alias("_tracts"))
     return SpatialIndex(cells=cells, cell_size=s, broadcast=estimate <= broadcast_limit_bytes)
+
+
+def odd_cells(edges: DataFrame, polygon: list[str]) -> DataFrame:
+    """Cells whose polygon has an odd number of edges that lie in rows further north and cross the cell's east side, extended.
+
+    For a point in a cell, the ends of all edges of a closed polygon in the quadrant north of the point and east of
+    the cell are even in number.  Edges that touch the cell are looked at with the point.  Of the others, those in the cell's
+    own row have as many ends there as the ray to +x crosses edges, give or take two, and those further south have none.
+    What remains are the edges counted here, so they are the constant between a cell's count and "inside".
+    """
+    crossings = edges.where("west < east").select(*polygon, F.explode(F.sequence("west", F.col("east") - 1)).alias("cx"), "south") \
+        .groupBy(*polygon, "cx", "south").agg((F.count("*") % 2).alias("n")).where("n = 1") \
+        .groupBy(*polygon, "cx").agg(F.collect_list("south").alias("rows"))
+    return crossings.withColumn("cy", F.explode(F.sequence(F.array_min("rows"), F.array_max("rows") - 1))) \
+        .where(F.size(F.filter("rows", lambda row: row > F.col("cy"))) % 2 == 1) \
+        .select("cx", "cy", *polygon, F.lit(1).alias("odd"))

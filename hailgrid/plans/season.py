@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions.columns import report_hour
 from hailgrid.operators.scoring import count_reports_within
-from hailgrid.operators.spatial import covered_all, spread, tract_edges
+from hailgrid.operators.spatial import covered_all, tract_edges
 from hailgrid.plans.context import HailContext
 from hailgrid.plans.sql_fragments import check_sql
 from hailgrid.sources.reports import (
@@ -68,7 +68,7 @@ def _classified_reports(ctx: HailContext, reports: DataFrame | None = None) -> D
 def _classified_counts(ctx: HailContext, keys) -> DataFrame:
     """Located first-delivery report counts per ``keys`` and position, with coverage status ``_loc``."""
     pre = ctx.first_reports().groupBy(*keys, "Lon", "Lat").agg(F.count(F.lit(1)).alias("_n"))
-    return ctx.coverage_index.classify(spread(pre))
+    return ctx.coverage_index.classify(pre)
 
 
 def storm_day_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,7 +117,7 @@ def tract_hail_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = HailContext(spark, tables_dir)
     pre = ctx.first_reports().groupBy("report_day", "Lon", "Lat").agg(
         F.count(F.lit(1)).alias("_n"), F.max(_positive_size()).alias("_max"))
-    located = ctx.index.locate(spread(pre))
+    located = ctx.index.locate(pre)
     return located.groupBy("GEOID", "STATEFP").agg(
         F.count_distinct("report_day").alias("hail_days"),
         F.sum("_n").cast("long").alias("reports"),
@@ -132,7 +132,7 @@ def max_hail_size_by_tract_day(spark: SparkSession, tables_dir: str) -> DataFram
     pre = ctx.first_reports().groupBy("report_day", "Lon", "Lat").agg(
         F.count(F.lit(1)).alias("_n"), F.max(_positive_size()).alias("_max"),
         F.count(_positive_size()).alias("_sized"))
-    located = ctx.index.locate(spread(pre))
+    located = ctx.index.locate(pre)
     return located.groupBy("report_day", "GEOID").agg(
         F.sum("_n").cast("long").alias("reports"),
         F.max("_max").cast("int").alias("max_size"),

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions.columns import report_minute
 from hailgrid.operators.components import connected_components
-from hailgrid.operators.spatial import spread
 from hailgrid.operators.tracts import ownership_households
 from hailgrid.plans.context import HailContext
 from hailgrid.session import work_dir
@@ -33,7 +32,7 @@ def hail_spots(ctx: HailContext) -> DataFrame:
     size = F.when(F.col("Size") > 0, F.col("Size"))
     spots = r.groupBy(*BOX, "x", "y", "Lon", "Lat").agg(F.min("minute").alias("first"), F.max("minute").alias("last"),
                                                         F.count("*").alias("n"), F.max(size).alias("max_size"))
-    return ctx.index.classify(spread(spots)).withColumn("GEOID", F.col("_loc.g")).drop("_loc")
+    return ctx.index.classify(spots).withColumn("GEOID", F.col("_loc.g")).drop("_loc")
 
 
 def boxes_of(spots: DataFrame) -> DataFrame:
