@@ -123,6 +123,23 @@ def tract_status_sql(edges: str, odd: str, px: str, py: str, east: str) -> str:
             f"WHEN {ends} THEN ts ^ {INSIDE} ELSE ts END)")
 
 
+# Kilometres of one degree of latitude; one of longitude is shorter by the cosine of the latitude.
+KM_PER_DEGREE = 111.32
+
+
+def edge_distance_sql(edges: str, px: str, py: str) -> str:
+    """Kilometres from point ``(px, py)`` to the nearest of ``edges`` on a plane scaled at the point; null without edges."""
+    across = f"({KM_PER_DEGREE}D * cos(radians({py})))"
+    ax, bx = (f"((de.{x} - {px}) * {across})" for x in ("x1", "x2"))
+    ay, by = (f"((de.{y} - {py}) * {KM_PER_DEGREE}D)" for y in ("y1", "y2"))
+    vector = f"named_struct('ax', {ax}, 'ay', {ay}, 'bx', {bx}, 'by', {by}, 'dx', {bx} - {ax}, 'dy', {by} - {ay})"
+    # From the point, the edge runs away from its first end, towards its second, or past.
+    squared = ("CASE WHEN v.ax * v.dx + v.ay * v.dy >= 0 THEN v.ax * v.ax + v.ay * v.ay "
+               "WHEN v.bx * v.dx + v.by * v.dy <= 0 THEN v.bx * v.bx + v.by * v.by "
+               "ELSE pow(v.ax * v.dy - v.ay * v.dx, 2) / (v.dx * v.dx + v.dy * v.dy) END")
+    return f"sqrt(array_min(transform(transform({edges}, de -> {vector}), v -> {squared})))"
+
+
 def ring_edges_sql(ring: str) -> str:
     """Edges ``struct<x1,y1,x2,y2>`` of a vertex list, closing it if open, skipping zero-length ones."""
     closed = (f"CASE WHEN size({ring}) > 0 AND ({ring}[0][0] != {ring}[size({ring}) - 1][0] "

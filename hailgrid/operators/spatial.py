@@ -32,7 +32,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailgrid.functions.geometry import (
-    INSIDE, ON_ALL, ON_EDGE, ON_STATE, ON_SUBSET, bbox, ring_edges_sql, tract_status_sql, vertex_count,
+    INSIDE, KM_PER_DEGREE, ON_ALL, ON_EDGE, ON_STATE, ON_SUBSET, bbox, edge_distance_sql, ring_edges_sql,
+    tract_status_sql, vertex_count,
 )
 from hailgrid.session import checkpoint_dir
 
@@ -159,6 +160,36 @@ class SpatialIndex:
                 .withColumn("GEOID", F.col("_loc.g")).withColumn("STATEFP", F.col("_loc.st")) \
                 .drop("_loc")
 
+    def near(self, points: DataFrame, km: float, lon: str = "Lon", lat: str = "Lat") -> DataFrame:
+        """Every polygon within ``km`` of each point: adds ``GEOID, STATEFP, km, inside``.
+
+        Distance is planar, scaled at the point's latitude, and 0 inside the polygon; ``inside`` is strict.
+        A point looks at the cells that its surroundings touch, so the work follows the edges there.  Equal
+        points come back as one: count them first.
+        """
+        ends = self.cells.agg(F.min("cx"), F.max("cx"), F.min("cy"), F.max("cy")).first()
+        keys = points.columns
+        located = self.classify(points, lon, lat, "_loc")
+        if ends[0] is None:
+            return located.where("false").select(*keys, F.col("_loc.g").alias("GEOID"), F.col("_loc.st").alias("STATEFP"),
+                                                 F.lit(0.0).alias("km"), F.lit(True).alias("inside"))
+        # A little more than the distance, as rounding must not hide an edge just within it.
+        up = F.lit(km * 1.0001 / KM_PER_DEGREE)
+        across = up / F.greatest(F.abs(F.cos(F.radians(lat))), F.lit(1e-9))
+
+        def side(position: str, by: Column, low: int, high: int) -> Column:
+            first, last = ((F.col(position) + d) / F.lit(self.cell_size) for d in (-by, by))
+            touched = F.sequence(F.floor(F.greatest(first, F.lit(float(low)))), F.floor(F.least(last, F.lit(float(high)))))
+            return F.when((last >= low) & (first < high + 1), touched)
+        around = located.withColumn("_ncx", F.explode(side(lon, across, ends[0], ends[1]))) \
+            .withColumn("_ncy", F.explode(side(lat, up, ends[2], ends[3])))
+        met = around.join(self._joinable(), (F.col("_ncx") == F.col("cx")) & (F.col("_ncy") == F.col("cy"))) \
+            .withColumn("_near", F.expr(f"transform(_tracts, t -> named_struct('g', t.g, 's', t.s, 'km', {edge_distance_sql('t.edges', lon, lat)}))")) \
+            .select(*keys, F.inline(F.filter("_near", lambda t: t["km"] <= km))).withColumn("inside", F.lit(False))
+        within = located.where("_loc.g IS NOT NULL").select(*keys, F.col("_loc.g").alias("g"), F.col("_loc.st").alias("s"), F.lit(0.0).alias("km"), F.lit(True).alias("inside"))
+        return met.unionByName(within).groupBy(*keys, F.col("g").alias("GEOID"), F.col("s").alias("STATEFP")) \
+            .agg(F.min("km").alias("km"), F.max("inside").alias("inside"))
+
 
 def point_status_sql(tracts: str, px: str, py: str, east: str) -> str:
     """SQL folding a point over the polygons of its cell (see :meth:`SpatialIndex.classify`)."""

@@ -1,4 +1,4 @@
-"""Storm events: a day's hail reports, grouped by closeness in space and time."""
+"""Storms beyond single points: events of connected reports, and the tracts around a report."""
 
 from __future__ import annotations
 
@@ -97,3 +97,17 @@ def storm_event_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.join(hit, "event", "left").fillna(0, ["tracts_hit", "households_exposed"]).select(
         "report_day", F.col("first_minute").cast("int"), F.col("last_minute").cast("int"), "min_lat", "max_lat", "min_lon", "max_lon",
         "reports", "max_size", "tracts_hit", F.col("households_exposed").cast("long"))
+
+
+def tracts_near_hail(spark: SparkSession, tables_dir: str, km: float = 2.0) -> DataFrame:
+    """Per report day, the kept tracts with hail inside or within ``km``, as a swath is wider than its reports.
+
+    ``reports_near`` counts report rows within the distance, ``reports_inside`` those strictly inside the tract.
+    Reports at one position are counted before any distance is taken.
+    """
+    ctx = HailContext(spark, tables_dir)
+    size = F.when(F.col("Size") > 0, F.col("Size"))
+    positions = ctx.first_reports().groupBy("report_day", "Lon", "Lat").agg(F.count("*").alias("n"), F.max(size).alias("size"))
+    return ctx.index.near(positions, km).groupBy("report_day", "GEOID", "STATEFP").agg(
+        F.sum("n").alias("reports_near"), F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("reports_inside"),
+        F.round(F.min("km"), 2).alias("nearest_km"), F.max("size").alias("max_size"))

@@ -5,9 +5,11 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from hailgrid.operators.components import connected_components
+from hailgrid.operators.spatial import tract_edges
 from hailgrid.plans import season, storms
 from hailgrid.plans.context import HailContext
 from tests.conftest import assert_same_rows, tables_dir
@@ -67,6 +69,36 @@ def test_events_equal_all_pairs(spark, data_root, name):
             rows.append((day, m.minute.min(), m.minute.max(), m.Lat.min(), m.Lat.max(), m.Lon.min(), m.Lon.max(), len(m),
                          sizes.max() if len(sizes) else None, len(hit), sum(int(households.get(g, 0)) for g in hit)))
     got = storms.storm_event_exposure(spark, folder).toPandas()
-    import pandas as pd
     assert len(rows) > 20
     assert_same_rows(got, pd.DataFrame(rows, columns=got.columns, dtype=object))
+
+
+@pytest.mark.parametrize("name, km", [("sf0.001", 2.0), ("odd", 2.0), ("sf0.001", 25.0)])
+def test_near_tracts_equal_all_edges(spark, data_root, name, km):
+    folder = tables_dir(data_root, name)
+    ctx = HailContext(spark, folder)
+    reports = ctx.first_reports().toPandas()
+    inside = season.join_reports_to_tracts(spark, folder).select("Lon", "Lat", "GEOID").distinct().toPandas()
+    inside = set(inside.itertuples(index=False, name=None))
+    edges = tract_edges(ctx.kept).toPandas()
+    tracts = [(g, e.STATEFP.iloc[0], e[["x1", "y1", "x2", "y2"]].to_numpy().T) for g, e in edges.groupby("GEOID")]
+    west, south, east, north = (np.array([f(e[k]) for _, _, e in tracts]) for k, f in ((0, np.min), (1, np.min), (0, np.max), (1, np.max)))
+    at = defaultdict(list)
+    for (lon, lat), rows in reports.groupby(["Lon", "Lat"]):
+        across = 111.32 * np.cos(np.radians(lat))
+        margin = km / across * 1.01
+        for i in np.flatnonzero((west < lon + margin) & (east > lon - margin) & (south < lat + margin) & (north > lat - margin)):
+            geoid, state, (x1, y1, x2, y2) = tracts[i]
+            ax, ay, bx, by = (x1 - lon) * across, (y1 - lat) * 111.32, (x2 - lon) * across, (y2 - lat) * 111.32
+            along = np.clip(-(ax * (bx - ax) + ay * (by - ay)) / ((bx - ax) ** 2 + (by - ay) ** 2), 0, 1)
+            within = (lon, lat, geoid) in inside
+            distance = 0 if within else np.hypot(ax + along * (bx - ax), ay + along * (by - ay)).min()
+            if distance <= km:
+                for r in rows.itertuples():
+                    at[r.report_day, geoid, state].append((within, distance, r.Size if r.Size > 0 else None))
+    want = [(*key, len(r), sum(w for w, _, _ in r), round(min(d for _, d, _ in r), 2), max((s for _, _, s in r if s), default=None)) for key, r in at.items()]
+    got = storms.tracts_near_hail(spark, folder, km).toPandas()
+    assert len(want) > 20
+    assert_same_rows(got, pd.DataFrame(want, columns=got.columns, dtype=object))
+    counts = season.daily_tract_report_counts(spark, folder).toPandas()
+    assert_same_rows(got[got.reports_inside > 0][["report_day", "GEOID", "STATEFP", "reports_inside"]].rename(columns={"reports_inside": "reports"}), counts)
