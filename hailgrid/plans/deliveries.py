@@ -77,6 +77,12 @@ def split_quarantine(spark: SparkSession, tables_dir: str, out_dir: str) -> tupl
     return clean, bad
 
 
+def quarantine_saved(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Part clean from bad report rows, save both, and read the bad ones with their reasons back."""
+    _, bad = split_quarantine(spark, tables_dir, out_dir or work_dir(spark, "quarantine"))
+    return spark.read.parquet(bad).select("file_id", *REPORT_COLUMNS, "reasons")
+
+
 REPORT_KEY = list(REPORT_COLUMNS)
 
 

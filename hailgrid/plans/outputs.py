@@ -90,6 +90,18 @@ def run_combined(spark: SparkSession, tables_dir: str, out_dir: str, day: str =
     return paths
 
 
+def score_per_state_saved(spark: SparkSession, tables_dir: str, out_dir: str | None = None, day: str = DEFAULT_DAY) -> DataFrame:
+    """Score a day per state, save scored tracts and covered reports (:func:`run_per_state`), and read the tracts back."""
+    return read_parquet(spark, run_per_state(spark, tables_dir, out_dir or work_dir(spark, "per-state"), day)["scored_tracts"]) \
+        .select(*PER_STATE_COLUMNS)
+
+
+def score_combined_saved(spark: SparkSession, tables_dir: str, out_dir: str | None = None, day: str = DEFAULT_DAY) -> DataFrame:
+    """Score a day for all states, save scored tracts and covered reports (:func:`run_combined`), and read the tracts back."""
+    return read_parquet(spark, run_combined(spark, tables_dir, out_dir or work_dir(spark, "combined"), day)["scored_tracts"]) \
+        .select(*SCORE_COLUMNS)
+
+
 def load_or_compute_scores(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                            day: str = DEFAULT_DAY, refresh: bool = False) -> DataFrame:
     """Combined scores for a day, reused from ``out_dir`` when both saved outputs are complete.

@@ -69,8 +69,10 @@ def scan_raw_report_csv(spark: SparkSession, paths) -> DataFrame:
     return typed.withColumn("report_day", report_day_from_file_name("file_name"))
 
 
-# A record ends at a line break outside quotes.
-RECORD = r'(?:[^"\n]++|"(?:[^"]++|"")*+"?)++'
+# A field is quoted if it starts with a quote and has a closing one; elsewhere a quote is a character like
+# any other, as in 1.5" hail.  A record ends at a line break outside quoted fields.
+FIELD = r'(?:"(?:[^"]++|"")*+"[^,\n]*+|[^,\n]*+)'
+RECORD = rf"(?=[^\n]){FIELD}(?:,{FIELD})*+"
 
 
 def parse_report_files(files: DataFrame) -> DataFrame:

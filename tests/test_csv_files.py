@@ -9,7 +9,7 @@ import pytest
 
 from hailgrid.functions.columns import align_srid, null_infinities
 from hailgrid.sources.csv_files import (
-    landed_report_files, scan_income, scan_ownership, scan_raw_report_csv, scan_report_csv,
+    parse_report_files, landed_report_files, scan_income, scan_ownership, scan_raw_report_csv, scan_report_csv,
 )
 from hailgrid.sources.tables import BUCKET_COLUMNS
 
@@ -91,3 +91,15 @@ def test_srid_alignment_and_infinities(spark):
     with pytest.raises(Exception):
         spark.createDataFrame([(3857,)], "srid int").select(align_srid("srid", 4269)).collect()
     assert [r["x"] for r in null_infinities(df).collect()] == [None, 1.0]
+
+
+def test_quotes_inside_fields_are_characters(spark):
+    # A made-up delivery: inch marks, a quoted field with a line break and doubled quotes, and a quote that never closes.
+    header = "Time,Size,Location,County,State,Lat,Lon,Comments"
+    lines = ['1200,150,Town,Marwick,KS,39.1,-95.2,1.5" hail', '1205,100,"A, B",Marwick,KS,39.1,-95.2,"say ""2"" \nlines"',
+             '1210,100,5" N,Marwick,KS,39.1,-95.2,', '1215,100,C,Marwick,KS,39.1,-95.2,"open']
+    text = "\r\n".join([header, *lines])
+    files = spark.createDataFrame([(1, "hail_reports/KAAA/20270602T130000/2027-06-01.csv", text)], "file_id long, path string, content string")
+    got = sorted((r.Time, r.Location, r.Comments) for r in parse_report_files(files).collect())
+    assert got[:3] == [("1200", "Town", '1.5" hail'), ("1205", "A, B", 'say "2" \nlines'), ("1210", '5" N', None)]
+    assert (len(got), got[3][:2]) == (4, ("1215", "C"))
