@@ -86,8 +86,10 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = 0,
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).where("page_id IS NOT NULL")
     total = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
     dictionary = train_dictionary(pages)
-    records = pages.repartition(1 + total // archive_bytes, "page_id") \
-        .join(repeated_payloads(pages, least_revisit_bytes), "page_id", "left") \
+    # Both sides get the same partitions, so the join moves no page again.
+    archives = 1 + total // archive_bytes
+    records = pages.repartition(archives, "page_id") \
+        .join(repeated_payloads(pages, least_revisit_bytes).repartition(archives, "page_id"), "page_id", "left") \
         .select("page_id", "url", "html", "refers_to")
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
