@@ -13,6 +13,8 @@ to find the disclosing ones; only texts that hold such a word are joined.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,23 +34,66 @@ TERM = r"\p{L}{3,}+"
 NEAR = 60
 DISCLOSURE = 0.9
 LEAST_PLACES = 2
+# Finds gathered at a time, and characters in a piece of a text.
+BLOCK = 1024
+PAGE = 2048
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often and deep inside lambdas it stands."""
+    return F.transform(F.array(value), use)[0]
+
+
+def folded(items: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """What ``step`` finds for each of ``items`` (an ``array<kind>``) as it moves ``at`` through a text from 0.
+
+    ``step`` takes ``at`` and an item and gives the new ``at`` and an array of finds.  Appending copies an array, so finds are
+    gathered block by block; otherwise time would grow with the square of their number.
+    """
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.greatest(F.size(items) - 1, F.lit(0)) / BLOCK).cast("int")),
+                         lambda n: F.slice(items, n * BLOCK + 1, F.lit(BLOCK)))
 
+    def add(state: Column, item: Column) -> Column:
+        at, found = step(state["at"], item)
+        return F.struct(at.alias("at"), F.concat(state["found"], found).alias("found"))
 
-def located(text: Column, pattern: str | Column, offset: Column) -> Column:
-    """Every match as ``start, end, value``, in characters after ``offset``."""
+    def add_block(state: Column, block: Column) -> Column:
+        inner = F.aggregate(block, F.struct(state["at"].alias("at"), F.array().cast(f"array<{kind}>").alias("found")), add)
+        return bound(inner, lambda r: F.struct(r["at"].alias("at"), F.array_append(state["found"], r["found"]).alias("found")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{kind}>>").alias("found"))
+    return F.aggregate(blocks, start, add_block, lambda s: F.struct(s["at"].alias("at"), F.flatten(s["found"]).alias("found")))
+
+
+def located(text: Column, pattern: str | Column) -> Column:
+    """Every match as ``start, end, value``, in characters."""
     pattern = F.lit(pattern)
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
-    gaps = F.slice(F.split(text, pattern, -1), 1, F.size(matches))
-    start = F.struct(offset.alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found"))
+    gaps = F.split(text, pattern, -1)
 
-    def add(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
+    def add(at: Column, pair: Column) -> tuple[Column, Column]:
+        begin = at + F.length(pair["gap"])
         end = begin + F.length(pair["value"])
-        return F.struct(end.alias("at"), F.array_append(state["found"], F.struct(
-            begin.alias("start"), end.alias("end"), pair["value"].alias("value"))).alias("found"))
+        return end, F.array(F.struct(begin.alias("start"), end.alias("end"), pair["value"].alias("value")))
+
+    pairs = bound(matches, lambda m: F.zip_with(F.slice(gaps, 1, F.size(m)), m, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value"))))
+    return bound(pairs, lambda p: folded(p, "struct<start:int,end:int,value:string>", add)["found"])
+
+
+def pages_of(text: Column) -> Column:
+    """A text in pieces of PAGE characters, for :func:`cut`."""
+    last = F.floor(F.greatest(F.length(text) - 1, F.lit(0)) / PAGE).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda n: F.substr(text, n * PAGE + 1, F.lit(PAGE)))
+
 
-    pairs = F.zip_with(gaps, matches, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-    return F.aggregate(pairs, start, add, lambda state: state["found"])
+def cut(pages: Column, begin: Column, end: Column) -> Column:
+    """Characters ``begin`` to ``end`` (exclusive) of a text in pages, without reading it from its start."""
+    first = F.floor(begin / PAGE).cast("int")
+    # Most cuts touch one piece or two; a slice would look at all of them.
+    two = F.concat(F.coalesce(F.get(pages, first), F.lit("")), F.coalesce(F.get(pages, first + 1), F.lit("")))
+    more = F.array_join(F.slice(pages, first + 1, F.floor(end / PAGE).cast("int") - first + 1), "")
+    held = F.when(end < (first + 2) * PAGE, two).otherwise(more)
+    return F.substr(held, begin - first * PAGE + 1, end - begin)
 
 
 def digits(value: Column) -> Column:
@@ -75,7 +120,7 @@ NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 def identifiers(text: Column) -> Column:
     """The identifiers of a text by start and then kind: ``start, kind (its number in KINDS), end, value``."""
     def of_kind(number: int, kind: str) -> Column:
-        good = F.filter(located(text, PATTERNS[kind], F.lit(0)), lambda m: VALID[kind](m["value"]))
+        good = F.filter(located(text, PATTERNS[kind]), lambda m: VALID[kind](m["value"]))
         found = F.transform(good, lambda m: F.struct(m["start"], F.lit(number).alias("kind"), m["end"], m["value"]))
         return F.when(text.contains(NEEDS[kind]), found).otherwise(F.array().cast(SPANS))
 
@@ -112,7 +157,7 @@ def places_of(terms: DataFrame, texts: DataFrame) -> DataFrame:
         .groupBy("key").agg(F.array_sort(F.collect_set("term")).alias("held"))
     # Terms consist of letters, so they are patterns as they are.
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("held", "|"), F.lit(r")(?!\p{L})"))
-    spans = F.transform(located(F.col("text"), pattern, F.lit(0)), lambda t: F.struct(
+    spans = F.transform(located(F.col("text"), pattern), lambda t: F.struct(
         t["start"], F.lit(KINDS.index("term")).alias("kind"), t["end"], F.lower(t["value"]).alias("value")))
     return texts.join(held, "key").dropDuplicates(["key"]).select("key", spans.alias("terms"))
 
@@ -126,10 +171,9 @@ def find_personal_data(documents: DataFrame, disclosure: float = DISCLOSURE, lea
         .withColumns({"key": F.xxhash64("doc_id", "text"), "copy": F.xxhash64("text")})
     text = F.col("text")
 
-    def around(span: Column) -> Column:
-        begin = F.greatest(span["start"] - NEAR, F.lit(0))
-        before = F.substr(text, begin + 1, span["start"] - begin)
-        after = F.substr(text, span["end"] + 1, F.lit(NEAR))
+    def around(pages: Column, span: Column) -> Column:
+        before = cut(pages, F.greatest(span["start"] - NEAR, F.lit(0)), span["start"])
+        after = cut(pages, span["end"], span["end"] + NEAR)
         terms = F.concat(*[F.regexp_extract_all(part, F.lit(TERM), F.lit(0)) for part in (before, after)])
         return F.struct(F.concat_ws(":", span["kind"].cast("string"), F.lower(span["value"])).alias("entity"),
                         F.xxhash64(F.lower(before), F.lower(after)).alias("place"),
@@ -137,13 +181,16 @@ def find_personal_data(documents: DataFrame, disclosure: float = DISCLOSURE, lea
 
     folder = work_dir(documents.sparkSession, "personal-data")
     texts.select("doc_id", "key", "copy", "text", identifiers(text).alias("spans")) \
-        .select("doc_id", "key", "copy", "spans", F.transform("spans", around).alias("near")).write.parquet(f"{folder}/found")
+        .select("doc_id", "key", "copy", "spans", bound(pages_of(text), lambda pages: F.transform(
+            "spans", lambda span: around(pages, span))).alias("near")).write.parquet(f"{folder}/found")
     found = documents.sparkSession.read.parquet(f"{folder}/found")
     # Written, the terms have a known size, and a small table of them meets the texts without a shuffle of all words.
     revealing_terms(found, texts.select("copy", "text"), disclosure, least_places).write.parquet(f"{folder}/terms")
     telling = documents.sparkSession.read.parquet(f"{folder}/terms")
     terms = places_of(telling, texts.select("key", "text"))
-    own = F.filter("terms", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    # Terms are letters, and of the identifiers only addresses hold letters.
+    lettered = F.filter("spans", lambda s: s["kind"] == KINDS.index("email"))
+    own = bound(lettered, lambda spans: F.filter("terms", lambda t: ~F.exists(spans, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))))
     return found.drop("near", "copy").join(terms, "key", "left").withColumn("terms", own)
 
 
@@ -157,16 +204,16 @@ def replace_personal_data(documents: DataFrame) -> DataFrame:
     found = found.where(F.size("_spans") > 0).dropDuplicates(["_key"])
     text, names = F.col("text"), F.array(*[F.lit(f"<{kind}>") for kind in KINDS])
 
-    def put(state: Column, span: Column) -> Column:
-        new = F.struct(F.array_append(state["parts"], F.concat(
-            F.substr(text, state["at"] + 1, span["start"] - state["at"]), names[span["kind"]])).alias("parts"), span["end"].alias("at"))
-        return F.when(span["start"] >= state["at"], new).otherwise(state)
+    def clean(pages: Column) -> Column:
+        def put(at: Column, span: Column) -> tuple[Column, Column]:
+            free = span["start"] >= at
+            parts = F.array(F.concat(cut(pages, at, span["start"]), names[span["kind"]]))
+            return F.when(free, span["end"]).otherwise(at), F.when(free, parts).otherwise(F.array().cast("array<string>"))
+        return bound(folded(F.col("_spans"), "string", put), lambda s: F.concat(F.array_join(s["found"], ""), cut(pages, s["at"], F.length(text))))
 
-    start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("at"))
-    clean = F.aggregate("_spans", start, put, lambda s: F.concat(F.array_join(s["parts"], ""), F.substr(text, s["at"] + 1)))
     keyed = documents.withColumn("_key", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
     return keyed.join(found, "_key", "left") \
-        .withColumn("text", F.when(F.col("_spans").isNull(), text).otherwise(clean)).select(*documents.columns)
+        .withColumn("text", F.when(F.col("_spans").isNull(), text).otherwise(bound(pages_of(text), clean))).select(*documents.columns)
 
 
 def described(spans: Column) -> Column:

@@ -6,6 +6,7 @@ All addresses and numbers here are made up for the test.
 import os
 import random
 import re
+import time
 
 from hailgrid.llm import personal_data as p
 
@@ -80,3 +81,13 @@ def test_copies_do_not_hide_disclosing_terms(spark):
     clean = {r.doc_id: r.text for r in p.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert {clean[4000 + i] for i in range(300)} == {"ask <term> at <email>"}
     assert clean[5000] == "the clerk <term>, <email> wrote"
+
+
+def test_many_numbers_in_one_text(spark):
+    # A made-up table of figures with one address in the middle.
+    numbers = " ".join(f"{i % 255}.1.2.3" for i in range(25_000))
+    table = spark.createDataFrame([(1, numbers + " ann@x.org " + numbers)], "doc_id long, text string")
+    began = time.monotonic()
+    text = p.replace_personal_data(table).first().text
+    assert text == " ".join(["<ip>"] * 25_000 + ["<email>"] + ["<ip>"] * 25_000)
+    assert time.monotonic() - began < 120
