@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hailgrid.llm.columns import own_columns
+
 MOST_ITEM_BYTES = 64 << 20
 SLICE_BYTES = 1 << 20
 PIECE = 4
@@ -222,4 +224,4 @@ def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def drop_contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:
     """``documents`` without those that hold a benchmark item; a document without an id stays."""
     held = find_items(documents, items).select("doc_id").distinct()
-    return documents.join(held, "doc_id", "left_anti").select(*documents.columns)
+    return documents.join(held, "doc_id", "left_anti").select(*own_columns(documents))

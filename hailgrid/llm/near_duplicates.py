@@ -15,6 +15,7 @@ exactly.  What is linked in the end is one class.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 from math import comb
 
 import numpy as np
@@ -22,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hailgrid.llm.columns import free_name, own_columns
 from hailgrid.llm.repeated_passages import Words
 from hailgrid.session import work_dir
 
@@ -220,7 +222,7 @@ def classes_of(links: DataFrame, folder: str) -> DataFrame:
     spark = links.sparkSession
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     found = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("class")).withColumnRenamed("a", "key")
-    for turn in range(1000):
+    for turn in count():
         found.write.parquet(f"{folder}/{turn}")
         now = spark.read.parquet(f"{folder}/{turn}")
         if turn and now.where("moved").isEmpty():
@@ -283,13 +285,14 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD) -> DataF
 
 def keep_one(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row of each class of near duplicates, the one with the smallest doc_id; texts without words all stay."""
-    keyed = documents.withColumn("_key", F.xxhash64("doc_id", "text"))
-    found, _ = link_texts(keyed.select(F.col("_key").alias("key"), "text"), threshold)
-    placed = keyed.select("doc_id", F.col("_key").alias("key")).join(found, "key")
-    kept = placed.groupBy("class").agg(F.min(F.struct("doc_id", "key")).alias("k")).select(F.col("k.key").alias("_key"))
-    worded = found.select(F.col("key").alias("_key"))
-    one = keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"])
-    return one.unionByName(keyed.join(worded, "_key", "left_anti")).select(*documents.columns)
+    name = free_name(documents, "key")
+    keyed = documents.withColumn(name, F.xxhash64("doc_id", "text"))
+    found, _ = link_texts(keyed.select(F.col(name).alias("key"), "text"), threshold)
+    placed = keyed.select("doc_id", F.col(name).alias("key")).join(found, "key")
+    kept = placed.groupBy("class").agg(F.min(F.struct("doc_id", "key")).alias("k")).select(F.col("k.key").alias(name))
+    worded = found.select(F.col("key").alias(name))
+    one = keyed.join(kept, name, "left_semi").dropDuplicates([name])
+    return one.unionByName(keyed.join(worded, name, "left_anti")).select(*own_columns(documents))
 
 
 def document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:

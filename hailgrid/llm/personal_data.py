@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hailgrid.llm.columns import free_name, own_columns
 from hailgrid.session import work_dir
 
 # Groups that repeat never give back what they took, which keeps long runs linear, and a run that failed from its
@@ -199,9 +200,10 @@ def replace_personal_data(documents: DataFrame) -> DataFrame:
 
     Rows and other columns stay as they are; a null text stays null.  Where finds overlap, the first is replaced.
     """
-    found = find_personal_data(documents).select(F.col("key").alias("_key"), F.array_sort(
-        F.concat("spans", F.coalesce("terms", F.array().cast(SPANS)))).alias("_spans"))
-    found = found.where(F.size("_spans") > 0).dropDuplicates(["_key"])
+    key, spans = free_name(documents, "key"), free_name(documents, "spans")
+    found = find_personal_data(documents).select(F.col("key").alias(key), F.array_sort(
+        F.concat("spans", F.coalesce("terms", F.array().cast(SPANS)))).alias(spans))
+    found = found.where(F.size(spans) > 0).dropDuplicates([key])
     text, names = F.col("text"), F.array(*[F.lit(f"<{kind}>") for kind in KINDS])
 
     def clean(pages: Column) -> Column:
@@ -209,11 +211,11 @@ def replace_personal_data(documents: DataFrame) -> DataFrame:
             free = span["start"] >= at
             parts = F.array(F.concat(cut(pages, at, span["start"]), names[span["kind"]]))
             return F.when(free, span["end"]).otherwise(at), F.when(free, parts).otherwise(F.array().cast("array<string>"))
-        return bound(folded(F.col("_spans"), "string", put), lambda s: F.concat(F.array_join(s["found"], ""), cut(pages, s["at"], F.length(text))))
+        return bound(folded(F.col(spans), "string", put), lambda s: F.concat(F.array_join(s["found"], ""), cut(pages, s["at"], F.length(text))))
 
-    keyed = documents.withColumn("_key", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
-    return keyed.join(found, "_key", "left") \
-        .withColumn("text", F.when(F.col("_spans").isNull(), text).otherwise(bound(pages_of(text), clean))).select(*documents.columns)
+    keyed = documents.withColumn(key, F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
+    return keyed.join(found, key, "left") \
+        .withColumn("text", F.when(F.col(spans).isNull(), text).otherwise(bound(pages_of(text), clean))).select(*own_columns(documents))
 
 
 def described(spans: Column) -> Column:

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hailgrid.llm.columns import free_name, own_columns
 from hailgrid.session import work_dir
 
 WINDOW = 35
@@ -188,8 +189,9 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     between ASCII white space.  All copies of a passage go, the first one too.  A null text has no words and
     becomes an empty one.  Repeated rows are copies of each other.
     """
-    texts = documents.withColumn("_key", F.xxhash64("doc_id", "text"))
-    spans = mark_repeats(texts.select(F.col("_key").alias("key"), "text"), window).withColumnRenamed("key", "_key")
+    name, ranges, kept = (free_name(documents, n) for n in ("key", "spans", "kept"))
+    texts = documents.withColumn(name, F.xxhash64("doc_id", "text"))
+    spans = mark_repeats(texts.select(F.col(name).alias("key"), "text"), window).withColumnsRenamed({"key": name, "spans": ranges})
 
     @F.arrow_udf("text string, n_words long, n_removed long")
     def keep(column: pa.Array, ranges: pa.Array) -> pa.Array:
@@ -206,9 +208,9 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int64()),
                                            pa.array([r[2] for r in rows], pa.int64())], ["text", "n_words", "n_removed"])
 
-    others = [c for c in documents.columns if c not in ("text", "n_words", "n_removed")]
-    return texts.join(spans, "_key", "left").select(*others, keep("text", "spans").alias("_kept")) \
-        .select(*others, "_kept.text", "_kept.n_words", "_kept.n_removed")
+    others = own_columns(documents.drop("text", "n_words", "n_removed"))
+    return texts.join(spans, name, "left").select(*others, keep("text", ranges).alias(kept)) \
+        .select(*others, f"{kept}.text", f"{kept}.n_words", f"{kept}.n_removed")
 
 
 def kept_words(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hailgrid.llm.columns import free_name, own_columns
+
 LABELLED_ROWS = 8_000
 TELLING_MARKS = 400
 FOLDS = 3
@@ -173,8 +175,9 @@ def score_toxicity(texts: DataFrame, labels: DataFrame, categories: Sequence[str
 
 def drop_toxic(texts: DataFrame, labels: DataFrame, limit: float = LIMIT) -> DataFrame:
     """``texts`` without those whose probability to be toxic is at least ``limit``; columns stay as they are."""
-    scored = score_toxicity(texts.select("*", F.lit(None).alias("_toxicity")), labels, out="_toxicity")
-    return scored.where(F.coalesce(F.col("_toxicity")[1] < limit, F.lit(True))).select(*texts.columns)
+    name = free_name(texts, "scores")
+    scored = score_toxicity(texts, labels, out=name)
+    return scored.where(F.coalesce(F.col(name)[1] < limit, F.lit(True))).select(*own_columns(texts))
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
