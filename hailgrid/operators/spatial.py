@@ -33,9 +33,9 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions.geometry import (
     INSIDE, KM_PER_DEGREE, ON_ALL, ON_EDGE, ON_STATE, ON_SUBSET, bbox, edge_distance_sql, ring_edges_sql,
-    tract_status_sql, vertex_count,
+    orient_sign, tract_status_sql, vertex_count,
 )
-from hailgrid.session import checkpoint_dir
+from hailgrid.session import checkpoint_dir, work_dir
 
 # Rough in-memory bytes per indexed edge (six fields and array overhead).
 BYTES_PER_INDEXED_EDGE = 64
@@ -68,6 +68,32 @@ def normalized_edges(edges: DataFrame) -> DataFrame:
     )
 
 
+def split_edges(edges: DataFrame, cell_size: float, scope: tuple[str, ...] = ()) -> DataFrame:
+    """Normalised ``edges`` cut at every end of another edge of the same ``scope`` that lies on them exactly.
+
+    Neighbours that draw a common border with different corners have equal edges afterwards.  Edges meet
+    corners by grid cell.  They are read twice, so they should come from a table.
+    """
+    key = [*scope, "x1", "y1", "x2", "y2"]
+    corners = edges.select(*scope, F.explode(F.array(*[F.struct(F.col(f"x{i}").alias("px"), F.col(f"y{i}").alias("py")) for i in (1, 2)])).alias("p")) \
+        .select(*scope, "p.*").distinct().withColumns({"cx": F.floor(F.col("px") / cell_size), "cy": F.floor(F.col("py") / cell_size)})
+    low, high = F.least("y1", "y2"), F.greatest("y1", "y2")
+    filed = edges.select(*key).distinct() \
+        .withColumn("cx", F.explode(F.sequence(F.floor(F.col("x1") / cell_size), F.floor(F.col("x2") / cell_size)))) \
+        .withColumn("cy", F.explode(F.sequence(F.floor(low / cell_size), F.floor(high / cell_size))))
+    inside = F.col("px").between(F.col("x1"), F.col("x2")) & F.col("py").between(low, high)
+    end = ((F.col("px") == F.col("x1")) & (F.col("py") == F.col("y1"))) | ((F.col("px") == F.col("x2")) & (F.col("py") == F.col("y2")))
+    cuts = filed.join(corners, [*scope, "cx", "cy"]).where(inside & ~end & (orient_sign("x1", "y1", "x2", "y2", "px", "py") == 0)) \
+        .groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("px", "py"))).alias("_cuts"))
+    # Normalised edges run in the order of x, then y, and so do sorted corners.
+    ends = [F.array(F.struct(F.col(f"x{i}").alias("px"), F.col(f"y{i}").alias("py"))) for i in (1, 2)]
+    corners_on = F.concat(ends[0], F.coalesce("_cuts", F.slice(ends[0], 1, 0)), ends[1])
+    pieces = F.zip_with(F.slice("_on", 1, F.size("_on") - 1), F.slice("_on", 2, F.size("_on") - 1), lambda a, b: F.struct(
+        a["px"].alias("x1"), a["py"].alias("y1"), b["px"].alias("x2"), b["py"].alias("y2")))
+    others = [c for c in edges.columns if c not in ("x1", "y1", "x2", "y2")]
+    return edges.join(cuts, key, "left").withColumn("_on", corners_on).select(*others, F.explode(pieces).alias("_e")).select(*others, "_e.*")
+
+
 def flag_outline_edges(edges: DataFrame) -> DataFrame:
     """Add ``oa`` / ``os`` / ``oc``: the edge occurs once among all polygons / among its
     state's polygons / among the polygons of the subset (column ``in_subset``).
@@ -268,7 +294,11 @@ def build_index(tracts: DataFrame, with_outline: bool = False, cell_size: float
     estimate = BYTES_PER_INDEXED_EDGE * (2 * (stats["v"] or 0) + (stats["area"] or 0.0) / s ** 2)
     e = tract_edges(t, keep=("in_subset",))
     if with_outline:
-        e = flag_outline_edges(e)
+        folder = work_dir(tracts.sparkSession, "outline-edges")
+        flag_outline_edges(e).write.parquet(f"{folder}/flagged")
+        e = tracts.sparkSession.read.parquet(f"{folder}/flagged")
+        # Edges without an equal one may still have a neighbour that draws the border with other corners.
+        e = e.where(~F.col("oa")).unionByName(flag_outline_edges(split_edges(e.where("oa").drop("oa", "os", "oc"), s)))
     else:
         e = e.withColumn("oa", F.lit(False)).withColumn("os", F.lit(False)).withColumn("oc", F.lit(False))
     e = e.withColumns({name: F.floor(f(*ends) / F.lit(s)) for name, f, ends in (
