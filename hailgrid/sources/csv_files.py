@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hailgrid.functions.columns import pad_code, report_day_from_file_name
+from hailgrid.operators.tracts import ownership_households
 from hailgrid.sources.tables import BUCKET_COLUMNS, REPORT_COLUMNS, REPORT_ROW, require_columns
 
 RAW_POSITIONAL = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(REPORT_COLUMNS))])
@@ -150,6 +151,16 @@ def scan_income(spark: SparkSession, path: str) -> DataFrame:
                      F.col("total_population").try_cast("double").try_cast("long").alias("total_population"))
 
 
+def tract_attributes(spark: SparkSession, ownership_by_state: dict[str, str], income: str) -> DataFrame:
+    """Vehicle-owning households and income of each tract, from the delivered attribute files.
+
+    Every ownership row meets every income row of its tract; a row without partner stays, with nulls.
+    """
+    households = ownership_households(scan_ownership(spark, ownership_by_state))
+    return households.join(scan_income(spark, income), "tract_geoid", "full").select(
+        "tract_geoid", "state", "county", "households_with_vehicles", "per_capita_income", "median_income", "total_population")
+
+
 def union_regions(frames: list[DataFrame]) -> DataFrame:
     """UNION ALL of per-region tables aligned by column name (missing columns become null)."""
     if not frames:

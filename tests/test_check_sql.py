@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from hailgrid.plans import coverage, deliveries, maps, outputs, quality, scores, season
+from hailgrid.plans import coverage, deliveries, hot_spots, maps, observations, outputs, quality, scores, season
 from tests.conftest import assert_same_rows, duckdb_views, tables_dir
 
 JOBS = [
+    (observations, "consolidated_hail_reports"), (hot_spots, "risk_hot_spots"),
     (scores, "score_tracts_combined"), (scores, "score_tracts_finite"), (scores, "rank_risky_tracts"),
     (scores, "rank_risky_tracts_combined"), (scores, "top_risky_tracts_per_state"),
     (scores, "county_exposure_summary"), (scores, "season_tract_scores"),
