@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from hailgrid.llm.columns import free_name, own_columns
 from hailgrid.session import work_dir
@@ -33,9 +34,7 @@ WINDOW = 35
 ANCHOR_WORDS = 8
 ROWS_AT_ONCE = 200_000
 
-_random = np.random.default_rng(2)
-BYTE_VALUES = _random.integers(1, 2**63, 256, np.uint64)
-BASE = np.uint64(_random.integers(1, 2**62) * 4 + 5)
+BASE = np.uint64(np.random.default_rng(2).integers(1, 2**62) * 4 + 5)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 
 
@@ -61,19 +60,16 @@ class Words:
 
     def __init__(self, text: str | None):
         self.words = (text or "").encode().split()
-        joined = np.frombuffer(b" ".join(self.words), np.uint8)
-        spaces = np.flatnonzero(joined == 32)
-        self.starts = np.concatenate([[0], spaces + 1]) if self.words else spaces
-        self.ends = np.append(spaces, len(joined)) if self.words else spaces
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[joined] * up(len(joined)))])
+        # Words are hashed whole: no text can make sums of such hashes equal, as runs of chosen letters could.
+        values = np.fromiter(map(xxh3_64_intdigest, self.words), np.uint64, len(self.words))
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * up(len(values)))])
 
     def __len__(self) -> int:
         return len(self.words)
 
     def runs(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         """A hash of the words from ``first`` up to and with ``last``, wherever they stand."""
-        start = self.starts[first]
-        value = (self.sums[self.ends[last]] - self.sums[start]) * down(int(start.max(initial=0)) + 1)[start]
+        value = (self.sums[last + 1] - self.sums[first]) * down(int(first.max(initial=0)) + 1)[first]
         value ^= value >> np.uint64(31)
         value *= np.uint64(0x9E3779B97F4A7C15)
         return (value ^ (value >> np.uint64(29))).view(np.int64)

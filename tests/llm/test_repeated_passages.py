@@ -4,6 +4,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from hailgrid.llm import repeated_passages as r
@@ -51,3 +52,12 @@ def test_documents(spark, data_root):
         path = os.path.join(data_root, name)
         rows = [tuple(x) for x in spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "text").collect()]
         check(spark, rows, 35)
+
+
+def test_words_that_equal_letter_sums_do_not_match():
+    """Two words in which the letters a and b change places as they do in a Thue-Morse sequence."""
+    bits = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    other = bits.translate(str.maketrans("ab", "ba"))
+    first, last = np.array([0]), np.array([2])
+    assert r.Words(f"x {bits} y").runs(first, last) != r.Words(f"x {other} y").runs(first, last)
+    assert r.Words(f"x {bits} y").runs(first, last) == r.Words(f"z x {bits} y").runs(first + 1, last + 1)
