@@ -73,3 +73,27 @@ def test_odd_rows(spark):
     assert sorted((r.doc_id, r.item_id, r.start) for r in rows) == [(3, 1, 0), (3, 1, 0), (5, 1, 1_000_000)]
     assert sorted(r.doc_id or 0 for r in d.drop_contaminated(docs, items).collect()) == [0, 1, 2]
     assert d.find_items(docs, items.limit(0)).count() == d.find_items(docs.limit(0), items).count() == 0
+
+
+def test_recall_with_every_tenth_character_edited(spark):
+    """The shortest common items, each edited as far as still counts."""
+    rng = random.Random(6)
+    items = [(i, sentence(rng, 40)[:100].strip()) for i in range(400)]
+    docs = []
+    for i, text in items:
+        letters = list(text)
+        for at in sorted(rng.sample(range(len(letters)), len(text.encode()) // 10), reverse=True):
+            rng.choice([lambda: letters.insert(at, "x"), lambda: letters.pop(at) if letters[at].isascii() else None, lambda: letters.insert(at, "q")])()
+        docs.append((i, f"{sentence(rng, rng.randrange(20, 40))} {''.join(letters)} {sentence(rng, 30)}"))
+    found = d.find_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert found.where("doc_id = item_id").select("doc_id").distinct().count() >= 0.95 * len(items)
+
+
+def test_many_items_are_searched_in_parts(spark, monkeypatch):
+    rng = random.Random(7)
+    items = [(i, sentence(rng, 20)) for i in range(40)]
+    docs = spark.createDataFrame([(i, f"{sentence(rng, 9)} {t} {items[i - 1][1]}") for i, t in items], "doc_id long, text string")
+    known = spark.createDataFrame(items, "item_id long, text string")
+    want = sorted(d.find_items(docs, known).collect())
+    monkeypatch.setattr(d, "MOST_ITEM_BYTES", 2000)
+    assert sorted(d.find_items(docs, known).collect()) == want and len(want) >= 80
