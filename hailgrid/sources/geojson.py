@@ -3,7 +3,7 @@
 A FeatureCollection is one JSON document and cannot be split, so large
 layers are written as bounded shards: features are serialised with
 ``to_json`` on the executors, grouped into shards of at most
-``max_features`` per (partition value, shard), and each shard is written as
+``max_features`` per (partition value, shard), fewer if they are long, and each shard is written as
 one line holding a complete FeatureCollection with ``name`` and ``crs``
 members.  Partitions that have no features (a state without reports) still
 get one empty collection.  Reading parses each line back and explodes the
@@ -22,6 +22,8 @@ from hailgrid.sources.tables import GEOMETRY_TYPE
 
 CRS_NAMES = {4269: "urn:ogc:def:crs:EPSG::4269", 4326: "urn:ogc:def:crs:OGC:1.3:CRS84"}
 DEFAULT_MAX_FEATURES = 5000
+# Detailed polygons take far more text than plain ones, and a task holds a whole shard.
+SHARD_BYTES = 2 * 1024 * 1024
 
 
 def polygon_geometry(col: str = "geometry") -> Column:
@@ -64,15 +66,14 @@ def write_feature_collections(df: DataFrame, path: str, geometry: Column, proper
                         {"ignoreNullFields": "false"})
     keys = [partition_col] if partition_col else []
     feats = df.select(*keys, feature.alias("f"))
-    # Features are spread over shards by hash; a shard holds about max_features features.
-    counts = feats.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")) if keys else None
+    # Features are spread over shards by hash; a shard holds about max_features features, or SHARD_BYTES of text.
+    shards = F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / max_features), F.ceil(F.sum(F.octet_length("f")) / SHARD_BYTES))
+    counts = feats.groupBy(*keys).agg(shards.alias("_shards"))
     if keys:
         feats = feats.join(F.broadcast(counts), keys) \
-            .withColumn("_shards", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(max_features)))) \
-            .withColumn("_shard", F.pmod(F.xxhash64("f", F.monotonically_increasing_id()), F.col("_shards"))).drop("_n", "_shards")
+            .withColumn("_shard", F.pmod(F.xxhash64("f", F.monotonically_increasing_id()), F.col("_shards"))).drop("_shards")
     else:
-        shards = 1 + feats.count() // max_features
-        feats = feats.withColumn("_shard", F.pmod(F.xxhash64("f", F.monotonically_increasing_id()), F.lit(shards)))
+        feats = feats.withColumn("_shard", F.pmod(F.xxhash64("f", F.monotonically_increasing_id()), F.lit(counts.first()["_shards"])))
     grouped = feats.groupBy(*keys, "_shard").agg(F.collect_list("f").alias("fs"))
     if partition_values is not None and keys:
         empty = partition_values.select(partition_col).distinct() \
@@ -103,6 +104,17 @@ def decoded_geometry() -> list[Column]:
             F.when(gtype == "Point", point[0]).alias("lon"), F.when(gtype == "Point", point[1]).alias("lat")]
 
 
+def _one_row_each(docs: DataFrame) -> DataFrame:
+    """Features ``f`` of documents beside their other columns.
+
+    These must be columns of their own: a field taken from the parsed document after the explode would
+    put the whole document into the row of each feature.  An inner explode would first parse each document
+    again to see whether it has features.
+    """
+    others = [c for c in docs.columns if c != "features"]
+    return docs.select(*others, F.posexplode_outer("features").alias("_at", "f")).where("_at IS NOT NULL").drop("_at")
+
+
 def import_feature_collections(spark: SparkSession, path: str, properties: T.StructType) -> DataFrame:
     """Features of GeoJSON files as other tools write them, one document a file over any number of lines.
 
@@ -121,7 +133,7 @@ def import_feature_collections(spark: SparkSession, path: str, properties: T.Str
         .otherwise(F.raise_error(F.concat(F.lit("no FeatureCollection in "), "file")))
     name = F.col("d.crs.properties.name")
     srid = F.when(name.isNull() | name.contains("CRS84"), 4326).otherwise(F.regexp_extract(name, "([0-9]+)$", 1).try_cast("int"))
-    return docs.select(F.explode(features).alias("f"), srid.alias("srid")) \
+    return _one_row_each(docs.select(features.alias("features"), srid.alias("srid"))) \
         .select("f.properties.*", *decoded_geometry(), "srid")
 
 
@@ -147,8 +159,7 @@ def read_feature_collections(spark: SparkSession, path: str,
         ]))),
     ])
     docs = raw.select(*part_cols, F.from_json("value", schema).alias("d"))
-    feats = docs.select(*part_cols, F.col("d.name").alias("collection_name"),
-                        F.explode("d.features").alias("f"))
+    feats = _one_row_each(docs.select(*part_cols, F.col("d.name").alias("collection_name"), "d.features"))
     prop_cols = ([F.col(f"f.properties.{f.name}").alias(f.name) for f in properties.fields]
                  if properties is not None else [F.col("f.properties").alias("properties")])
     return feats.select(*part_cols, "collection_name", *prop_cols,

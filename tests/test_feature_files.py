@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import types as T
 
-from hailgrid.sources.geojson import import_feature_collections
+from hailgrid.sources.geojson import import_feature_collections, point_geometry, read_feature_collections, write_feature_collections
 
 PROPERTIES = T.StructType([T.StructField("GEOID", T.StringType()), T.StructField("risk", T.DoubleType())])
 # Made up for the test.
@@ -35,3 +37,21 @@ def test_file_without_a_collection_is_an_error(spark, tmp_path, text):
     (tmp_path / "other.geojson").write_text(text)
     with pytest.raises(Exception, match="no FeatureCollection in .*other.geojson"):
         import_feature_collections(spark, str(tmp_path), PROPERTIES).collect()
+
+
+def test_rows_of_features_do_not_hold_their_document(spark, tmp_path):
+    (tmp_path / "ks.geojson").write_text(DOCUMENT)
+    (tmp_path / "saved").mkdir()
+    (tmp_path / "saved" / "ks.txt").write_text(" ".join(DOCUMENT.split()))
+    for features, beside in ((import_feature_collections(spark, str(tmp_path), PROPERTIES), "srid"),
+                             (read_feature_collections(spark, str(tmp_path / "saved")), "collection_name")):
+        plan = features._jdf.queryExecution().sparkPlan().toString()
+        assert plan.count("from_json(StructField(") == 1
+        assert re.search(r"Generate posexplode\(features#\d+\), \[" + beside + r"#\d+\]", plan)
+
+
+def test_long_features_share_no_shard(spark, tmp_path):
+    notes = spark.range(6).selectExpr("id", "0D AS Lon", "0D AS Lat", "repeat('x', 1500000) AS note")
+    write_feature_collections(notes, str(tmp_path / "notes"), point_geometry(), ["id", "note"], "notes")
+    lines = spark.read.text(str(tmp_path / "notes"))
+    assert lines.count() > 1 and read_feature_collections(spark, str(tmp_path / "notes")).count() == 6
