@@ -127,3 +127,20 @@ def test_jobs_read_first_deliveries_from_a_configured_archive(spark, data_root):
         assert_same_rows(season.daily_tract_report_counts(spark, path).toPandas(), plain_counts)
     finally:
         spark.conf.unset(ARCHIVE_SETTING)
+
+
+def test_archive_has_few_files_for_many_feeds_and_skips_failed_runs(spark, tmp_path):
+    # Made up for the test: 60 feeds deliver the same two days.
+    files = spark.range(120).selectExpr(
+        "id AS file_id", "concat('K', id % 60) AS feed", "if(id < 60, '2026-06-14.csv', '2026-06-15.csv') AS file_name",
+        "TIMESTAMP_NTZ '2026-06-16 13:00:00' AS landed_at", "'filtered' AS layout", "'' AS title_line", "'h' AS header_line")
+    rows = files.selectExpr("file_id", "'1200' AS Time", "100 AS Size", "'x' AS Location", "'c' AS County", "'KS' AS State",
+                            "38.5D AS Lat", "-97.5D AS Lon", "'' AS Comments")
+    archive = str(tmp_path / "archive")
+    paths = ingest_snapshots(files.where("file_id < 100"), rows, archive)
+    assert len(list((tmp_path / "archive").rglob("part-*.parquet"))) < 20
+    # A run that stopped before its manifest was complete.
+    (run,) = os.listdir(paths["manifest"])
+    os.remove(os.path.join(paths["manifest"], run, "_SUCCESS"))
+    ingest_snapshots(files, rows, archive)
+    assert read_archive(spark, archive).count() == read_archive(spark, archive).select("file_id").distinct().count() == 120
