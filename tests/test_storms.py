@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from hailgrid.operators.components import connected_components
-from hailgrid.operators.spatial import tract_edges
+from hailgrid.operators.spatial import build_index, tract_edges
 from hailgrid.plans import season, storms
 from hailgrid.plans.context import HailContext
 from tests.conftest import assert_same_rows, tables_dir
@@ -102,3 +102,19 @@ def test_near_tracts_equal_all_edges(spark, data_root, name, km):
     assert_same_rows(got, pd.DataFrame(want, columns=got.columns, dtype=object))
     counts = season.daily_tract_report_counts(spark, folder).toPandas()
     assert_same_rows(got[got.reports_inside > 0][["report_day", "GEOID", "STATEFP", "reports_inside"]].rename(columns={"reports_inside": "reports"}), counts)
+
+
+def test_near_meets_few_cells_when_tracts_are_small(spark):
+    """Two tiny tracts far apart: between them lie 19 million grid cells, all within reach of every position."""
+    corners = {"a": (0.0, 0.0), "b": (1.0, 1.0)}
+    tracts = spark.createDataFrame(
+        [(g, "31", [[[[x, y], [x + 0.001, y], [x + 0.001, y + 0.001], [x, y + 0.001], [x, y]]]]) for g, (x, y) in corners.items()],
+        "GEOID string, STATEFP string, geometry array<array<array<array<double>>>>")
+    positions = [(day, 0.5, i / 100) for i in range(100) for day in (1, 2)]
+    points = spark.createDataFrame(positions, "day int, Lon double, Lat double")
+    got = build_index(tracts, cell_size=2.0 ** -12).near(points, 200.0).toPandas()
+    assert len(got) == 400
+    for r in got.itertuples():
+        x, y = corners[r.GEOID]
+        across = (max(x - r.Lon, r.Lon - x - 0.001, 0)) * 111.32 * np.cos(np.radians(r.Lat))
+        assert r.km == pytest.approx(np.hypot(across, max(y - r.Lat, r.Lat - y - 0.001, 0) * 111.32))
