@@ -50,9 +50,10 @@ def site_history(sites: DataFrame, archive: DataFrame, km: float = 5.0) -> DataF
     placed = sites.where("lon IS NOT NULL AND lat IS NOT NULL").withColumn("across", across)
     ends = placed.agg(F.min(F.col("lon") - F.col("across")), F.min("lat") - up, F.max(F.col("lon") + F.col("across")), F.max("lat") + up).first()
     size = F.when(F.col("Size") > 0, F.col("Size"))
-    spots = read_area(archive, *ends).groupBy("report_day", F.col("Lon").alias("x"), F.col("Lat").alias("y")) \
-        .agg(F.count("*").alias("n"), F.max(size).alias("size")) \
-        .withColumns({"cx": F.floor(F.col("x") / CELL), "cy": F.floor(F.col("y") / CELL)})
+    # Few reports share a day and position, so they are dealt out before they are counted: the tasks that read them keep none.
+    spots = read_area(archive, *ends).select("report_day", F.col("Lon").alias("x"), F.col("Lat").alias("y"), size.alias("size")) \
+        .withColumns({"cx": F.floor(F.col("x") / CELL), "cy": F.floor(F.col("y") / CELL)}).repartition("report_day", "cx", "cy") \
+        .groupBy("report_day", "cx", "cy", "x", "y").agg(F.count("*").alias("n"), F.max("size").alias("size"))
 
     def touched(at: str, by: Column) -> Column:
         return F.explode(F.sequence(F.floor((F.col(at) - by) / CELL), F.floor((F.col(at) + by) / CELL)))
