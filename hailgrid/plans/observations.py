@@ -23,8 +23,9 @@ def consolidate(report_files: DataFrame, hail_reports: DataFrame) -> DataFrame:
     dated = scan_report_rows(report_files, hail_reports).where("report_day IS NOT NULL").select("file_id", "landed_at", *OBSERVATION, "Size", "Comments")
     time = F.when(F.col("Time").rlike(r"^[0-9]{1,4}\z"), F.lpad("Time", 4, "0")).otherwise(F.col("Time"))
     size = F.when(F.col("Size") > 0, F.col("Size"))
+    # Few rows are equal, so they are dealt out before they are grouped: the tasks that read them keep none.
     # Equal rows of a file shrink to one before the observations are put together.
-    rows = dated.withColumn("Time", time).groupBy("file_id", "landed_at", *OBSERVATION, "Comments").agg(F.min(size).alias("low"), F.max(size).alias("high"))
+    rows = dated.withColumn("Time", time).repartition("feed", "report_day", "Time", "Location").groupBy("file_id", "landed_at", *OBSERVATION, "Comments").agg(F.min(size).alias("low"), F.max(size).alias("high"))
     return rows.groupBy(*OBSERVATION).agg(
         F.min("low").alias("min_size"), F.max("high").alias("max_size"), F.array_sort(F.collect_set("Comments")).alias("comments"),
         F.size(F.collect_set("file_id")).cast("long").alias("deliveries"), F.min("landed_at").alias("first_landed_at"))
@@ -35,7 +36,7 @@ def consolidated_hail_reports(spark: SparkSession, tables_dir: str) -> DataFrame
     t = Tables(spark, tables_dir)
     folder = work_dir(spark, "observations")
     observations = consolidate(t.report_files, t.hail_reports)
-    save_table(observations.repartition("report_day"), folder, "report_day")
+    save_table(observations.hint("rebalance", "report_day"), folder, "report_day")
     return read_parquet(spark, folder).select(*observations.columns)
 
 
