@@ -30,7 +30,7 @@ def history_of_one_site(spark, folder):
     return places.site_history(spark.createDataFrame([(1, -98.0, 40.0)], "site int, lon double, lat double"), reports)
 
 
-@pytest.mark.parametrize("job, key", [(history_of_one_site, "cx"), (consolidated, "Comments"), (deliveries.repeated_report_rows, "Comments")])
+@pytest.mark.parametrize("job, key", [(history_of_one_site, "cx"), (consolidated, "Comments"), (deliveries.repeated_report_rows, "Comments"), (deliveries.late_report_rows, "Comments")])
 def test_rows_are_dealt_out_before_they_are_grouped(spark, folder, job, key):
     plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString().split("\n")
     lowest = max(i for i, line in enumerate(plan) if re.search(rf"Aggregate\(keys=\[[^]]*\b{key}#", line))
