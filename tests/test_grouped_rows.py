@@ -30,9 +30,15 @@ def history_of_one_site(spark, folder):
     return places.site_history(spark.createDataFrame([(1, -98.0, 40.0)], "site int, lon double, lat double"), reports)
 
 
-@pytest.mark.parametrize("job, key", [(history_of_one_site, "cx"), (consolidated, "Comments"), (deliveries.repeated_report_rows, "Comments"), (deliveries.late_report_rows, "Comments")])
+@pytest.mark.parametrize("job, key", [(deliveries.repeated_report_rows, "Comments"), (deliveries.late_report_rows, "Comments"),
+                                      (consolidated, "Comments"), (history_of_one_site, "cx")])
 def test_rows_are_dealt_out_before_they_are_grouped(spark, folder, job, key):
     plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString().split("\n")
     lowest = max(i for i, line in enumerate(plan) if re.search(rf"Aggregate\(keys=\[[^]]*\b{key}#", line))
     below = next(line for line in plan[lowest + 1:] if re.search("Exchange|Join|Scan", line))
     assert "Exchange hashpartitioning" in below
+
+
+def test_quarantine_writes_each_feed_from_one_task(spark, folder, tmp_path):
+    for path in deliveries.split_quarantine(spark, folder, str(tmp_path)):
+        assert len(spark.read.parquet(path).inputFiles()) == 4
