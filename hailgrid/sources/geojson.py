@@ -13,10 +13,11 @@ type.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hailgrid.session import work_dir
 from hailgrid.sources.sinks import empty_files, read_text
 from hailgrid.sources.tables import GEOMETRY_TYPE
 
@@ -115,26 +116,86 @@ def _one_row_each(docs: DataFrame) -> DataFrame:
     return docs.select(*others, F.posexplode_outer("features").alias("_at", "f")).where("_at IS NOT NULL").drop("_at")
 
 
+def _count(text: str, mark: str) -> Column:
+    return F.length(text) - F.length(F.replace(F.col(text), F.lit(mark)))
+
+
+def _top_level_parts(spark: SparkSession, path: str) -> DataFrame:
+    """GeoJSON files cut into parts, each with one object of the document's top level and the text before it.
+
+    Columns: ``file``, ``part`` (its number), ``text``, how many lists of the top level are open where the part starts
+    (``lists``) and where it ends (``lists_after``), and whether the document ends there (``closed``).  The text closes
+    what it leaves open.
+
+    Files are read in pieces that end with a brace.  Running counts of quotes, braces and brackets tell where a piece
+    stands, so no task holds more text than that of a few objects.
+    """
+    folder = work_dir(spark, "feature-pieces")
+    # Where a piece stands depends only on the marks that remain without escapes and other characters.
+    marks = F.regexp_replace(F.regexp_replace("value", r"\\.", ""), r'[^"{\[\]]+', "")
+    spark.read.option("recursiveFileLookup", "true").option("lineSep", "}").text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("id")).alias("at"),
+        F.concat("value", F.lit("}")).alias("value"), marks.alias("marks")).write.parquet(f"{folder}/pieces")
+    pieces = spark.read.parquet(f"{folder}/pieces")
+
+    order = Window.partitionBy("file").orderBy("at")
+    before, so_far = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(Window.unboundedPreceding, 0)
+    # Braces and brackets inside strings do not count, nor does the closing brace of a piece that ends inside one.
+    quoted = F.coalesce(F.sum(_count("marks", '"')).over(before), F.lit(0)) % 2
+    placed = pieces.select("file", "at", "marks", quoted.alias("quoted")) \
+        .withColumn("ends", (_count("marks", '"') + F.col("quoted")) % 2 == 0) \
+        .withColumn("marks", F.regexp_replace(F.concat(F.repeat(F.lit('"'), F.col("quoted").cast("int")), "marks"), r'"[^"]*("|\z)', "")) \
+        .withColumn("depth", F.sum(_count("marks", "{") - F.col("ends").cast("int")).over(so_far)) \
+        .withColumn("lists", F.sum(_count("marks", "[") - _count("marks", "]")).over(so_far)) \
+        .select("file", "at", "depth", "lists", (F.col("lists") - _count("marks", "[") + _count("marks", "]")).alias("lists_before"),
+                F.sum((F.col("ends") & (F.col("depth") <= 1)).cast("int")).over(before).alias("part"),
+                F.sum((F.col("ends") & (F.col("depth") <= 0)).cast("int")).over(before).alias("documents")) \
+        .fillna(0, ["part", "documents"]).where("documents = 0")
+    parts = pieces.select("file", "at", "value").join(placed, ["file", "at"]).groupBy("file", "part").agg(
+        F.sort_array(F.collect_list(F.struct("at", "value"))).alias("pieces"),
+        F.min(F.struct("at", "lists_before")).alias("first"), F.max(F.struct("at", "lists", "depth")).alias("last"))
+    text = F.regexp_replace(F.array_join(F.transform("pieces", lambda p: p["value"]), ""), r"\A\s*,", "")
+    end = F.when(F.col("last.depth") > 0, F.concat(F.repeat(F.lit("]"), F.col("last.lists").cast("int")), F.lit("}"))).otherwise("")
+    return parts.select("file", "part", F.col("first.lists_before").cast("int").alias("lists"), F.col("last.lists").alias("lists_after"),
+                        (F.col("last.depth") <= 0).alias("closed"), F.concat(text, end).alias("text"))
+
+
 def import_feature_collections(spark: SparkSession, path: str, properties: T.StructType) -> DataFrame:
     """Features of GeoJSON files as other tools write them, one document a file over any number of lines.
 
     Returns the typed ``properties`` (null if absent), ``geometry_type``, ``geometry``, ``lon``, ``lat`` and
-    ``srid``, taken from the document's ``crs`` member and 4326 without one.  A document cannot be split, so a
-    task holds one file at a time.  A file without a FeatureCollection is an error that names it.
+    ``srid``, taken from the document's ``crs`` member and 4326 without one.  Files are cut into their features
+    first, so a task never holds a whole document.  A file without a FeatureCollection is an error that names it.
     """
     if empty := empty_files(spark, path):
         raise ValueError(f"no FeatureCollection in {empty[0]}")
+
+    def document(list_name: Column) -> Column:
+        opened = F.concat(F.lit('{"'), list_name, F.lit('":'), F.repeat(F.lit("["), F.col("lists")))
+        return F.concat(F.when(F.col("part") == 0, "").when(F.col("lists") > 0, opened).otherwise("{"), "text")
+
+    folder = work_dir(spark, "feature-parts")
+    members = F.from_json(document(F.lit("")), "type string, crs struct<properties:struct<name:string>>")
+    _top_level_parts(spark, path).withColumns({"names": F.json_object_keys(document(F.lit(""))), "members": members}).write.parquet(f"{folder}/parts")
+    parts = spark.read.parquet(f"{folder}/parts")
+
+    # A list of the top level that holds objects goes on over many parts; the first of them has its name.
+    opens = (F.col("lists_after") > 0) & ((F.col("lists") == 0) | (F.size("names") > 1))
+    files = parts.groupBy("file").agg(
+        F.max("members.type").alias("type"), F.max("members.crs.properties.name").alias("crs"), F.max("closed").alias("closed"),
+        F.count_if(F.col("names").isNull()).alias("unreadable"),
+        F.sort_array(F.collect_list(F.when(opens, F.struct("part", F.element_at("names", -1).alias("name")))), asc=False).alias("opened"))
+    complete = F.col("closed") & (F.col("unreadable") == 0) & F.col("type").eqNullSafe("FeatureCollection")
+    if other := files.where(~complete).select("file").first():
+        raise ValueError(f"no FeatureCollection in {other.file}")
+
     shape = "struct<type:string,coordinates:string>"
     feature = f"struct<properties:{properties.simpleString()},geometry:{shape}>"
-    schema = f"struct<type:string,crs:struct<properties:struct<name:string>>,features:array<{feature}>>"
-    docs = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path) \
-        .select(F.from_json(F.col("content").cast("string"), schema).alias("d"), F.col("path").alias("file"))
-    features = F.when(F.col("d.type") == "FeatureCollection", F.col("d.features")) \
-        .otherwise(F.raise_error(F.concat(F.lit("no FeatureCollection in "), "file")))
-    name = F.col("d.crs.properties.name")
-    srid = F.when(name.isNull() | name.contains("CRS84"), 4326).otherwise(F.regexp_extract(name, "([0-9]+)$", 1).try_cast("int"))
-    return _one_row_each(docs.select(features.alias("features"), srid.alias("srid"))) \
-        .select("f.properties.*", *decoded_geometry(), "srid")
+    list_name = F.when(F.filter("opened", lambda o: o["part"] < F.col("part"))[0]["name"] == "features", "features").otherwise("")
+    srid = F.when(F.col("crs").isNull() | F.col("crs").contains("CRS84"), 4326).otherwise(F.regexp_extract("crs", "([0-9]+)$", 1).try_cast("int"))
+    docs = parts.join(files, "file").select(F.from_json(document(list_name), f"struct<features:array<{feature}>>").alias("d"), srid.alias("srid"))
+    return _one_row_each(docs.select("d.features", "srid")).select("f.properties.*", *decoded_geometry(), "srid")
 
 
 def read_feature_collections(spark: SparkSession, path: str,
