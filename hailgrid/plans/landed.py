@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.functions.columns import report_day_from_file_name
-from hailgrid.operators.scoring import SCORE_COLUMNS, attach_counts, count_reports_within, variant_rows
+from hailgrid.operators.scoring import SCORE_COLUMNS, count_reports_within, score_each_day, variant_rows
 from hailgrid.operators.spatial import covered_subset
 from hailgrid.plans.context import build_coverage_index
 from hailgrid.plans.scores import days_array
@@ -49,8 +49,8 @@ def score_landed(spark: SparkSession, report_files: DataFrame, boundary_files: D
         .where("Lat IS NOT NULL AND Lon IS NOT NULL")
     index = build_coverage_index(tracts, regions, ownership)
     index.cells = index.cells.checkpoint()
-    rows = variant_rows(tracts, regions, ownership, None, "combined").withColumn("report_day", F.explode(days_array(first)))
-    scored = attach_counts(rows, count_reports_within(index, reports), keys=("report_day",)).select("report_day", *SCORE_COLUMNS)
+    rows = variant_rows(tracts, regions, ownership, None, "combined")
+    scored = score_each_day(rows, count_reports_within(index, reports), days_array(first)).select("report_day", *SCORE_COLUMNS)
     save_table(scored.repartition("report_day"), paths["scored_tracts"], "report_day")
     covered = index.classify_rows(reports).where(covered_subset()).select("report_day", "feed", "file_id", *REPORT_COLUMNS)
     save_table(covered, paths["covered_reports"], "report_day")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.functions.columns import align_srid
-from hailgrid.operators.scoring import PER_STATE_COLUMNS, attach_counts, count_reports_within, variant_rows
+from hailgrid.operators.scoring import PER_STATE_COLUMNS, count_reports_within, score_each_day, variant_rows
 from hailgrid.operators.spatial import covering_states
 from hailgrid.plans.context import HailContext
 from hailgrid.plans.coverage import COVERED_COLUMNS
@@ -31,8 +31,8 @@ def score_files(ctx: HailContext, files: DataFrame) -> tuple[DataFrame, DataFram
     bounds = files.agg(F.min("file_id"), F.max("file_id")).first()
     reports = t.hail_reports.where("Lat IS NOT NULL AND Lon IS NOT NULL")
     reports = reports.where(F.lit(False) if bounds[0] is None else F.col("file_id").between(*bounds)).join(files, "file_id")
-    rows = variant_rows(t.tracts, t.regions, t.ownership, t.income, "per_state").withColumn("report_day", F.explode(days_array(files)))
-    scores = attach_counts(rows, count_reports_within(ctx.index, reports), keys=("report_day",)).select("report_day", *PER_STATE_COLUMNS)
+    rows = variant_rows(t.tracts, t.regions, t.ownership, t.income, "per_state")
+    scores = score_each_day(rows, count_reports_within(ctx.index, reports), days_array(files)).select("report_day", *PER_STATE_COLUMNS)
     covered = ctx.coverage_index.classify_rows(reports).select("report_day", F.explode(covering_states()).alias("statefp"), *COVERED_COLUMNS)
     return scores, covered
 

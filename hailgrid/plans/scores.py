@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.operators.scoring import (
     PER_STATE_COLUMNS, SCORE_COLUMNS, attach_counts, count_reports_within, rank_positive,
-    score_day, variant_rows,
+    score_day, score_each_day, variant_rows,
 )
 from hailgrid.plans.context import DEFAULT_DAY, HailContext
 from hailgrid.plans.sql_fragments import check_sql
@@ -140,17 +140,15 @@ def days_array(days: DataFrame):
 def score_every_day(spark: SparkSession, tables_dir: str, variant: str) -> DataFrame:
     """Variant scores of every kept tract for every dated report day at once.
 
-    The tract rows are repeated per day (the output is dense by definition)
-    and the sparse per-day counts are joined on ``(report_day, GEOID)``.
+    The tract rows are repeated per day, as the output is dense by definition.
     """
     ctx = HailContext(spark, tables_dir)
     t = ctx.t
     income = t.income if variant == "per_state" else None
     rows = variant_rows(t.tracts, t.regions, t.ownership, income, variant)
-    rows = rows.withColumn("report_day", F.explode(days_array(report_days(t.report_files))))
     counts = count_reports_within(ctx.index, ctx.first_reports(), keys=("report_day",))
     cols = PER_STATE_COLUMNS if variant == "per_state" else SCORE_COLUMNS
-    return attach_counts(rows, counts, keys=("report_day",)).select("report_day", *cols)
+    return score_each_day(rows, counts, days_array(report_days(t.report_files))).select("report_day", *cols)
 
 
 def daily_tract_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
