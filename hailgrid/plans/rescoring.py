@@ -57,17 +57,20 @@ def rescore(spark: SparkSession, tables_dir: str, out_dir: str, now: str) -> Dat
 
     scores, covered = score_files(ctx, changed.select("file_id", "feed", "report_day"))
     paths = {name: os.path.join(out_dir, name) for name in ("scores", "covered_reports")}
+    changed_days = changed.select("report_day").distinct()
     before = scores.select("report_day", "GEOID").limit(0).withColumn("previous_reports", F.lit(None).cast("long"))
     if last is not None:
-        before = read_parquet(spark, paths["scores"]).join(changed.select("report_day").distinct(), "report_day", "left_semi") \
+        before = read_parquet(spark, paths["scores"]).join(changed_days, "report_day", "left_semi") \
             .groupBy("report_day", "GEOID").agg(F.max("hail_reports").alias("previous_reports"))
     # Saved before the days are replaced, as it reads what they were.
-    save_table(scores.join(before, ["report_day", "GEOID"], "left"), os.path.join(base, "rescored"))
-    rescored = read_parquet(spark, os.path.join(base, "rescored"))
-    write_partitions(rescored.drop("previous_reports").repartition("report_day"), paths["scores"], ["report_day"])
+    save_table(before, os.path.join(base, "before"))
+    write_partitions(scores.repartition("report_day"), paths["scores"], ["report_day"])
     write_partitions(covered.repartition("report_day"), paths["covered_reports"], ["report_day"])
     save_table(manifest.groupBy("report_day").count(), os.path.join(base, "done"))
-    return rescored
+    rescored = read_parquet(spark, paths["scores"]).join(F.broadcast(changed_days), "report_day", "left_semi")
+    if last is None:
+        return rescored.withColumn("previous_reports", F.lit(None).cast("long"))
+    return rescored.join(read_parquet(spark, os.path.join(base, "before")), ["report_day", "GEOID"], "left")
 
 
 def rescore_changed_days(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
