@@ -39,6 +39,8 @@ def test_nightly_run_equals_a_full_one(spark, data_root):
     changed = rescore_changed_days(spark, folder, out, last, now).toPandas()
     days = set(map(str, changed.report_day.unique()))
     after = files_below(f"{out}/scores")
+    # The scores stand in the day folders only, not a second time beside a run's manifest.
+    assert all("hail_risk_score" not in spark.read.parquet(f).columns for f in files_below(f"{out}/runs"))
     assert 0 < len(days) < 5 and {f.split("report_day=")[1][:10] for f in before ^ after} == days
 
     want = outputs.backfill_per_state_saved(spark, known_by(spark, source, now)).toPandas()
