@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from hailgrid.plans import coverage, maps, scores, season
+from hailgrid.plans.deliveries import split_by_quality
 from tests.conftest import tables_dir
 
 FORBIDDEN = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython")
@@ -41,3 +43,13 @@ def test_containment_is_planned_once(spark, data_root):
 def test_maps_without_reports_read_none(spark, data_root, job):
     read = job(spark, tables_dir(data_root, "sf0.001")).inputFiles()
     assert read and not any("hail_reports" in path for path in read)
+
+
+def test_clean_report_rows_are_found_without_lists_of_reasons(spark):
+    rows = spark.createDataFrame(
+        [("2026-06-14", "0915", 100, 40.0, -95.0), ("2026-06-14", None, 0, 40.0, -95.0), (None, "0915", 100, 91.0, None)],
+        "day string, Time string, Size int, Lat double, Lon double").withColumn("report_day", F.col("day").cast("date"))
+    clean, bad = split_by_quality(rows)
+    assert "lambda" not in clean._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.Size for r in clean.collect()] == [100]
+    assert {tuple(r.reasons) for r in bad.collect()} == {("bad_time", "bad_size"), ("no_file_date", "missing_coordinate", "coordinate_out_of_range")}
