@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hailgrid.functions.columns import report_minute
@@ -16,53 +16,66 @@ from hailgrid.session import work_dir
 # Reports belong together when they are at most this many hundredths of a degree and minutes apart.
 REACH = 10
 MINUTES = 30
-BOX = ["report_day", "bx", "by", "bt"]
+COLUMN = ["report_day", "bx", "by"]
 
 
-def hail_spots(ctx: HailContext) -> DataFrame:
-    """Reports counted by day, box, minute and exact position, with the tract that strictly holds the position.
+def hail_chains(ctx: HailContext) -> DataFrame:
+    """One row for each chain: reports of one day and column whose times follow each other within half an hour.
 
-    A box is as large as the reach of a report, so all reports of one box belong to the same event.
+    A column is as large as the reach of a report, so a chain always belongs to one event.  ``places`` are its
+    different positions, ``points`` what links it with others: position in the column, first and last minute.
+    Reports at one position within half an hour count as one point, so a busy column has a bounded number of them.
     """
     r = ctx.first_reports().withColumn("minute", report_minute("Time")).where("minute IS NOT NULL") \
         .where((F.abs("Lon") < float("inf")) & (F.abs("Lat") < float("inf")))
     x, y = (F.round(F.col(c) * 100).cast("long") for c in ("Lon", "Lat"))
-    r = r.withColumns({"x": x, "y": y}).withColumns({
-        "bx": F.floor(F.col("x") / (REACH + 1)), "by": F.floor(F.col("y") / (REACH + 1)), "bt": F.floor(F.col("minute") / (MINUTES + 1))})
-    size = F.when(F.col("Size") > 0, F.col("Size"))
-    spots = r.groupBy(*BOX, "x", "y", "Lon", "Lat").agg(F.min("minute").alias("first"), F.max("minute").alias("last"),
-                                                        F.count("*").alias("n"), F.max(size).alias("max_size"))
-    return ctx.index.classify(spots).withColumn("GEOID", F.col("_loc.g")).drop("_loc")
+    r = r.select("report_day", F.floor(x / (REACH + 1)).alias("bx"), F.floor(y / (REACH + 1)).alias("by"), "Lon", "Lat", "minute",
+                 F.when(F.col("Size") > 0, F.col("Size")).alias("size"))
+    # All that follows stays within a column, so reports are shuffled once.
+    spots = r.repartition(*COLUMN).groupBy(*COLUMN, "Lon", "Lat", F.floor(F.col("minute") / (MINUTES + 1)).alias("bt")).agg(
+        F.min("minute").alias("first"), F.max("minute").alias("last"), F.count("*").alias("n"), F.max("size").alias("size"))
+    by_time = Window.partitionBy(*COLUMN).orderBy("first", "last", "Lon", "Lat")
+    until = F.max("last").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    spots = spots.withColumn("starts", until.isNull() | (F.col("first") - until > MINUTES)) \
+        .withColumn("chain", F.sum(F.col("starts").cast("int")).over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
+    px, py = x - F.col("bx") * (REACH + 1), y - F.col("by") * (REACH + 1)
+    return spots.groupBy(*COLUMN, "chain").agg(
+        F.min("first").alias("first_minute"), F.max("last").alias("last_minute"),
+        *[f(c).alias(f"{name}_{c.lower()}") for c in ("Lat", "Lon") for name, f in (("min", F.min), ("max", F.max))],
+        F.sum("n").alias("reports"), F.max("size").alias("max_size"),
+        F.collect_set(F.struct("Lon", "Lat")).alias("places"), F.collect_set(_packed(px, py, F.col("first"), F.col("last"))).alias("points")) \
+        .withColumn("chain", F.monotonically_increasing_id())
 
 
-def boxes_of(spots: DataFrame) -> DataFrame:
-    """One row for each box: its totals, and its different positions with their first and last minute.
+def _packed(x: Column, y: Column, first: Column, last: Column) -> Column:
+    """A point of a chain as one number, since every chain is sent to its neighbours."""
+    return F.shiftleft(F.shiftleft(F.shiftleft(x, 4) + y, 11) + first, 5).cast("int") + (last - first)
 
-    A box has at most (REACH + 1) squared positions, however many reports.
-    """
-    positions = spots.groupBy(*BOX, "x", "y").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"), F.max("max_size").alias("max_size"),
-        *[f(c).alias(f"{name}_{c.lower()}") for c in ("Lat", "Lon") for name, f in (("min", F.min), ("max", F.max))])
-    return positions.groupBy(*BOX).agg(
-        F.min("first").alias("first_minute"), F.max("last").alias("last_minute"),
-        *[f(f"{name}_{c}").alias(f"{name}_{c}") for c in ("lat", "lon") for name, f in (("min", F.min), ("max", F.max))],
-        F.sum("n").alias("reports"), F.max("max_size").alias("max_size"),
-        F.collect_list(F.struct("x", "y", "first", "last")).alias("positions")).withColumn("box", F.monotonically_increasing_id())
 
+def _unpacked(code: Column) -> Column:
+    first = F.shiftright(code, 5).bitwiseAND(2047)
+    return F.struct(F.shiftright(code, 20).alias("x"), F.shiftright(code, 16).bitwiseAND(15).alias("y"),
+                    first.alias("first"), (first + code.bitwiseAND(31)).alias("last"))
 
-def linked_boxes(boxes: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of neighbouring boxes that hold reports within reach of each other."""
+
+def linked_chains(chains: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of chains in neighbouring columns that hold reports within reach of each other."""
     def near(p: Column, q: Column) -> Column:
-        return (F.abs(p["x"] - q["x"]) <= REACH) & (F.abs(p["y"] - q["y"]) <= REACH) \
+        return (F.abs(p["x"] - q["x"] - F.col("dx") * (REACH + 1)) <= REACH) & (F.abs(p["y"] - q["y"] - F.col("dy") * (REACH + 1)) <= REACH) \
             & (q["first"] - p["last"] <= MINUTES) & (p["first"] - q["last"] <= MINUTES)
 
-    # Half of the 26 boxes around a box; the others meet it from their side.
-    ahead = [step for step in product((-1, 0, 1), repeat=3) if step > (0, 0, 0)]
-    steps = F.array(*[F.struct(*[F.lit(d).alias(n) for d, n in zip(step, ("dx", "dy", "dt"))]) for step in ahead])
-    reached = boxes.select("report_day", F.col("box").alias("a"), F.col("positions").alias("mine"), "bx", "by", "bt", F.explode(steps).alias("s")) \
-        .select("report_day", "a", "mine", (F.col("bx") + F.col("s.dx")).alias("bx"), (F.col("by") + F.col("s.dy")).alias("by"), (F.col("bt") + F.col("s.dt")).alias("bt"))
-    return reached.join(boxes.select(*BOX, F.col("box").alias("b"), "positions"), BOX) \
-        .where(F.exists("mine", lambda p: F.exists("positions", lambda q: near(p, q)))).select("a", "b")
+    # Half of the 8 columns around a column; the others meet it from their side.
+    ahead = [step for step in product((-1, 0, 1), repeat=2) if step > (0, 0)]
+    steps = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in ahead])
+    reached = chains.select("report_day", "bx", "by", F.col("chain").alias("a"), F.col("first_minute").alias("first"), F.col("last_minute").alias("last"),
+                            F.col("points").alias("mine"), F.inline(steps)) \
+        .withColumns({"bx": F.col("bx") + F.col("dx"), "by": F.col("by") + F.col("dy")})
+    others = chains.select(*COLUMN, F.col("chain").alias("b"), "first_minute", "last_minute", "points")
+    pairs = reached.join(others, COLUMN).where((F.col("first_minute") - F.col("last") <= MINUTES) & (F.col("first") - F.col("last_minute") <= MINUTES))
+    # The outermost list has one element, which keeps the unpacked points of one side while those of the other pass by.
+    linked = F.exists(F.array(F.transform("points", _unpacked)), lambda theirs: F.exists(
+        F.transform("mine", _unpacked), lambda p: F.exists(theirs, lambda q: near(p, q))))
+    return pairs.where(linked).select("a", "b")
 
 
 def storm_event_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,25 +85,21 @@ def storm_event_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     their times by at most half an hour; an event is all reports that links connect.  Reports without a
     readable time are left out.  ``first_minute`` and ``last_minute`` count from 12:00 UTC, when a report day starts.
 
-    Reports shrink to boxes before any of them are compared, so a storm with a third of all reports costs
+    Reports shrink to chains before any of them are compared, so a storm with a third of all reports costs
     no more than the area and time that it covers.
     """
     ctx = HailContext(spark, tables_dir)
     folder = work_dir(spark, "storms")
-
-    def saved(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    spots = saved(hail_spots(ctx), "spots")
-    boxes = saved(boxes_of(spots), "boxes")
-    events = connected_components(linked_boxes(boxes)).withColumnRenamed("id", "box")
-    boxes = boxes.drop("positions").join(events, "box", "left").withColumn("event", F.coalesce("component", "box")).drop("component")
+    hail_chains(ctx).write.parquet(f"{folder}/chains")
+    chains = spark.read.parquet(f"{folder}/chains")
+    events = connected_components(linked_chains(chains)).withColumnRenamed("id", "chain")
+    chains = chains.join(events, "chain", "left").withColumn("event", F.coalesce("component", "chain"))
     households = ownership_households(ctx.t.ownership).groupBy(F.col("tract_geoid").alias("GEOID")).agg(F.sum("households_with_vehicles").alias("h"))
-    hit = spots.where("GEOID IS NOT NULL").select(*BOX, "GEOID").distinct().join(boxes.select(*BOX, "event"), BOX) \
-        .select("event", "GEOID").distinct().join(households, "GEOID", "left") \
+    places = ctx.index.classify(chains.select("event", F.inline("places"))).select("event", F.col("_loc.g").alias("GEOID"))
+    # A filter on the tract would be moved below the aggregate and plan the containment test twice.
+    hit = places.groupBy("event", "GEOID").agg(F.count("GEOID").alias("inside")).where("inside > 0").join(households, "GEOID", "left") \
         .groupBy("event").agg(F.count("*").alias("tracts_hit"), F.sum("h").alias("households_exposed"))
-    totals = boxes.groupBy("report_day", "event").agg(
+    totals = chains.groupBy("report_day", "event").agg(
         F.min("first_minute").alias("first_minute"), F.max("last_minute").alias("last_minute"),
         F.min("min_lat").alias("min_lat"), F.max("max_lat").alias("max_lat"), F.min("min_lon").alias("min_lon"), F.max("max_lon").alias("max_lon"),
         F.sum("reports").alias("reports"), F.max("max_size").alias("max_size"))

@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from hailgrid.operators.components import connected_components
 from hailgrid.operators.spatial import build_index, tract_edges
@@ -73,6 +74,15 @@ def test_events_equal_all_pairs(spark, data_root, name):
     assert_same_rows(got, pd.DataFrame(rows, columns=got.columns, dtype=object))
 
 
+def test_a_long_storm_over_one_place_is_one_chain(spark, data_root):
+    """Reports every half hour of a day: one row meets the neighbours, not one for each half hour."""
+    ctx = HailContext(spark, tables_dir(data_root, "sf0.001"))
+    reports = [("2026-06-14", f"{h:02}{m:02}", 100, 40.0 + h / 1000, -95.0) for h in range(24) for m in (0, 30)] + [("2026-06-14", "1200", 100, 42.0, -95.0)]
+    rows = spark.createDataFrame(reports, "day string, Time string, Size int, Lat double, Lon double").withColumn("report_day", F.col("day").cast("date"))
+    ctx.first_reports = lambda: rows
+    assert sorted(r.reports for r in storms.hail_chains(ctx).collect()) == [1, 48]
+
+
 @pytest.mark.parametrize("name, km", [("sf0.001", 2.0), ("odd", 2.0), ("sf0.001", 25.0)])
 def test_near_tracts_equal_all_edges(spark, data_root, name, km):
     folder = tables_dir(data_root, name)
