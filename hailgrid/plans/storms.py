@@ -52,17 +52,18 @@ def _packed(x: Column, y: Column, first: Column, last: Column) -> Column:
     return F.shiftleft(F.shiftleft(F.shiftleft(x, 4) + y, 11) + first, 5).cast("int") + (last - first)
 
 
-def _unpacked(code: Column) -> Column:
+def _unpacked(code: Column) -> dict[str, Column]:
     first = F.shiftright(code, 5).bitwiseAND(2047)
-    return F.struct(F.shiftright(code, 20).alias("x"), F.shiftright(code, 16).bitwiseAND(15).alias("y"),
-                    first.alias("first"), (first + code.bitwiseAND(31)).alias("last"))
+    return {"x": F.shiftright(code, 20), "y": F.shiftright(code, 16).bitwiseAND(15), "first": first, "last": first + code.bitwiseAND(31)}
 
 
 def linked_chains(chains: DataFrame) -> DataFrame:
     """Pairs ``a, b`` of chains in neighbouring columns that hold reports within reach of each other."""
-    def near(p: Column, q: Column) -> Column:
-        return (F.abs(p["x"] - q["x"] - F.col("dx") * (REACH + 1)) <= REACH) & (F.abs(p["y"] - q["y"] - F.col("dy") * (REACH + 1)) <= REACH) \
-            & (q["first"] - p["last"] <= MINUTES) & (p["first"] - q["last"] <= MINUTES)
+    def near(p: Column, code: Column) -> Column:
+        # Times come first, as they tell most points apart.
+        q = _unpacked(code)
+        return (q["first"] - p["last"] <= MINUTES) & (p["first"] - q["last"] <= MINUTES) \
+            & (F.abs(p["x"] - q["x"] - F.col("dx") * (REACH + 1)) <= REACH) & (F.abs(p["y"] - q["y"] - F.col("dy") * (REACH + 1)) <= REACH)
 
     # Half of the 8 columns around a column; the others meet it from their side.
     ahead = [step for step in product((-1, 0, 1), repeat=2) if step > (0, 0)]
@@ -72,9 +73,9 @@ def linked_chains(chains: DataFrame) -> DataFrame:
         .withColumns({"bx": F.col("bx") + F.col("dx"), "by": F.col("by") + F.col("dy")})
     others = chains.select(*COLUMN, F.col("chain").alias("b"), "first_minute", "last_minute", "points")
     pairs = reached.join(others, COLUMN).where((F.col("first_minute") - F.col("last") <= MINUTES) & (F.col("first") - F.col("last_minute") <= MINUTES))
-    # The outermost list has one element, which keeps the unpacked points of one side while those of the other pass by.
-    linked = F.exists(F.array(F.transform("points", _unpacked)), lambda theirs: F.exists(
-        F.transform("mine", _unpacked), lambda p: F.exists(theirs, lambda q: near(p, q))))
+    # The list of one element keeps a point unpacked while those of the other chain pass by, until one is near.
+    linked = F.exists("mine", lambda code: F.exists(
+        F.array(F.struct(*[v.alias(n) for n, v in _unpacked(code).items()])), lambda p: F.exists("points", lambda q: near(p, q))))
     return pairs.where(linked).select("a", "b")
 
 
